@@ -17,6 +17,7 @@ from fareway.functions.predicates import any_zero, in_hours
 from fareway.operators import cleaning, duplicates, profile
 from fareway.plans import questions, summaries
 from fareway.sources import tables as T
+from fareway.sqltext import CLEAN_SQL, RUSH_SQL, ZERO_SQL
 
 
 # Report questions ---------------------------------------------------------
@@ -177,3 +178,15 @@ def driver_daily_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def excluded_driver_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
     return summaries.excluded_driver_activity(T.trips(spark, tables_dir), T.excluded_drivers(spark, tables_dir))
+
+
+# Reference SQL (DuckDB) for the composed counts.
+
+TRIP_COUNTS_SQL = f"""
+SELECT count(*) AS rows,
+       (SELECT count(*) FROM (SELECT DISTINCT * FROM trips)) AS distinct_rows,
+       count_if({RUSH_SQL}) AS rush_hour_rows,
+       count_if({ZERO_SQL}) AS zero_rows,
+       count_if({CLEAN_SQL}) AS clean_rows
+FROM trips
+"""

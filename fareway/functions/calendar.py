@@ -52,3 +52,13 @@ def with_time_fields(df, ts: str = "pickup_datetime"):
         F.dayofweek(date).alias("day_of_week"),
         date.alias("pickup_date"),
     )
+
+
+# Reference SQL (DuckDB) for the calendar fields of every trip.
+TRIP_TIME_FIELDS_SQL = """
+SELECT *, hour(timezone('UTC', pickup_datetime)) AS pickup_hour,
+       day(timezone('UTC', pickup_datetime)) AS day_of_month,
+       dayofweek(timezone('UTC', pickup_datetime)) + 1 AS day_of_week,
+       CAST(timezone('UTC', pickup_datetime) AS DATE) AS pickup_date
+FROM trips
+"""

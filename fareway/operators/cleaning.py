@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from fareway.functions.predicates import all_positive, in_box, in_range, is_complete
 from fareway.schema import TRIP_COLUMNS, TRIP_SCHEMA
+from fareway.sqltext import BOX_SQL, CLEAN_SQL, COMPLETE_SQL, POSITIVE_SQL, RATE_SQL, TRIP_COLUMN_LIST
 
 
 def trip_rules(columns: Sequence[str] = TRIP_COLUMNS) -> list[tuple[str, Column]]:
@@ -64,3 +65,30 @@ def funnel(df: DataFrame, rules: list[tuple[str, Column]] | None = None) -> Data
             )
         )
     return totals.select(F.inline(F.array(*steps)))
+
+
+# Reference SQL (DuckDB) for the single rules, the full cleaning and the funnel.
+
+COMPLETE_TRIPS_SQL = f"SELECT {TRIP_COLUMN_LIST} FROM trips WHERE {COMPLETE_SQL}"
+POSITIVE_TRIPS_SQL = f"SELECT {TRIP_COLUMN_LIST} FROM trips WHERE {POSITIVE_SQL}"
+KNOWN_RATE_TRIPS_SQL = f"SELECT {TRIP_COLUMN_LIST} FROM trips WHERE {RATE_SQL}"
+IN_BOX_TRIPS_SQL = f"SELECT {TRIP_COLUMN_LIST} FROM trips WHERE {BOX_SQL}"
+CLEAN_TRIPS_SQL = f"SELECT {TRIP_COLUMN_LIST} FROM trips WHERE {CLEAN_SQL}"
+
+CLEANING_FUNNEL_SQL = f"""
+WITH f AS (
+  SELECT coalesce({COMPLETE_SQL}, false) AS p1,
+         coalesce({POSITIVE_SQL}, false) AS p2,
+         coalesce({RATE_SQL}, false) AS p3,
+         coalesce({BOX_SQL}, false) AS p4
+  FROM trips),
+c AS (
+  SELECT count(*) AS c0, count_if(p1) AS c1, count_if(p1 AND p2) AS c2,
+         count_if(p1 AND p2 AND p3) AS c3, count_if(p1 AND p2 AND p3 AND p4) AS c4
+  FROM f)
+SELECT 0 AS step, 'input' AS rule, 0 AS removed, c0 AS remaining FROM c
+UNION ALL SELECT 1, 'incomplete', c0 - c1, c1 FROM c
+UNION ALL SELECT 2, 'not_positive', c1 - c2, c2 FROM c
+UNION ALL SELECT 3, 'rate_out_of_range', c2 - c3, c3 FROM c
+UNION ALL SELECT 4, 'outside_box', c3 - c4, c4 FROM c
+"""

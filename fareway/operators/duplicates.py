@@ -35,3 +35,10 @@ def counts_with_distinct(df: DataFrame, named: Sequence[tuple[str, Column]] = ()
         F.count(F.lit(1)).alias("distinct_rows"),
         *[F.coalesce(F.sum(f"_{name}"), F.lit(0)).cast("long").alias(name) for name, _ in named],
     )
+
+
+# Reference SQL (DuckDB) for the trips table.
+
+DUPLICATE_TRIP_ROWS_SQL = """
+SELECT *, count(*) AS copies FROM trips GROUP BY ALL HAVING count(*) >= 2
+"""

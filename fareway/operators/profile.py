@@ -102,3 +102,34 @@ def column_null_counts(df: DataFrame) -> DataFrame:
             )
         )
     return df.agg(*aggs).select(F.inline(F.array(*rows)))
+
+
+# Reference SQL (DuckDB) for the trips table's profiles.
+
+_NUMERIC_TRIP_COLUMNS = [
+    "rate_code", "passenger_count", "trip_time_in_secs", "trip_distance",
+    "pickup_longitude", "pickup_latitude", "dropoff_longitude", "dropoff_latitude",
+]
+_DOUBLE_TRIP_COLUMNS = _NUMERIC_TRIP_COLUMNS[3:]
+_STRING_TRIP_COLUMNS = ["medallion", "hack_license", "vendor_id", "store_and_fwd_flag"]
+
+NUMERIC_PROJECTION_SQL = f"SELECT {', '.join(_NUMERIC_TRIP_COLUMNS)} FROM trips"
+
+NUMERIC_SUMMARY_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS column_name, count({c}) AS n, avg({c}::DOUBLE) AS mean, "
+    f"stddev_samp({c}::DOUBLE) AS stddev, min({c})::DOUBLE AS min, max({c})::DOUBLE AS max FROM trips"
+    for c in _NUMERIC_TRIP_COLUMNS
+)
+
+COLUMN_NULL_COUNTS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS column_name, count_if({c} IS NULL) AS nulls, "
+    + (f"count_if(isnan({c}))" if c in _DOUBLE_TRIP_COLUMNS else "0")
+    + " AS nans, "
+    + (f"count_if({c} = '')" if c in _STRING_TRIP_COLUMNS else "0")
+    + " AS empty_strings FROM trips"
+    for c in [
+        "medallion", "hack_license", "vendor_id", "rate_code", "store_and_fwd_flag",
+        "pickup_datetime", "dropoff_datetime", "passenger_count", "trip_time_in_secs",
+        "trip_distance", "pickup_longitude", "pickup_latitude", "dropoff_longitude", "dropoff_latitude",
+    ]
+)

@@ -25,6 +25,7 @@ from fareway.operators.relational import (
 )
 from fareway.operators.sequence import with_previous_value
 from fareway.schema import RUSH_HOURS, TRIP_COLUMNS
+from fareway.sqltext import CLEAN_SQL, PICKUP_UTC, RUSH_SQL, TRIP_COLUMN_LIST, ZERO_SQL, spark_round
 
 PICKUP_POINT = ["pickup_longitude", "pickup_latitude"]
 
@@ -164,3 +165,106 @@ def rate_code_counts(trips: DataFrame, rates: DataFrame) -> DataFrame:
     named = counts.join(bounded_broadcast(rates.select("rate_code", "rate_name")), "rate_code", "left")
     total = F.sum("trips").over(Window.partitionBy())
     return named.select("rate_code", "rate_name", "trips", (F.col("trips") / total).alias("share"))
+
+
+# Reference SQL (DuckDB) for the questions whose rows are fully determined.
+
+RUSH_HOUR_TRIPS_SQL = f"SELECT {TRIP_COLUMN_LIST} FROM trips WHERE {RUSH_SQL}"
+
+PICKUP_POINT_COUNTS_SQL = """
+SELECT pickup_longitude, pickup_latitude, count(*) AS count
+FROM trips GROUP BY pickup_longitude, pickup_latitude
+"""
+
+RUSH_HOUR_HOTSPOTS_SQL = f"""
+SELECT pickup_longitude, pickup_latitude, count(*) AS count
+FROM trips WHERE {RUSH_SQL}
+GROUP BY pickup_longitude, pickup_latitude
+ORDER BY count DESC, pickup_longitude ASC NULLS FIRST, pickup_latitude ASC NULLS FIRST
+LIMIT 100
+"""
+
+CLEANED_RUSH_HOUR_HOTSPOTS_SQL = f"""
+SELECT pickup_longitude, pickup_latitude, count(*) AS count
+FROM trips WHERE {RUSH_SQL} AND {CLEAN_SQL}
+GROUP BY pickup_longitude, pickup_latitude
+ORDER BY count DESC, pickup_longitude ASC NULLS FIRST, pickup_latitude ASC NULLS FIRST
+LIMIT 100
+"""
+
+VENDOR_AVERAGES_SQL = f"""
+SELECT vendor_id,
+       {spark_round('avg(trip_time_in_secs)')} AS avg_duration_secs,
+       {spark_round('avg(trip_distance)')} AS avg_distance_miles
+FROM trips GROUP BY vendor_id
+"""
+
+ZERO_TRIPS_SQL = f"SELECT {TRIP_COLUMN_LIST} FROM trips WHERE {ZERO_SQL}"
+
+ZERO_TRIP_COUNT_SQL = f"SELECT count(*) AS zero_trips FROM trips WHERE {ZERO_SQL}"
+
+TRIPS_WITH_RATE_NAME_SQL = f"""
+SELECT {', '.join('t.' + c for c in TRIP_COLUMNS)}, r.rate_name
+FROM trips t JOIN rate_codes r ON t.rate_code = r.rate_code
+"""
+
+DISTANCE_BY_RATE_SQL = f"""
+SELECT r.rate_name, {spark_round('sum(t.trip_distance)')} AS total_distance
+FROM trips t JOIN rate_codes r ON t.rate_code = r.rate_code
+GROUP BY r.rate_name ORDER BY total_distance DESC
+"""
+
+LONGEST_TRIPS_PER_DAY_SQL = f"""
+SELECT pickup_datetime, trip_distance, rank FROM (
+  SELECT pickup_datetime, trip_distance,
+         rank() OVER (PARTITION BY day({PICKUP_UTC}) ORDER BY trip_distance DESC NULLS LAST) AS rank
+  FROM trips)
+WHERE rank <= 3
+ORDER BY pickup_datetime ASC NULLS FIRST, rank
+"""
+
+TRIPS_WITHOUT_EXCLUDED_DRIVERS_SQL = f"""
+SELECT hack_license, {', '.join(c for c in TRIP_COLUMNS if c != 'hack_license')}
+FROM trips t
+WHERE t.hack_license IS NULL
+   OR NOT EXISTS (SELECT 1 FROM excluded_drivers e WHERE e.hack_license = t.hack_license)
+"""
+
+_ORDER_AFTER_PICKUP = ", ".join(
+    f"{c} ASC NULLS FIRST" for c in TRIP_COLUMNS if c not in ("hack_license", "pickup_datetime")
+)
+
+_EXACT = "CAST(CAST({x} AS VARCHAR) AS DECIMAL(24,12))"
+
+DRIVER_MOVING_DISTANCE_SQL = f"""
+WITH kept AS ({TRIPS_WITHOUT_EXCLUDED_DRIVERS_SQL}),
+w AS (
+  SELECT *, lag(trip_distance) OVER (
+    PARTITION BY hack_license
+    ORDER BY pickup_datetime ASC NULLS FIRST, {_ORDER_AFTER_PICKUP}) AS prev
+  FROM kept)
+SELECT hack_license, {', '.join(c for c in TRIP_COLUMNS if c != 'hack_license')},
+  CASE WHEN trip_distance IS NULL AND prev IS NULL THEN NULL
+       WHEN prev IS NULL THEN {spark_round('trip_distance')}
+       WHEN trip_distance IS NULL THEN {spark_round('prev')}
+       WHEN isnan(trip_distance) OR isnan(prev) OR isinf(trip_distance) OR isinf(prev)
+         THEN (trip_distance + prev) / 2
+       ELSE CAST(round(({_EXACT.format(x='trip_distance')} + {_EXACT.format(x='prev')}) * 0.5, 2) AS DOUBLE)
+  END AS sliding_avg_distance
+FROM w
+"""
+
+LONGEST_TRIPS_TOP_K_SQL = f"""
+SELECT {TRIP_COLUMN_LIST} FROM trips
+ORDER BY trip_distance DESC NULLS LAST,
+  {', '.join(f'{c} ASC NULLS FIRST' for c in TRIP_COLUMNS if c != 'trip_distance')}
+LIMIT 100
+"""
+
+TRIPS_SORTED_BY_PICKUP_SQL = f"SELECT {TRIP_COLUMN_LIST} FROM trips ORDER BY pickup_datetime ASC NULLS FIRST"
+
+RATE_CODE_COUNTS_SQL = """
+SELECT c.rate_code, r.rate_name, c.trips, c.trips / sum(c.trips) OVER () AS share
+FROM (SELECT rate_code, count(*) AS trips FROM trips GROUP BY rate_code) c
+LEFT JOIN rate_codes r ON c.rate_code = r.rate_code
+"""

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from fareway.functions.calendar import utc_date, utc_day_of_week, utc_hour
 from fareway.operators.relational import bounded_broadcast
+from fareway.sqltext import CLEAN_SQL, PICKUP_UTC
 
 
 def hourly_demand(trips: DataFrame) -> DataFrame:
@@ -93,3 +94,37 @@ def excluded_driver_activity(trips: DataFrame, excluded: DataFrame) -> DataFrame
         "total_distance",
         "last_pickup",
     )
+
+
+# Reference SQL (DuckDB) for the summaries.
+
+HOURLY_DEMAND_SQL = f"""
+SELECT dayofweek({PICKUP_UTC}) + 1 AS day_of_week, hour({PICKUP_UTC}) AS pickup_hour,
+       count(*) AS trips, avg(trip_distance) AS avg_distance, avg(trip_time_in_secs) AS avg_duration_secs
+FROM trips WHERE {CLEAN_SQL}
+GROUP BY ALL
+"""
+
+DAILY_TRIP_SUMMARY_SQL = f"""
+SELECT CAST({PICKUP_UTC} AS DATE) AS pickup_date, count(*) AS trips,
+       count(DISTINCT hack_license) AS drivers, sum(trip_distance) AS total_distance,
+       avg(trip_time_in_secs) AS avg_duration_secs
+FROM trips WHERE pickup_datetime IS NOT NULL
+GROUP BY ALL
+"""
+
+DRIVER_DAILY_TOTALS_SQL = f"""
+SELECT hack_license, CAST({PICKUP_UTC} AS DATE) AS pickup_date, count(*) AS trips,
+       sum(trip_distance) AS total_distance, CAST(sum(trip_time_in_secs) AS BIGINT) AS total_secs,
+       min(pickup_datetime) AS first_pickup, max(dropoff_datetime) AS last_dropoff
+FROM trips WHERE {CLEAN_SQL}
+GROUP BY ALL
+"""
+
+EXCLUDED_DRIVER_ACTIVITY_SQL = """
+SELECT l.hack_license, count(t.hack_license) AS trips,
+       sum(t.trip_distance) AS total_distance, max(t.pickup_datetime) AS last_pickup
+FROM (SELECT DISTINCT hack_license FROM excluded_drivers) l
+LEFT JOIN trips t ON t.hack_license = l.hack_license
+GROUP BY l.hack_license
+"""
