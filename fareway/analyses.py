@@ -12,13 +12,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fareway.functions.calendar import with_time_fields
+import logging
+
+from fareway.functions.calendar import utc_date, with_time_fields
 from fareway.functions.predicates import any_zero, in_hours
-from fareway.operators import cleaning, duplicates, profile
+from fareway.operators import cleaning, duplicates, profile, sketches
 from fareway.plans import questions, summaries
+from fareway.schema import TRIP_SCHEMA
+from fareway.session import fresh_dir
+from fareway.sources import csv, feed
 from fareway.sources import tables as T
 from fareway.sqltext import CLEAN_SQL, RUSH_SQL, ZERO_SQL
 
+log = logging.getLogger(__name__)
+
 
 # Report questions ---------------------------------------------------------
 
@@ -180,6 +187,61 @@ def excluded_driver_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
     return summaries.excluded_driver_activity(T.trips(spark, tables_dir), T.excluded_drivers(spark, tables_dir))
 
 
+
+# Raw feed and CSV ---------------------------------------------------------
+
+
+def feed_csv_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return feed.scan_feed(T.trip_feed_lines(spark, tables_dir))
+
+
+def feed_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Loads the feed, routing bad lines apart, and returns the quarantine."""
+    base = fresh_dir(spark, "feed-load")
+    counts = feed.load_feed(T.trip_feed_lines(spark, tables_dir), f"{base}/trips", f"{base}/quarantine")
+    log.info("feed load: %(loaded)d lines loaded, %(quarantined)d quarantined", counts)
+    return spark.read.parquet(f"{base}/quarantine")
+
+
+def feed_resent_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return feed.resent_lines(T.trip_feed_lines(spark, tables_dir))
+
+
+def late_feed_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return feed.late_lines(T.trip_feed_lines(spark, tables_dir))
+
+
+def result_csv_export(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Writes all trips as a CSV folder and returns them read back."""
+    return csv.export_and_reload(T.trips(spark, tables_dir), fresh_dir(spark, "trips-csv"), TRIP_SCHEMA)
+
+
+# Sketches -----------------------------------------------------------------
+
+
+def approx_distinct_drivers_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    trips = T.trips(spark, tables_dir).where(F.col("pickup_datetime").isNotNull())
+    return sketches.approx_distinct_by(
+        trips.select(utc_date("pickup_datetime").alias("pickup_date"), "hack_license"),
+        ["pickup_date"],
+        "hack_license",
+        "approx_drivers",
+    )
+
+
+def approx_distance_quantiles_by_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sketches.approx_quantiles_by(
+        cleaning.clean(T.trips(spark, tables_dir)),
+        ["rate_code"],
+        "trip_distance",
+        {"p50": 0.5, "p90": 0.9, "p99": 0.99},
+    )
+
+
+def approx_top_pickup_points(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sketches.heavy_hitters(T.trips(spark, tables_dir), ["pickup_longitude", "pickup_latitude"], 0.005)
+
+
 # Reference SQL (DuckDB) for the composed counts.
 
 TRIP_COUNTS_SQL = f"""
