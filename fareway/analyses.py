@@ -17,7 +17,8 @@ import logging
 from fareway.functions.calendar import utc_date, with_time_fields
 from fareway.functions.predicates import any_zero, in_hours
 from fareway.operators import cleaning, duplicates, profile, sketches
-from fareway.plans import questions, summaries
+from fareway.ml import features
+from fareway.plans import jobs, modelling, questions, summaries
 from fareway.schema import TRIP_SCHEMA
 from fareway.session import fresh_dir
 from fareway.sources import csv, feed
@@ -242,6 +243,92 @@ def approx_top_pickup_points(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sketches.heavy_hitters(T.trips(spark, tables_dir), ["pickup_longitude", "pickup_latitude"], 0.005)
 
 
+
+# Features, split, metrics and models --------------------------------------
+
+
+def duration_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return features.duration_features(cleaning.clean(T.trips(spark, tables_dir)))
+
+
+def rate_label_index(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return features.rate_label_index(cleaning.clean(T.trips(spark, tables_dir)))
+
+
+def rate_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return features.rate_features(cleaning.clean(T.trips(spark, tables_dir)))
+
+
+def train_test_split(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return modelling.train_test_split(T.trips(spark, tables_dir))
+
+
+def regression_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return modelling.rule_regression_metrics(T.trips(spark, tables_dir))
+
+
+def classification_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return modelling.rule_classification_metrics(T.trips(spark, tables_dir))
+
+
+def duration_least_squares_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return modelling.duration_least_squares_fit(spark, T.trips(spark, tables_dir))
+
+
+def duration_linear_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return modelling.single_model(spark, T.trips(spark, tables_dir), "regression", "linear")
+
+
+def duration_tree_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return modelling.single_model(spark, T.trips(spark, tables_dir), "regression", "tree")
+
+
+def duration_forest_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return modelling.single_model(spark, T.trips(spark, tables_dir), "regression", "forest")
+
+
+def rate_logistic_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return modelling.single_model(spark, T.trips(spark, tables_dir), "classification", "logistic")
+
+
+def rate_tree_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return modelling.single_model(spark, T.trips(spark, tables_dir), "classification", "tree")
+
+
+def rate_forest_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return modelling.single_model(spark, T.trips(spark, tables_dir), "classification", "forest")
+
+
+def score_holdout(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return modelling.score_holdout(T.trips(spark, tables_dir))
+
+
+def compare_regressors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return modelling.compare_regressors(spark, T.trips(spark, tables_dir))
+
+
+def compare_classifiers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return modelling.compare_classifiers(spark, T.trips(spark, tables_dir))
+
+
+# Jobs ---------------------------------------------------------------------
+
+
+def model_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return modelling.model_job(spark, T.trips(spark, tables_dir))
+
+
+def report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Runs the report into a fresh folder under the shared folder; returns the manifest."""
+    return jobs.report_job(
+        spark,
+        T.trips(spark, tables_dir),
+        T.rate_codes(spark, tables_dir),
+        T.excluded_drivers(spark, tables_dir),
+        fresh_dir(spark, "report"),
+    )
+
+
 # Reference SQL (DuckDB) for the composed counts.
 
 TRIP_COUNTS_SQL = f"""
