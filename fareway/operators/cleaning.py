@@ -33,11 +33,15 @@ def _passes(rule: Column) -> Column:
 
 
 def clean(df: DataFrame, rules: list[tuple[str, Column]] | None = None) -> DataFrame:
-    """Rows that pass every rule; columns and values unchanged."""
+    """Rows that pass every rule; columns and values unchanged.
+
+    ``where`` drops rows whose condition is null, so the rules are combined
+    as they are, and their plain comparisons reach the Parquet scan.
+    """
     rules = rules if rules is not None else trip_rules()
     keep = None
     for _, rule in rules:
-        keep = _passes(rule) if keep is None else (keep & _passes(rule))
+        keep = rule if keep is None else (keep & rule)
     return df.where(keep)
 
 

@@ -41,7 +41,15 @@ def write_csv(df: DataFrame, path: str, **options: str) -> None:
     writer.csv(path)
 
 
+# Written for null cells so that they stay apart from empty strings on reading.
+NULL_MARKER = "\\N"
+
+
 def export_and_reload(df: DataFrame, path: str, schema: T.StructType | None = None) -> DataFrame:
-    """Writes ``df`` to ``path`` as CSV and returns the rows read back with ``schema``."""
-    write_csv(df, path)
-    return read_csv(df.sparkSession, path, schema or df.schema)
+    """Writes ``df`` to ``path`` as CSV and returns the rows read back with ``schema``.
+
+    Nulls are written as ``\\N`` and empty strings as ``""``, so both read back
+    as they were.
+    """
+    write_csv(df, path, nullValue=NULL_MARKER)
+    return read_csv(df.sparkSession, path, schema or df.schema, nullValue=NULL_MARKER)
