@@ -32,15 +32,18 @@ def parse_double(cell: Column) -> Column:
 
 
 def parse_timestamp(cell: Column) -> Column:
-    """A UTC timestamp, or null when the cell is not a real date and time."""
+    """A UTC timestamp, or null when the cell is not a real date and time.
 
-    def part(i: int) -> Column:
-        return F.regexp_extract(cell, TIMESTAMP_PATTERN, i).try_cast("int")
+    Once the pattern has matched, every part sits at a fixed position.
+    """
 
-    sec = part(6)
+    def part(pos: int, length: int) -> Column:
+        return F.substring(cell, pos, length).try_cast("int")
+
+    sec = part(18, 2)
     return F.when(
         cell.rlike(TIMESTAMP_PATTERN) & (sec < 60),
-        F.try_make_timestamp(part(1), part(2), part(3), part(4), part(5), sec, F.lit("UTC")),
+        F.try_make_timestamp(part(1, 4), part(6, 2), part(9, 2), part(12, 2), part(15, 2), sec, F.lit("UTC")),
     )
 
 

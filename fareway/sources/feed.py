@@ -25,7 +25,7 @@ FIELD_COUNT = len(TRIP_COLUMNS)
 
 def line_text(line: Column) -> Column:
     """The line without its final carriage return."""
-    return F.regexp_replace(line, r"\r\z", "")
+    return F.when(line.endswith("\r"), F.substring(line, F.lit(1), F.length(line) - 1)).otherwise(line)
 
 
 def is_data_line(line_no: Column, text: Column) -> Column:
@@ -33,13 +33,19 @@ def is_data_line(line_no: Column, text: Column) -> Column:
     return (line_no > 1) & ~text.rlike(r"^\s*$")
 
 
+# A field that starts and ends with a double quote, between commas or line ends.
+_QUOTED_FIELD = r'(?<=^|,)"([^,]*)"(?=,|$)'
+
+
 def fields(text: Column) -> Column:
-    """The line's fields, split at commas, quotes removed, empty fields null."""
-    raw = F.split(text, ",", -1)
-    return F.transform(
-        raw,
-        lambda f: F.when(f.rlike(r'^".*"$'), F.substring(f, 2, F.length(f) - 2)).otherwise(f),
-    )
+    """The line's fields, split at commas, with wrapping double quotes removed.
+
+    One regular-expression pass strips the quotes of the whole line, and only
+    lines that contain a quote pay for it; the split and every field access
+    stay inside generated code.
+    """
+    unquoted = F.when(F.instr(text, '"') > 0, F.regexp_replace(text, _QUOTED_FIELD, "$1")).otherwise(text)
+    return F.split(unquoted, ",", -1)
 
 
 def _cell(arr: Column, i: int) -> Column:
@@ -64,10 +70,20 @@ def typed_trip_columns(arr: Column) -> list[Column]:
     ]
 
 
+def evaluated_once(df: DataFrame, cols: list[Column]) -> DataFrame:
+    """``cols`` computed once per row, behind a generator.
+
+    Filters on the results cannot be pushed below a generator, so Catalyst
+    does not rewrite a later filter on a parsed value into the whole parse
+    chain (repeated once per reference); each line is parsed exactly once.
+    """
+    return df.select(F.inline(F.array(F.struct(*cols))))
+
+
 def scan_feed(lines: DataFrame, keep: tuple[str, ...] = ("file_name", "line_no")) -> DataFrame:
     """Typed trip rows from raw lines: ``keep`` columns, then the 14 trip columns."""
     parsed = data_lines(lines)
-    return parsed.select(*keep, *typed_trip_columns(F.col("_fields")))
+    return evaluated_once(parsed, [F.col(k) for k in keep] + typed_trip_columns(F.col("_fields")))
 
 
 def bad_cell(arr: Column) -> Column:
@@ -93,11 +109,11 @@ def quarantine(lines: DataFrame) -> DataFrame:
     when a non-empty field does not parse as its type. Odd but parseable
     values (zero distance, unknown codes, NaN) are not reasons.
     """
-    return (
-        data_lines(lines)
-        .select("line_id", "file_name", "line_no", _reason().alias("reason"), F.col("_text").alias("line"))
-        .where(F.col("reason").isNotNull())
+    checked = evaluated_once(
+        data_lines(lines),
+        [F.col("line_id"), F.col("file_name"), F.col("line_no"), _reason().alias("reason"), F.col("_text").alias("line")],
     )
+    return checked.where(F.col("reason").isNotNull())
 
 
 def resent_lines(lines: DataFrame) -> DataFrame:
@@ -121,7 +137,7 @@ def late_lines(lines: DataFrame, hours: float = 24.0) -> DataFrame:
     pickup = parse_cell(_cell(F.col("_fields"), TRIP_COLUMNS.index("pickup_datetime")), TRIP_SCHEMA["pickup_datetime"].dataType)
     lag_micros = F.unix_micros(F.col("received_at")) - F.unix_micros(F.col("pickup_datetime"))
     return (
-        parsed.select("line_id", "file_name", "received_at", pickup.alias("pickup_datetime"))
+        evaluated_once(parsed, [F.col("line_id"), F.col("file_name"), F.col("received_at"), pickup.alias("pickup_datetime")])
         .where(F.col("pickup_datetime").isNotNull() & (lag_micros > int(hours * 3_600_000_000)))
         .withColumn("hours_late", lag_micros / 3_600_000_000.0)
     )
@@ -134,10 +150,14 @@ def load_feed(lines: DataFrame, trips_path: str, quarantine_path: str) -> dict[s
     outputs are Parquet folders, replaced on every run. Returns the numbers
     of loaded and quarantined lines, read back from what was written.
     """
-    checked = data_lines(lines).withColumn("_reason", _reason())
+    checked = evaluated_once(
+        data_lines(lines), [F.col(c) for c in ("line_id", "file_name", "line_no", "_text", "_fields")] + [_reason().alias("_reason")]
+    )
     (
-        checked.where(F.col("_reason").isNull())
-        .select("line_id", "file_name", "line_no", *typed_trip_columns(F.col("_fields")))
+        evaluated_once(
+            checked.where(F.col("_reason").isNull()),
+            [F.col(c) for c in ("line_id", "file_name", "line_no")] + typed_trip_columns(F.col("_fields")),
+        )
         .write.mode("overwrite")
         .parquet(trips_path)
     )
