@@ -6,7 +6,7 @@ placeholders such as a (0, 0) pickup take part, and repeated rows count.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fareway.functions.calendar import utc_day_of_month
@@ -158,13 +158,13 @@ def trips_sorted_by_pickup(trips: DataFrame) -> DataFrame:
 def rate_code_counts(trips: DataFrame, rates: DataFrame) -> DataFrame:
     """Trips per raw rate code, named where known, with its share of all trips.
 
-    The share's denominator is a window over the per-code counts, a table
-    with one row per distinct code, not over the trips.
+    The share's denominator is the table's row count, taken as one scalar,
+    so no step gathers the per-code rows into one task.
     """
+    total = trips.count()
     counts = count_by(trips.select("rate_code"), ["rate_code"], "trips")
     named = counts.join(bounded_broadcast(rates.select("rate_code", "rate_name")), "rate_code", "left")
-    total = F.sum("trips").over(Window.partitionBy())
-    return named.select("rate_code", "rate_name", "trips", (F.col("trips") / total).alias("share"))
+    return named.select("rate_code", "rate_name", "trips", (F.col("trips") / F.lit(float(total) if total else None)).alias("share"))
 
 
 # Reference SQL (DuckDB) for the questions whose rows are fully determined.

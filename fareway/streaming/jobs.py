@@ -173,31 +173,47 @@ def start_moving_distance(
     """Maintains each driver's two-trip moving mean distance as files arrive.
 
     Each micro-batch appends its kept trips to ``history`` (its own
-    ``batch=<id>`` folder), then recomputes the moving mean for the drivers
-    it touched over their history up to this batch, and logs the rows whose
-    value may have changed: its own trips and the trip right after each of
-    them, so a late trip re-values its successor. The per-driver state is
-    the history folder, which survives restarts.
+    ``batch=<id>`` folder). For every driver it touched, it then takes only
+    the driver's trips from its earliest new trip onward, plus the one trip
+    right before (found with a partial ``max_by`` aggregate), recomputes the
+    moving mean over them, and logs the rows whose value may have changed:
+    the new trips and the trip right after each, so a late trip re-values
+    its successor. The per-driver state is the history folder, which
+    survives restarts; a replayed batch rewrites its own folders.
     """
     parsed = exclude(scan_feed(lines), excluded, "hack_license")
     order = ["pickup_datetime"] + [c for c in TRIP_COLUMNS if c not in ("hack_license", "pickup_datetime")] + ["file_name", "line_no"]
     hist_root = history.rstrip("/")
     out_cols = ["file_name", "line_no", "hack_license"] + [c for c in TRIP_COLUMNS if c != "hack_license"]
+    key_cols = ["_knull", "_key"]
+
+    def keyed(df: DataFrame) -> DataFrame:
+        return df.withColumn("_knull", F.col("hack_license").isNull()).withColumn(
+            "_key", F.coalesce(F.col("hack_license"), F.lit(""))
+        )
 
     def process(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         batch.write.mode("overwrite").parquet(f"{hist_root}/batch={batch_id}")
-        new = spark.read.parquet(f"{hist_root}/batch={batch_id}")
-        touched = new.select(
-            F.col("hack_license").isNull().alias("_knull"), F.coalesce(F.col("hack_license"), F.lit("")).alias("_key")
-        ).distinct()
-        rows = (
-            spark.read.parquet(hist_root)
-            .where(F.col("batch") <= batch_id)
-            .withColumn("_knull", F.col("hack_license").isNull())
-            .withColumn("_key", F.coalesce(F.col("hack_license"), F.lit("")))
-            .join(bounded_broadcast(touched), ["_knull", "_key"], "left_semi")
-            .withColumn("_v", F.struct(F.col("trip_distance").alias("d"), (F.col("batch") == batch_id).alias("n")))
+        order_key = F.struct(*[F.col(c) for c in order])
+        starts = (
+            keyed(spark.read.parquet(f"{hist_root}/batch={batch_id}"))
+            .groupBy(*key_cols)
+            .agg(F.min(order_key).alias("_from"))
+        )
+        hist = keyed(spark.read.parquet(hist_root).where(F.col("batch") <= batch_id)).join(
+            bounded_broadcast(starts), key_cols, "inner"
+        )
+        row_cols = out_cols + ["batch"]
+        affected = hist.where(order_key >= F.col("_from")).select(*row_cols)
+        predecessor = (
+            hist.where(order_key < F.col("_from"))
+            .groupBy(*key_cols)
+            .agg(F.max_by(F.struct(*row_cols), order_key).alias("_row"))
+            .select(*[F.col(f"_row.{c}").alias(c) for c in row_cols])
+        )
+        rows = affected.unionByName(predecessor).withColumn(
+            "_v", F.struct(F.col("trip_distance").alias("d"), (F.col("batch") == batch_id).alias("n"))
         )
         with_prev = with_previous_value(rows, "hack_license", order, "_v", "_prev", **(hot or {}))
         changed = with_prev.where(F.col("_v.n") | F.coalesce(F.col("_prev.n"), F.lit(False)))
