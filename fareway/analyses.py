@@ -18,7 +18,7 @@ from fareway.functions.calendar import utc_date, with_time_fields
 from fareway.functions.predicates import any_zero, in_hours
 from fareway.operators import cleaning, duplicates, profile, sketches
 from fareway.ml import features
-from fareway.plans import jobs, modelling, questions, summaries
+from fareway.plans import jobs, modelling, monitoring, questions, summaries
 from fareway.schema import TRIP_SCHEMA
 from fareway.session import fresh_dir
 from fareway.sources import csv, feed
@@ -329,6 +329,26 @@ def report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+
+# Monitoring and shifts -----------------------------------------------------
+
+
+def driver_shifts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return summaries.driver_shifts(cleaning.clean(T.trips(spark, tables_dir)))
+
+
+def feed_file_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return monitoring.feed_file_summary(T.trip_feed_lines(spark, tables_dir))
+
+
+def vendor_cleaning_breakdown(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return monitoring.vendor_cleaning_breakdown(T.trips(spark, tables_dir))
+
+
+def implausible_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return monitoring.implausible_trips(T.trips(spark, tables_dir))
+
+
 # Reference SQL (DuckDB) for the composed counts.
 
 TRIP_COUNTS_SQL = f"""

@@ -1,22 +1,22 @@
-"""The previous row's value in a per-key order, safe against hot keys.
+"""Per-key ordered scans (previous value, running sum), safe against hot keys.
 
-A plain ``lag`` over ``Window.partitionBy(key)`` sends every row of a key to
-one task. Meter feeds have a shared default licence that carries a large
-share of all trips, so that task would hold a large share of the table.
+A plain ``lag`` or running ``sum`` over ``Window.partitionBy(key)`` sends
+every row of a key to one task. Meter feeds have a shared default licence
+that carries a large share of all trips, so that task would hold a large
+share of the table.
 
-This operator first finds the hot keys: those with at least
+These operators first find the hot keys: those with at least
 ``max(hot_min_rows, N / max_hot_keys)`` rows. There can be at most
 ``max_hot_keys`` of them, so the list is small by construction. Rows of hot
 keys are split into time segments (``bucket_seconds`` of the leading order
-column); rows of other keys keep one segment per key. The window then runs
-per (key, segment), which bounds every task.
-
-The first row of a hot segment needs the last row of the previous segment.
-A partial aggregate (``max_by`` over the order key) finds each hot segment's
-last value, a window over that small table shifts it to the next segment,
-and the result enters the same window as one *carrier* row placed ahead of
-the segment's real rows. ``lag`` then reads it like any other row and no
-join against the big side is needed.
+column, which must be a timestamp); rows of other keys keep one segment per
+key. The window then runs per (key, segment), which bounds every task.
+
+What a segment needs from the segments before it (the last value, or the
+total so far) comes from a partial aggregate per hot segment and a window
+over that small table. It enters the segment's window as one *carrier* row
+ordered ahead of the segment's real rows, so no join against the big side
+is needed and the carrier is dropped afterwards.
 """
 
 from __future__ import annotations
@@ -24,12 +24,39 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 _FIRST_SEGMENT = -(2**62)
 
 
+def _segmented(
+    df: DataFrame, key: str, order: Sequence[str], hot_min_rows: int, max_hot_keys: int, bucket_seconds: int
+) -> tuple[DataFrame, Column, bool]:
+    """``df`` with ``_segment`` and ``_carrier`` columns; the hot-key test; whether any key is hot."""
+    total = df.count()
+    threshold = max(hot_min_rows, math.ceil(total / max_hot_keys))
+    hot = [r[0] for r in df.groupBy(key).count().where(F.col("count") >= threshold).select(key).collect()]
+    hot_values = [h for h in hot if h is not None]
+    is_hot = F.lit(False)
+    if hot_values:
+        is_hot = is_hot | F.col(key).isin(hot_values)
+    if len(hot_values) < len(hot):
+        is_hot = is_hot | F.col(key).isNull()
+    bucket_micros = bucket_seconds * 1_000_000
+    segment = F.when(
+        is_hot,
+        F.coalesce(F.floor(F.unix_micros(F.col(order[0])) / bucket_micros).cast("long"), F.lit(_FIRST_SEGMENT)),
+    ).otherwise(F.lit(0).cast("long"))
+    return df.withColumn("_segment", segment).withColumn("_carrier", F.lit(0)), is_hot, bool(hot)
+
+
+def _segment_window(key: str, order: Sequence[str]):
+    return Window.partitionBy(key, "_segment").orderBy(
+        F.col("_carrier").desc(), *[F.col(c).asc_nulls_first() for c in order]
+    )
+
+
 def with_previous_value(
     df: DataFrame,
     key: str,
@@ -43,39 +70,15 @@ def with_previous_value(
 ) -> DataFrame:
     """Adds ``out``: ``value`` of the previous row of the same ``key``.
 
-    Rows of a key are ordered by ``order`` ascending, nulls first; the first
-    column of ``order`` must be a timestamp. Rows equal in every order column
-    are interchangeable, so the result does not depend on layout. The first
-    row of a key gets null. Null keys form one key.
+    Rows of a key are ordered by ``order`` ascending, nulls first. Rows equal
+    in every order column are interchangeable, so the result does not depend
+    on layout. The first row of a key gets null. Null keys form one key.
     """
-    time_col = order[0]
-    total = df.count()
-    threshold = max(hot_min_rows, math.ceil(total / max_hot_keys))
-    hot = [r[0] for r in df.groupBy(key).count().where(F.col("count") >= threshold).select(key).collect()]
-    hot_values = [h for h in hot if h is not None]
-    hot_null = len(hot_values) < len(hot)
-
-    is_hot = F.lit(False)
-    if hot_values:
-        is_hot = is_hot | F.col(key).isin(hot_values)
-    if hot_null:
-        is_hot = is_hot | F.col(key).isNull()
-
-    bucket_micros = bucket_seconds * 1_000_000
-    segment = F.when(
-        is_hot,
-        F.coalesce(F.floor(F.unix_micros(F.col(time_col)) / bucket_micros).cast("long"), F.lit(_FIRST_SEGMENT)),
-    ).otherwise(F.lit(0).cast("long"))
-
-    base = df.withColumn("_segment", segment).withColumn("_carrier", F.lit(0))
+    base, is_hot, any_hot = _segmented(df, key, order, hot_min_rows, max_hot_keys, bucket_seconds)
     rows = base
-    if hot:
+    if any_hot:
         order_key = F.struct(*[F.col(c) for c in order])
-        seg_last = (
-            base.where(is_hot)
-            .groupBy(key, "_segment")
-            .agg(F.max_by(F.col(value), order_key).alias("_last"))
-        )
+        seg_last = base.where(is_hot).groupBy(key, "_segment").agg(F.max_by(F.col(value), order_key).alias("_last"))
         by_segment = Window.partitionBy(key).orderBy("_segment")
         carriers = (
             seg_last.select(
@@ -89,12 +92,47 @@ def with_previous_value(
             .withColumn("_carrier", F.lit(1))
         )
         rows = base.unionByName(carriers, allowMissingColumns=True)
-
-    w = Window.partitionBy(key, "_segment").orderBy(
-        F.col("_carrier").desc(), *[F.col(c).asc_nulls_first() for c in order]
+    return (
+        rows.withColumn(out, F.lag(value).over(_segment_window(key, order)))
+        .where(F.col("_carrier") == 0)
+        .drop("_segment", "_carrier")
     )
+
+
+def with_running_sum(
+    df: DataFrame,
+    key: str,
+    order: Sequence[str],
+    value: str,
+    out: str = "running_sum",
+    *,
+    hot_min_rows: int = 100_000,
+    max_hot_keys: int = 1_000,
+    bucket_seconds: int = 60,
+) -> DataFrame:
+    """Adds ``out``: the sum of ``value`` over the key's rows up to and including this one.
+
+    Same ordering, null-key and hot-key handling as :func:`with_previous_value`;
+    null values count as zero.
+    """
+    base, is_hot, any_hot = _segmented(df, key, order, hot_min_rows, max_hot_keys, bucket_seconds)
+    rows = base
+    if any_hot:
+        seg_sum = base.where(is_hot).groupBy(key, "_segment").agg(F.sum(F.col(value)).alias("_total"))
+        before = Window.partitionBy(key).orderBy("_segment").rowsBetween(Window.unboundedPreceding, -1)
+        carriers = (
+            seg_sum.select(
+                key,
+                "_segment",
+                F.sum("_total").over(before).alias(value),
+            )
+            .where(F.col(value).isNotNull())
+            .withColumn("_carrier", F.lit(1))
+        )
+        rows = base.unionByName(carriers, allowMissingColumns=True)
+    w = _segment_window(key, order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return (
-        rows.withColumn(out, F.lag(value).over(w))
+        rows.withColumn(out, F.coalesce(F.sum(F.col(value)).over(w), F.lit(0)))
         .where(F.col("_carrier") == 0)
         .drop("_segment", "_carrier")
     )

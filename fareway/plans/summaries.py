@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 from fareway.functions.calendar import utc_date, utc_day_of_week, utc_hour
 from fareway.operators.relational import bounded_broadcast
+from fareway.operators.sequence import with_previous_value, with_running_sum
+from fareway.schema import TRIP_COLUMNS
 from fareway.sqltext import CLEAN_SQL, PICKUP_UTC
 
 
@@ -96,6 +98,32 @@ def excluded_driver_activity(trips: DataFrame, excluded: DataFrame) -> DataFrame
     )
 
 
+
+def driver_shifts(trips: DataFrame, gap_minutes: int = 240, **hot) -> DataFrame:
+    """Each driver's trips split into shifts at idle gaps longer than ``gap_minutes``.
+
+    A driver's trips are ordered by pickup time, ties broken by the other
+    columns; a trip starts a new shift when it is the driver's first or when
+    its pickup comes more than ``gap_minutes`` after the previous trip's
+    dropoff. Per driver and shift (numbered from 1): first pickup, last
+    dropoff, trips, miles and seconds. Both per-driver scans use the
+    hot-key-safe operators, so the shared default licence is split across
+    tasks.
+    """
+    order = ["pickup_datetime"] + [c for c in TRIP_COLUMNS if c not in ("hack_license", "pickup_datetime")]
+    with_prev = with_previous_value(trips.select(*TRIP_COLUMNS), "hack_license", order, "dropoff_datetime", "_prev_dropoff", **hot)
+    gap = F.unix_micros("pickup_datetime") - F.unix_micros("_prev_dropoff")
+    starts = F.when(F.col("_prev_dropoff").isNull() | (gap > gap_minutes * 60_000_000), 1).otherwise(0)
+    numbered = with_running_sum(with_prev.withColumn("_starts", starts), "hack_license", order, "_starts", "shift_no", **hot)
+    return numbered.groupBy("hack_license", "shift_no").agg(
+        F.min("pickup_datetime").alias("shift_start"),
+        F.max("dropoff_datetime").alias("shift_end"),
+        F.count(F.lit(1)).alias("trips"),
+        F.sum("trip_distance").alias("total_distance"),
+        F.sum(F.col("trip_time_in_secs").cast("long")).alias("total_secs"),
+    )
+
+
 # Reference SQL (DuckDB) for the summaries.
 
 HOURLY_DEMAND_SQL = f"""
@@ -128,3 +156,20 @@ FROM (SELECT DISTINCT hack_license FROM excluded_drivers) l
 LEFT JOIN trips t ON t.hack_license = l.hack_license
 GROUP BY l.hack_license
 """
+
+_SHIFT_ORDER = ", ".join(
+    ["pickup_datetime ASC NULLS FIRST"]
+    + [f"{c} ASC NULLS FIRST" for c in TRIP_COLUMNS if c not in ("hack_license", "pickup_datetime")]
+)
+
+DRIVER_SHIFTS_SQL = f"""
+WITH c AS (SELECT * FROM trips WHERE {CLEAN_SQL}),
+w AS (SELECT *, lag(dropoff_datetime) OVER (PARTITION BY hack_license ORDER BY {_SHIFT_ORDER}) AS prev FROM c),
+s AS (
+  SELECT *, sum(CASE WHEN prev IS NULL OR epoch_us(pickup_datetime) - epoch_us(prev) > CAST(240 AS BIGINT) * 60000000 THEN 1 ELSE 0 END)
+    OVER (PARTITION BY hack_license ORDER BY {_SHIFT_ORDER} ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS shift_no
+  FROM w)
+SELECT hack_license, shift_no, min(pickup_datetime) AS shift_start, max(dropoff_datetime) AS shift_end,
+       count(*) AS trips, sum(trip_distance) AS total_distance, CAST(sum(trip_time_in_secs) AS BIGINT) AS total_secs
+FROM s GROUP BY hack_license, shift_no
+"""

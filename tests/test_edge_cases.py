@@ -165,3 +165,29 @@ def test_weighted_classification_metrics(spark):
     assert r.weighted_f1 == pytest.approx(0.43333, abs=1e-4)
     assert r.weighted_precision == pytest.approx(0.38333, abs=1e-4)
     assert r.weighted_recall == pytest.approx(0.5)
+
+
+def test_running_sum_hot_path_matches_plain(spark):
+    from fareway.operators.sequence import with_running_sum
+
+    rows = [
+        {"hack_license": "HOT" if i % 3 else None, "trip_time_in_secs": (i * 7) % 5 if i % 13 else None,
+         "pickup_datetime": dt.datetime(2024, 10, 5, (i * 5) % 24, (i * 11) % 60) if i % 31 else None}
+        for i in range(300)
+    ]
+    df = trips(spark, *rows)
+    order = ["pickup_datetime"] + [c for c in TRIP_COLUMNS if c not in ("hack_license", "pickup_datetime")]
+    plain = with_running_sum(df, "hack_license", order, "trip_time_in_secs", "s", hot_min_rows=10**9)
+    split = with_running_sum(df, "hack_license", order, "trip_time_in_secs", "s", hot_min_rows=10, max_hot_keys=2, bucket_seconds=900)
+    assert sorted(map(str, plain.collect())) == sorted(map(str, split.collect()))
+
+
+def test_driver_shifts_hot_path_matches_plain(spark, sf01):
+    from fareway.operators.cleaning import clean
+    from fareway.plans.summaries import driver_shifts
+    from fareway.sources import tables
+
+    cleaned = clean(tables.trips(spark, sf01))
+    plain = driver_shifts(cleaned)
+    split = driver_shifts(cleaned, hot_min_rows=50, max_hot_keys=50, bucket_seconds=3600)
+    assert sorted(map(str, plain.collect())) == sorted(map(str, split.collect()))

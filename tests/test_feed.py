@@ -139,3 +139,24 @@ def test_resent_lines(spark, sf01):
         if len(rs) >= 2
     ]
     assert_same_rows(analyses.feed_resent_lines(spark, sf01).collect(), want)
+
+
+def test_file_summary_matches_python(spark, sf01):
+    from collections import defaultdict
+
+    got = {r.file_name: r for r in analyses.feed_file_summary(spark, sf01).collect()}
+    t = pq.read_table(os.path.join(sf01, "trip_feed_lines.parquet")).to_pylist()
+    lines = defaultdict(int)
+    for r in t:
+        lines[r["file_name"]] += 1
+    data = defaultdict(int)
+    bad = defaultdict(lambda: defaultdict(int))
+    for r, text, fields, cells in _data_lines(sf01):
+        data[r["file_name"]] += 1
+    for line_id, file_name, line_no, reason, text in expected_quarantine(sf01):
+        bad[file_name][reason] += 1
+    assert set(got) == set(lines)
+    for f, r in got.items():
+        assert r.lines == lines[f] and r.data_lines == data[f]
+        assert r.field_count_lines == bad[f]["field_count"] and r.bad_cell_lines == bad[f]["bad_cell"]
+        assert r.blank_lines + r.data_lines + 1 == r.lines

@@ -5,7 +5,7 @@ import pytest
 from fareway import analyses
 from fareway.functions import calendar
 from fareway.operators import cleaning, duplicates, profile
-from fareway.plans import questions, summaries
+from fareway.plans import monitoring, questions, summaries
 
 from helpers import assert_same_rows, register_views
 
@@ -41,6 +41,9 @@ CASES = {
     "daily_trip_summary": (analyses.daily_trip_summary, summaries.DAILY_TRIP_SUMMARY_SQL, False),
     "driver_daily_totals": (analyses.driver_daily_totals, summaries.DRIVER_DAILY_TOTALS_SQL, False),
     "excluded_driver_activity": (analyses.excluded_driver_activity, summaries.EXCLUDED_DRIVER_ACTIVITY_SQL, False),
+    "driver_shifts": (analyses.driver_shifts, summaries.DRIVER_SHIFTS_SQL, False),
+    "vendor_cleaning_breakdown": (analyses.vendor_cleaning_breakdown, monitoring.VENDOR_CLEANING_BREAKDOWN_SQL, False),
+    "implausible_trips": (analyses.implausible_trips, monitoring.IMPLAUSIBLE_TRIPS_SQL, False),
 }
 
 
