@@ -36,9 +36,20 @@ def assign_side(
 
 
 def split(
-    df: DataFrame, weights: tuple[float, float] = (0.8, 0.2), seed: int = 42, key: Sequence[str] | None = None
+    df: DataFrame,
+    weights: tuple[float, float] = (0.8, 0.2),
+    seed: int = 42,
+    key: Sequence[str] | None = None,
+    method: str = "hash",
 ) -> tuple[DataFrame, DataFrame]:
-    """The training and hold-out rows of ``df``."""
+    """The training and hold-out rows of ``df``.
+
+    ``method="random"`` uses Spark's ``randomSplit`` instead, whose sides
+    depend on how the rows are partitioned.
+    """
+    if method == "random":
+        train, test = df.randomSplit(list(weights), seed)
+        return train, test
     sided = assign_side(df, weights, seed, key, "_side")
     return (
         sided.where(F.col("_side") == "train").drop("_side"),

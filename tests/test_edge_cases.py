@@ -191,3 +191,30 @@ def test_driver_shifts_hot_path_matches_plain(spark, sf01):
     plain = driver_shifts(cleaned)
     split = driver_shifts(cleaned, hot_min_rows=50, max_hot_keys=50, bucket_seconds=3600)
     assert sorted(map(str, plain.collect())) == sorted(map(str, split.collect()))
+
+
+def test_rate_lookup_equals_table(spark, sf01):
+    from fareway.sources import tables
+    from fareway.sources.lookups import rate_lookup
+
+    assert sorted(rate_lookup(spark).collect()) == sorted(tables.rate_codes(spark, sf01).collect())
+
+
+def test_null_feature_is_an_error(spark):
+    from fareway.ml import models
+
+    # Made-up training rows, one with a null feature.
+    rows = [([1.0, 2.0], 3.0), ([2.0, None], 4.0), ([3.0, 1.0], 5.0)]
+    df = spark.createDataFrame(rows, "features array<double>, label double")
+    with pytest.raises(Exception):
+        models.fit(models.regressors()["linear"](), df)
+
+
+def test_split_methods(spark, sf01):
+    from fareway.ml.split import split
+    from fareway.sources import tables
+
+    df = tables.trips(spark, sf01)
+    for method in ("hash", "random"):
+        train, test = split(df, method=method)
+        assert train.count() + test.count() == df.count()
