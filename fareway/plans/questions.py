@@ -151,8 +151,18 @@ def longest_trips_top_k(trips: DataFrame, k: int = 100) -> DataFrame:
 
 
 def trips_sorted_by_pickup(trips: DataFrame) -> DataFrame:
-    """All trips in one global order by pickup time, null pickups first."""
-    return trips.orderBy(F.col("pickup_datetime").asc_nulls_first())
+    """All trips in one global order by pickup time, null pickups first.
+
+    Rows with equal pickup times are ordered by a per-row id, unique and
+    stable for a given input layout, so the range partitioner can spread a
+    pickup time shared by very many rows (or the null pickups) over several
+    partitions instead of one.
+    """
+    return (
+        trips.withColumn("_row", F.monotonically_increasing_id())
+        .orderBy(F.col("pickup_datetime").asc_nulls_first(), F.col("_row"))
+        .drop("_row")
+    )
 
 
 def rate_code_counts(trips: DataFrame, rates: DataFrame) -> DataFrame:
