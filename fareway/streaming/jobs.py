@@ -34,9 +34,22 @@ from fareway.schema import DOUBLE_COLUMNS, TRIP_COLUMNS
 from fareway.sources.feed import scan_feed
 
 
-def _start(df: DataFrame, checkpoint: str, *, sink=None, path: str | None = None, mode: str = "append", available_now: bool = True) -> StreamingQuery:
+def _start(
+    df: DataFrame,
+    checkpoint: str,
+    *,
+    sink=None,
+    path: str | None = None,
+    mode: str = "append",
+    trigger: dict | None = None,
+) -> StreamingQuery:
+    """Starts ``df`` with its checkpoint; by default processes what is available and stops.
+
+    ``trigger`` takes ``DataStreamWriter.trigger`` arguments, for example
+    ``{"processingTime": "1 minute"}`` for a job that keeps running.
+    """
     writer = df.writeStream.option("checkpointLocation", checkpoint).outputMode(mode)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
+    writer = writer.trigger(**(trigger or {"availableNow": True}))
     if sink is not None:
         return writer.foreachBatch(sink).start()
     return writer.format("parquet").option("path", path).start()
