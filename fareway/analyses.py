@@ -349,7 +349,7 @@ def implausible_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
     return monitoring.implausible_trips(T.trips(spark, tables_dir))
 
 
-# Reference SQL (DuckDB) for the composed counts.
+# Expected-result SQL (DuckDB) for the composed counts.
 
 TRIP_COUNTS_SQL = f"""
 SELECT count(*) AS rows,

@@ -54,7 +54,7 @@ def with_time_fields(df, ts: str = "pickup_datetime"):
     )
 
 
-# Reference SQL (DuckDB) for the calendar fields of every trip.
+# Expected-result SQL (DuckDB) for the calendar fields of every trip.
 TRIP_TIME_FIELDS_SQL = """
 SELECT *, hour(timezone('UTC', pickup_datetime)) AS pickup_hour,
        day(timezone('UTC', pickup_datetime)) AS day_of_month,

@@ -71,7 +71,7 @@ def funnel(df: DataFrame, rules: list[tuple[str, Column]] | None = None) -> Data
     return totals.select(F.inline(F.array(*steps)))
 
 
-# Reference SQL (DuckDB) for the single rules, the full cleaning and the funnel.
+# Expected-result SQL (DuckDB) for the single rules, the full cleaning and the funnel.
 
 COMPLETE_TRIPS_SQL = f"SELECT {TRIP_COLUMN_LIST} FROM trips WHERE {COMPLETE_SQL}"
 POSITIVE_TRIPS_SQL = f"SELECT {TRIP_COLUMN_LIST} FROM trips WHERE {POSITIVE_SQL}"

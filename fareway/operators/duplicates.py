@@ -37,7 +37,7 @@ def counts_with_distinct(df: DataFrame, named: Sequence[tuple[str, Column]] = ()
     )
 
 
-# Reference SQL (DuckDB) for the trips table.
+# Expected-result SQL (DuckDB) for the trips table.
 
 DUPLICATE_TRIP_ROWS_SQL = """
 SELECT *, count(*) AS copies FROM trips GROUP BY ALL HAVING count(*) >= 2

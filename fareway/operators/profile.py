@@ -104,7 +104,7 @@ def column_null_counts(df: DataFrame) -> DataFrame:
     return df.agg(*aggs).select(F.inline(F.array(*rows)))
 
 
-# Reference SQL (DuckDB) for the trips table's profiles.
+# Expected-result SQL (DuckDB) for the trips table's profiles.
 
 _NUMERIC_TRIP_COLUMNS = [
     "rate_code", "passenger_count", "trip_time_in_secs", "trip_distance",

@@ -100,7 +100,7 @@ def implausible_trips(trips: DataFrame) -> DataFrame:
     return trips.select(*TRIP_COLUMNS, reason.alias("reason")).where(F.col("reason").isNotNull())
 
 
-# Reference SQL (DuckDB) for the monitoring reports over trips.
+# Expected-result SQL (DuckDB) for the monitoring reports over trips.
 
 VENDOR_CLEANING_BREAKDOWN_SQL = f"""
 WITH f AS (

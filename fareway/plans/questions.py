@@ -177,7 +177,7 @@ def rate_code_counts(trips: DataFrame, rates: DataFrame) -> DataFrame:
     return named.select("rate_code", "rate_name", "trips", (F.col("trips") / F.lit(float(total) if total else None)).alias("share"))
 
 
-# Reference SQL (DuckDB) for the questions whose rows are fully determined.
+# Expected-result SQL (DuckDB) for the questions whose rows are fully determined.
 
 RUSH_HOUR_TRIPS_SQL = f"SELECT {TRIP_COLUMN_LIST} FROM trips WHERE {RUSH_SQL}"
 

@@ -124,7 +124,7 @@ def driver_shifts(trips: DataFrame, gap_minutes: int = 240, **hot) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB) for the summaries.
+# Expected-result SQL (DuckDB) for the summaries.
 
 HOURLY_DEMAND_SQL = f"""
 SELECT dayofweek({PICKUP_UTC}) + 1 AS day_of_week, hour({PICKUP_UTC}) AS pickup_hour,

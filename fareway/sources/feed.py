@@ -75,7 +75,7 @@ def evaluated_once(df: DataFrame, cols: list[Column]) -> DataFrame:
 
     Filters on the results cannot be pushed below a generator, so Catalyst
     does not rewrite a later filter on a parsed value into the whole parse
-    chain (repeated once per reference); each line is parsed exactly once.
+    chain (repeated once per use); each line is parsed exactly once.
     """
     return df.select(F.inline(F.array(F.struct(*cols))))
 

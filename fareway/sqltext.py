@@ -1,6 +1,6 @@
-"""SQL fragments shared by the reference queries that check the DataFrame code.
+"""SQL fragments shared by the expected-result queries that check the DataFrame code.
 
-The reference queries are plain SQL over views named like the tables
+The expected-result queries are plain SQL over views named like the tables
 (``trips``, ``rate_codes``, ``excluded_drivers``, ``trip_feed_lines``) and
 are written for DuckDB, an engine independent of Spark.
 """

@@ -1,4 +1,4 @@
-"""Every query with a fully determined result equals its reference SQL (DuckDB)."""
+"""Every query with a fully determined result equals its expected-result SQL (DuckDB)."""
 
 import pytest
 
@@ -9,7 +9,7 @@ from fareway.plans import monitoring, questions, summaries
 
 from helpers import assert_same_rows, register_views
 
-# name -> (analysis, reference SQL, whether row order is part of the result)
+# name -> (analysis, expected-result SQL, whether row order is part of the result)
 CASES = {
     "rush_hour_hotspots": (analyses.rush_hour_hotspots, questions.RUSH_HOUR_HOTSPOTS_SQL, True),
     "cleaned_rush_hour_hotspots": (analyses.cleaned_rush_hour_hotspots, questions.CLEANED_RUSH_HOUR_HOTSPOTS_SQL, True),
@@ -49,7 +49,7 @@ CASES = {
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_matches_reference_sql(spark, duck, data_root, name, scale):
+def test_matches_expected_sql(spark, duck, data_root, name, scale):
     import os
 
     tables_dir = os.path.join(data_root, scale)
