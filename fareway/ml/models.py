@@ -48,6 +48,18 @@ def classifiers(seed: int = SEED) -> dict[str, Callable[[], object]]:
     }
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """``df`` over at least the session's default parallelism.
+
+    Iterative fits scan their input many times; an input that arrives in
+    fewer partitions than there are cores (one small file, say) is
+    round-robin repartitioned once so every fit uses all cores. Inputs that
+    already have enough partitions are left as they are.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+
+
 def fit(estimator, train: DataFrame):
     """Fits an MLlib estimator on ``features`` (array or vector) and ``label``."""
     return estimator.fit(as_vectors(train).withColumn("label", F.col("label").cast("double")))
@@ -89,8 +101,8 @@ def compare(
 ) -> DataFrame:
     """One row per model: its hold-out metrics, or null metrics and ``error``."""
     names = REGRESSION_METRICS if task == "regression" else CLASSIFICATION_METRICS
-    train = train.persist(StorageLevel.MEMORY_AND_DISK)
-    test = test.persist(StorageLevel.MEMORY_AND_DISK)
+    train = spread(train).persist(StorageLevel.MEMORY_AND_DISK)
+    test = spread(test).persist(StorageLevel.MEMORY_AND_DISK)
     rows = []
     try:
         for model_name, make in estimators.items():

@@ -79,7 +79,7 @@ def single_model(spark: SparkSession, trips: DataFrame, task: str, name: str) ->
 def score_holdout(trips: DataFrame) -> DataFrame:
     """Hold-out duration rows with the linear model's prediction."""
     train, test = duration_sets(trips)
-    model = models.fit(models.regressors()["linear"](), train)
+    model = models.fit(models.regressors()["linear"](), models.spread(train))
     return models.score(model, test)
 
 
