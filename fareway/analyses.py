@@ -395,6 +395,16 @@ def driver_shifts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return summaries.driver_shifts(cleaning.clean(T.trips(spark, tables_dir)))
 
 
+def rate_code_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per pickup date, each raw rate code's trips and share of the day's trips."""
+    return summaries.rate_code_drift(T.trips(spark, tables_dir))
+
+
+def driver_idle_time(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per driver and pickup date over cleaned trips: busy and idle seconds within shifts."""
+    return summaries.driver_idle_time(cleaning.clean(T.trips(spark, tables_dir)))
+
+
 def feed_file_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per arriving file: lines, data, blank, quarantined and late lines."""
     return monitoring.feed_file_summary(T.trip_feed_lines(spark, tables_dir))

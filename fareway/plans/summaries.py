@@ -7,7 +7,7 @@ per task rather than its trips.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fareway.functions.calendar import utc_date, utc_day_of_week, utc_hour
@@ -124,6 +124,49 @@ def driver_shifts(trips: DataFrame, gap_minutes: int = 240, **hot) -> DataFrame:
     )
 
 
+
+def rate_code_drift(trips: DataFrame) -> DataFrame:
+    """Per UTC pickup date and raw rate code: trips and the share of that date's trips.
+
+    The per-date total is a window over the (date, code) counts, a few rows
+    per date, never over trips.
+    """
+    counts = (
+        trips.where(F.col("pickup_datetime").isNotNull())
+        .select(utc_date("pickup_datetime").alias("pickup_date"), "rate_code")
+        .groupBy("pickup_date", "rate_code")
+        .agg(F.count(F.lit(1)).alias("trips"))
+    )
+    day_total = F.sum("trips").over(Window.partitionBy("pickup_date"))
+    return counts.select("pickup_date", "rate_code", "trips", (F.col("trips") / day_total).alias("share"))
+
+
+def driver_idle_time(trips: DataFrame, gap_minutes: int = 240, **hot) -> DataFrame:
+    """Per driver and UTC pickup date: trips, busy seconds and idle seconds within shifts.
+
+    Idle time is the time from a trip's dropoff to the driver's next pickup
+    when that gap is between zero and ``gap_minutes`` (a longer gap ends the
+    shift, a negative one means overlapping records); it is charged to the
+    date of the next pickup. ``utilisation`` is busy / (busy + idle).
+    """
+    order = ["pickup_datetime"] + [c for c in TRIP_COLUMNS if c not in ("hack_license", "pickup_datetime")]
+    with_prev = with_previous_value(trips.select(*TRIP_COLUMNS), "hack_license", order, "dropoff_datetime", "_prev_dropoff", **hot)
+    gap = (F.unix_micros("pickup_datetime") - F.unix_micros("_prev_dropoff")) / 1_000_000
+    idle = F.when((gap >= 0) & (gap <= gap_minutes * 60), gap).otherwise(F.lit(0.0))
+    per_day = (
+        with_prev.select("hack_license", utc_date("pickup_datetime").alias("pickup_date"), "trip_time_in_secs", idle.alias("_idle"))
+        .groupBy("hack_license", "pickup_date")
+        .agg(
+            F.count(F.lit(1)).alias("trips"),
+            F.sum(F.col("trip_time_in_secs").cast("long")).alias("busy_secs"),
+            F.sum("_idle").alias("idle_secs"),
+        )
+    )
+    return per_day.withColumn(
+        "utilisation", F.try_divide(F.col("busy_secs"), F.col("busy_secs") + F.col("idle_secs"))
+    )
+
+
 # Expected-result SQL (DuckDB) for the summaries.
 
 HOURLY_DEMAND_SQL = f"""
@@ -173,3 +216,21 @@ SELECT hack_license, shift_no, min(pickup_datetime) AS shift_start, max(dropoff_
        count(*) AS trips, sum(trip_distance) AS total_distance, CAST(sum(trip_time_in_secs) AS BIGINT) AS total_secs
 FROM s GROUP BY hack_license, shift_no
 """
+
+RATE_CODE_DRIFT_SQL = f"""
+SELECT pickup_date, rate_code, trips, trips / sum(trips) OVER (PARTITION BY pickup_date) AS share
+FROM (SELECT CAST({PICKUP_UTC} AS DATE) AS pickup_date, rate_code, count(*) AS trips
+      FROM trips WHERE pickup_datetime IS NOT NULL GROUP BY ALL)
+"""
+
+DRIVER_IDLE_TIME_SQL = f"""
+WITH c AS (SELECT * FROM trips WHERE {CLEAN_SQL}),
+w AS (SELECT *, lag(dropoff_datetime) OVER (PARTITION BY hack_license ORDER BY {_SHIFT_ORDER}) AS prev FROM c),
+g AS (SELECT *, (epoch_us(pickup_datetime) - epoch_us(prev)) / 1000000.0 AS gap FROM w)
+SELECT hack_license, CAST({PICKUP_UTC} AS DATE) AS pickup_date, count(*) AS trips,
+       CAST(sum(trip_time_in_secs) AS BIGINT) AS busy_secs,
+       sum(CASE WHEN gap >= 0 AND gap <= 240 * 60 THEN gap ELSE 0.0 END) AS idle_secs,
+       CAST(sum(trip_time_in_secs) AS BIGINT) / (CAST(sum(trip_time_in_secs) AS BIGINT)
+         + sum(CASE WHEN gap >= 0 AND gap <= 240 * 60 THEN gap ELSE 0.0 END)) AS utilisation
+FROM g GROUP BY ALL
+"""
