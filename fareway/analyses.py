@@ -233,10 +233,9 @@ def feed_csv_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def feed_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Loads the feed, routing bad lines apart, and returns the quarantine."""
-    base = fresh_dir(spark, "feed-load")
-    counts = feed.load_feed(T.trip_feed_lines(spark, tables_dir), f"{base}/trips", f"{base}/quarantine")
-    log.info("feed load: %(loaded)d lines loaded, %(quarantined)d quarantined", counts)
-    return spark.read.parquet(f"{base}/quarantine")
+    load = feed.load_feed(T.trip_feed_lines(spark, tables_dir), fresh_dir(spark, "feed-load"))
+    log.info("feed load: %(loaded)d lines loaded, %(quarantined)d quarantined", load)
+    return feed.quarantined_lines(spark, load)
 
 
 def feed_resent_lines(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -143,32 +143,48 @@ def late_lines(lines: DataFrame, hours: float = 24.0) -> DataFrame:
     )
 
 
-def load_feed(lines: DataFrame, trips_path: str, quarantine_path: str) -> dict[str, int]:
-    """Writes well-formed lines as typed trips and the rest to a quarantine.
-
-    Each line is checked once and routed by its reason, with no join. Both
-    outputs are Parquet folders, replaced on every run. Returns the numbers
-    of loaded and quarantined lines, read back from what was written.
+def load_feed(lines: DataFrame, out_dir: str) -> dict[str, str | int]:
+    """Writes well-formed lines as typed trips and the rest to a quarantine, in one pass.
+
+    Each line is parsed and checked once; a single Parquet write partitioned
+    by status puts loaded lines under ``<out_dir>/status=loaded`` and
+    quarantined lines (with reason and text) under
+    ``<out_dir>/status=quarantined``, replacing earlier output. Returns both
+    paths and the numbers of loaded and quarantined lines, read back from
+    what was written.
     """
     checked = evaluated_once(
-        data_lines(lines), [F.col(c) for c in ("line_id", "file_name", "line_no", "_text", "_fields")] + [_reason().alias("_reason")]
-    )
-    (
-        evaluated_once(
-            checked.where(F.col("_reason").isNull()),
-            [F.col(c) for c in ("line_id", "file_name", "line_no")] + typed_trip_columns(F.col("_fields")),
-        )
-        .write.mode("overwrite")
-        .parquet(trips_path)
+        data_lines(lines),
+        [F.col("line_id"), F.col("file_name"), F.col("line_no"), _reason().alias("reason"), F.col("_text").alias("line")]
+        + typed_trip_columns(F.col("_fields")),
     )
-    (
-        checked.where(F.col("_reason").isNotNull())
-        .select("line_id", "file_name", "line_no", F.col("_reason").alias("reason"), F.col("_text").alias("line"))
-        .write.mode("overwrite")
-        .parquet(quarantine_path)
+    good = F.col("reason").isNull()
+    staged = checked.select(
+        "line_id",
+        "file_name",
+        "line_no",
+        *[F.when(good, F.col(c)).alias(c) for c in TRIP_COLUMNS],
+        "reason",
+        F.when(~good, F.col("line")).alias("line"),
+        F.when(good, F.lit("loaded")).otherwise(F.lit("quarantined")).alias("status"),
     )
+    staged.write.mode("overwrite").partitionBy("status").parquet(out_dir)
     spark = lines.sparkSession
+    trips_path = f"{out_dir.rstrip('/')}/status=loaded"
+    quarantine_path = f"{out_dir.rstrip('/')}/status=quarantined"
     return {
+        "trips_path": trips_path,
+        "quarantine_path": quarantine_path,
         "loaded": spark.read.parquet(trips_path).count(),
         "quarantined": spark.read.parquet(quarantine_path).count(),
     }
+
+
+def loaded_trips(spark, load: dict) -> DataFrame:
+    """The typed trips written by :func:`load_feed`."""
+    return spark.read.parquet(load["trips_path"]).select("line_id", "file_name", "line_no", *TRIP_COLUMNS)
+
+
+def quarantined_lines(spark, load: dict) -> DataFrame:
+    """The quarantined lines written by :func:`load_feed`."""
+    return spark.read.parquet(load["quarantine_path"]).select("line_id", "file_name", "line_no", "reason", "line")

@@ -160,3 +160,17 @@ def test_file_summary_matches_python(spark, sf01):
         assert r.lines == lines[f] and r.data_lines == data[f]
         assert r.field_count_lines == bad[f]["field_count"] and r.bad_cell_lines == bad[f]["bad_cell"]
         assert r.blank_lines + r.data_lines + 1 == r.lines
+
+
+def test_load_feed_routes_every_line_once(spark, sf01):
+    import tempfile
+
+    from fareway.sources import tables as T
+
+    lines = T.trip_feed_lines(spark, sf01)
+    load = feed.load_feed(lines, tempfile.mkdtemp(prefix="feed-load-"))
+    assert load["loaded"] + load["quarantined"] == feed.data_lines(lines).count()
+    loaded = feed.loaded_trips(spark, load)
+    bad_ids = {r.line_id for r in feed.quarantined_lines(spark, load).collect()}
+    assert not bad_ids & {r.line_id for r in loaded.select("line_id").collect()}
+    assert loaded.columns[:3] == ["line_id", "file_name", "line_no"] and len(loaded.columns) == 17
