@@ -28,13 +28,16 @@ def feed_file_summary(lines: DataFrame, late_hours: float = 24.0) -> DataFrame:
     parsed once; the grouping is one partial aggregate per file.
     """
     text = line_text(F.col("line"))
-    blank = (F.col("line_no") > 1) & text.rlike(r"^\s*$")
+    prepared = lines.select(
+        "file_name", "received_at", "line_no", text.alias("_text"), fields(text).alias("_fields")
+    )
+    blank = (F.col("line_no") > 1) & F.col("_text").rlike(r"^\s*$")
     data = (F.col("line_no") > 1) & ~blank
-    arr = fields(text)
+    arr = F.col("_fields")
     pickup = typed_trip_columns(arr)[TRIP_COLUMNS.index("pickup_datetime")]
     reason = F.when(data & (F.size(arr) != FIELD_COUNT), F.lit("field_count")).when(data & bad_cell(arr), F.lit("bad_cell"))
     per_line = evaluated_once(
-        lines,
+        prepared,
         [
             F.col("file_name"),
             F.col("received_at"),
