@@ -45,30 +45,51 @@ def clean(df: DataFrame, rules: list[tuple[str, Column]] | None = None) -> DataF
     return df.where(keep)
 
 
-def funnel(df: DataFrame, rules: list[tuple[str, Column]] | None = None) -> DataFrame:
-    """Rows entering, rows each rule removes, and rows left after each rule.
+def pass_counts(rules: list[tuple[str, Column]] | None = None, prefix: str = "c") -> list[Column]:
+    """Aggregates ``c0`` (rows) and ``c1``.. (rows passing rules 1..k cumulatively).
 
-    Returns ``step, rule, removed, remaining``: step 0 is the input, then one
-    row per rule in order.
+    Usable in any grouped, global or streaming aggregation; a rule that
+    evaluates to null counts as failed.
     """
     rules = rules if rules is not None else trip_rules()
-    counts = [F.count(F.lit(1)).alias("c0")]
+    counts = [F.count(F.lit(1)).alias(f"{prefix}0")]
     cumulative = None
     for i, (_, rule) in enumerate(rules, start=1):
         cumulative = _passes(rule) if cumulative is None else (cumulative & _passes(rule))
-        counts.append(F.count_if(cumulative).alias(f"c{i}"))
-    totals = df.agg(*counts)
-    steps = [F.struct(F.lit(0).alias("step"), F.lit("input").alias("rule"), F.lit(0).cast("long").alias("removed"), F.col("c0").alias("remaining"))]
+        counts.append(F.count_if(cumulative).alias(f"{prefix}{i}"))
+    return counts
+
+
+def funnel_steps(rules: list[tuple[str, Column]] | None = None, prefix: str = "c") -> Column:
+    """The funnel rows (``step, rule, removed, remaining``) from :func:`pass_counts` columns, for ``inline``."""
+    rules = rules if rules is not None else trip_rules()
+    steps = [
+        F.struct(
+            F.lit(0).alias("step"),
+            F.lit("input").alias("rule"),
+            F.lit(0).cast("long").alias("removed"),
+            F.col(f"{prefix}0").alias("remaining"),
+        )
+    ]
     for i, (name, _) in enumerate(rules, start=1):
         steps.append(
             F.struct(
                 F.lit(i).alias("step"),
                 F.lit(name).alias("rule"),
-                (F.col(f"c{i - 1}") - F.col(f"c{i}")).alias("removed"),
-                F.col(f"c{i}").alias("remaining"),
+                (F.col(f"{prefix}{i - 1}") - F.col(f"{prefix}{i}")).alias("removed"),
+                F.col(f"{prefix}{i}").alias("remaining"),
             )
         )
-    return totals.select(F.inline(F.array(*steps)))
+    return F.array(*steps)
+
+
+def funnel(df: DataFrame, rules: list[tuple[str, Column]] | None = None) -> DataFrame:
+    """Rows entering, rows each rule removes, and rows left after each rule.
+
+    Returns ``step, rule, removed, remaining``: step 0 is the input, then one
+    row per rule in order. One aggregate pass over ``df``.
+    """
+    return df.agg(*pass_counts(rules)).select(F.inline(funnel_steps(rules)))
 
 
 # Expected-result SQL (DuckDB) for the single rules, the full cleaning and the funnel.

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fareway.operators.cleaning import trip_rules
+from fareway.operators.cleaning import pass_counts, trip_rules
 from fareway.sources.feed import FIELD_COUNT, bad_cell, evaluated_once, fields, line_text, typed_trip_columns
 from fareway.schema import TRIP_COLUMNS
 from fareway.sqltext import CLEAN_SQL, COMPLETE_SQL, POSITIVE_SQL, RATE_SQL
@@ -67,21 +67,12 @@ def vendor_cleaning_breakdown(trips: DataFrame) -> DataFrame:
     Rows are charged to the first rule they fail, as in the cleaning funnel.
     """
     rules = trip_rules()
-    aggs = [F.count(F.lit(1)).alias("rows")]
-    cumulative = None
-    passed = []
-    for i, (_, rule) in enumerate(rules):
-        ok = F.coalesce(rule, F.lit(False))
-        cumulative = ok if cumulative is None else cumulative & ok
-        passed.append(f"_p{i}")
-        aggs.append(F.count_if(cumulative).alias(f"_p{i}"))
-    counts = trips.groupBy("vendor_id").agg(*aggs)
-    prev = ["rows"] + passed[:-1]
+    counts = trips.groupBy("vendor_id").agg(*pass_counts(rules, prefix="_p"))
     return counts.select(
         "vendor_id",
-        "rows",
-        *[(F.col(a) - F.col(b)).alias(name) for (name, _), a, b in zip(rules, prev, passed)],
-        F.col(passed[-1]).alias("clean_rows"),
+        F.col("_p0").alias("rows"),
+        *[(F.col(f"_p{i - 1}") - F.col(f"_p{i}")).alias(name) for i, (name, _) in enumerate(rules, start=1)],
+        F.col(f"_p{len(rules)}").alias("clean_rows"),
     )
 
 

@@ -27,7 +27,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from fareway.functions.numeric import mean_of_pair, round_half_up
 from fareway.functions.predicates import in_hours
-from fareway.operators.cleaning import trip_rules
+from fareway.operators.cleaning import funnel_steps, pass_counts
 from fareway.operators.relational import bounded_broadcast, exclude
 from fareway.operators.sequence import with_previous_value
 from fareway.schema import DOUBLE_COLUMNS, TRIP_COLUMNS
@@ -157,27 +157,13 @@ def vendor_averages(spark: SparkSession, changelog: str) -> DataFrame:
 
 def start_cleaning_counts(lines: DataFrame, changelog: str, checkpoint: str, **kw) -> StreamingQuery:
     """Running counts of rows entering and of rows passing each cleaning rule cumulatively."""
-    rules = trip_rules()
-    aggs = [F.count(F.lit(1)).alias("c0")]
-    cumulative = None
-    for i, (_, rule) in enumerate(rules, start=1):
-        ok = F.coalesce(rule, F.lit(False))
-        cumulative = ok if cumulative is None else cumulative & ok
-        aggs.append(F.count_if(cumulative).alias(f"c{i}"))
-    counts = scan_feed(lines).agg(*aggs)
+    counts = scan_feed(lines).agg(*pass_counts())
     return _start(counts, checkpoint, sink=changelog_sink(changelog), mode="update", **kw)
 
 
 def cleaning_funnel(spark: SparkSession, changelog: str) -> DataFrame:
     """The current funnel: step, rule, removed, remaining."""
-    names = ["input"] + [name for name, _ in trip_rules()]
-    latest = latest_rows(spark, changelog, [])
-    steps = [F.struct(F.lit(0).alias("step"), F.lit("input").alias("rule"), F.lit(0).cast("long").alias("removed"), F.col("c0").alias("remaining"))]
-    for i in range(1, len(names)):
-        steps.append(
-            F.struct(F.lit(i).alias("step"), F.lit(names[i]).alias("rule"), (F.col(f"c{i - 1}") - F.col(f"c{i}")).alias("removed"), F.col(f"c{i}").alias("remaining"))
-        )
-    return latest.select(F.inline(F.array(*steps)))
+    return latest_rows(spark, changelog, []).select(F.inline(funnel_steps()))
 
 
 def start_moving_distance(
