@@ -218,3 +218,14 @@ def test_split_methods(spark, sf01):
     for method in ("hash", "random"):
         train, test = split(df, method=method)
         assert train.count() + test.count() == df.count()
+
+
+def test_moving_distance_hot_path_on_real_data(spark, sf01):
+    """The shared default licence taken as a hot key gives the same answer."""
+    from fareway.sources import tables
+
+    t, e = tables.trips(spark, sf01), tables.excluded_drivers(spark, sf01)
+    plain = questions.driver_moving_distance(t, e)
+    split = questions.driver_moving_distance(t, e, hot_min_rows=200, max_hot_keys=20, bucket_seconds=1800)
+    canon = lambda d: sorted(map(str, d.collect()))
+    assert canon(plain) == canon(split)
