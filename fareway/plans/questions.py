@@ -23,6 +23,7 @@ from fareway.operators.relational import (
     top_k,
     top_n_per_group,
 )
+from fareway.operators.cleaning import clean
 from fareway.operators.sequence import with_previous_value
 from fareway.schema import RUSH_HOURS, TRIP_COLUMNS
 from fareway.sqltext import CLEAN_SQL, PICKUP_UTC, RUSH_SQL, TRIP_COLUMN_LIST, ZERO_SQL, spark_round
@@ -137,8 +138,6 @@ def driver_moving_distance_sample(trips: DataFrame, excluded: DataFrame, n: int
 
 def cleaned_rush_hour_hotspots(trips: DataFrame, k: int = 100) -> DataFrame:
     """Rush-hour hotspots over cleaned trips only."""
-    from fareway.operators.cleaning import clean
-
     return rush_hour_hotspots(clean(trips), k)
 
 
@@ -174,7 +173,8 @@ def rate_code_counts(trips: DataFrame, rates: DataFrame) -> DataFrame:
     total = trips.count()
     counts = count_by(trips.select("rate_code"), ["rate_code"], "trips")
     named = counts.join(bounded_broadcast(rates.select("rate_code", "rate_name")), "rate_code", "left")
-    return named.select("rate_code", "rate_name", "trips", (F.col("trips") / F.lit(float(total) if total else None)).alias("share"))
+    share = F.col("trips") / F.lit(float(total)) if total else F.lit(None).cast("double")
+    return named.select("rate_code", "rate_name", "trips", share.alias("share"))
 
 
 # Expected-result SQL (DuckDB) for the questions whose rows are fully determined.
