@@ -55,7 +55,9 @@ def main(argv: list[str] | None = None) -> int:
 
     logging.basicConfig(level=logging.INFO, format="%(levelname)s %(name)s: %(message)s")
     existing = SparkSession.getActiveSession()
-    spark = existing or SparkSession.builder.appName(f"fareway-{args.command}").getOrCreate()
+    spark = existing or (
+        SparkSession.builder.appName(f"fareway-{args.command}").config("spark.ui.enabled", "false").getOrCreate()
+    )
     try:
         if args.command == "run":
             if args.name not in named:
