@@ -30,13 +30,23 @@ from pyspark.sql import functions as F
 _FIRST_SEGMENT = -(2**62)
 
 
+def hot_keys(df: DataFrame, key: str, hot_min_rows: int = 100_000, max_hot_keys: int = 1_000) -> list:
+    """Keys holding at least ``max(hot_min_rows, N / max_hot_keys)`` rows.
+
+    At most ``max_hot_keys`` keys can pass, so the list is small by
+    construction. Two key-only jobs: the row count and a grouped count.
+    """
+    total = df.count()
+    threshold = max(hot_min_rows, math.ceil(total / max_hot_keys))
+    return [r[0] for r in df.groupBy(key).count().where(F.col("count") >= threshold).select(key).collect()]
+
+
 def _segmented(
-    df: DataFrame, key: str, order: Sequence[str], hot_min_rows: int, max_hot_keys: int, bucket_seconds: int
+    df: DataFrame, key: str, order: Sequence[str], hot_min_rows: int, max_hot_keys: int, bucket_seconds: int, hot: list | None
 ) -> tuple[DataFrame, Column, bool]:
     """``df`` with ``_segment`` and ``_carrier`` columns; the hot-key test; whether any key is hot."""
-    total = df.count()
-    threshold = max(hot_min_rows, math.ceil(total / max_hot_keys))
-    hot = [r[0] for r in df.groupBy(key).count().where(F.col("count") >= threshold).select(key).collect()]
+    if hot is None:
+        hot = hot_keys(df, key, hot_min_rows, max_hot_keys)
     hot_values = [h for h in hot if h is not None]
     is_hot = F.lit(False)
     if hot_values:
@@ -67,14 +77,16 @@ def with_previous_value(
     hot_min_rows: int = 100_000,
     max_hot_keys: int = 1_000,
     bucket_seconds: int = 60,
+    hot: list | None = None,
 ) -> DataFrame:
     """Adds ``out``: ``value`` of the previous row of the same ``key``.
 
     Rows of a key are ordered by ``order`` ascending, nulls first. Rows equal
     in every order column are interchangeable, so the result does not depend
     on layout. The first row of a key gets null. Null keys form one key.
+    ``hot`` may pass a list from :func:`hot_keys` to skip detecting it again.
     """
-    base, is_hot, any_hot = _segmented(df, key, order, hot_min_rows, max_hot_keys, bucket_seconds)
+    base, is_hot, any_hot = _segmented(df, key, order, hot_min_rows, max_hot_keys, bucket_seconds, hot)
     rows = base
     if any_hot:
         order_key = F.struct(*[F.col(c) for c in order])
@@ -109,13 +121,14 @@ def with_running_sum(
     hot_min_rows: int = 100_000,
     max_hot_keys: int = 1_000,
     bucket_seconds: int = 60,
+    hot: list | None = None,
 ) -> DataFrame:
     """Adds ``out``: the sum of ``value`` over the key's rows up to and including this one.
 
     Same ordering, null-key and hot-key handling as :func:`with_previous_value`;
     null values count as zero.
     """
-    base, is_hot, any_hot = _segmented(df, key, order, hot_min_rows, max_hot_keys, bucket_seconds)
+    base, is_hot, any_hot = _segmented(df, key, order, hot_min_rows, max_hot_keys, bucket_seconds, hot)
     rows = base
     if any_hot:
         seg_sum = base.where(is_hot).groupBy(key, "_segment").agg(F.sum(F.col(value)).alias("_total"))

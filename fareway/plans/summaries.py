@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from fareway.functions.calendar import utc_date, utc_day_of_week, utc_hour
 from fareway.operators.relational import bounded_broadcast
-from fareway.operators.sequence import with_previous_value, with_running_sum
+from fareway.operators.sequence import hot_keys, with_previous_value, with_running_sum
 from fareway.schema import TRIP_COLUMNS
 from fareway.sqltext import CLEAN_SQL, PICKUP_UTC
 
@@ -111,7 +111,9 @@ def driver_shifts(trips: DataFrame, gap_minutes: int = 240, **hot) -> DataFrame:
     tasks.
     """
     order = ["pickup_datetime"] + [c for c in TRIP_COLUMNS if c not in ("hack_license", "pickup_datetime")]
-    with_prev = with_previous_value(trips.select(*TRIP_COLUMNS), "hack_license", order, "dropoff_datetime", "_prev_dropoff", **hot)
+    rows = trips.select(*TRIP_COLUMNS)
+    hot.setdefault("hot", hot_keys(rows, "hack_license", hot.get("hot_min_rows", 100_000), hot.get("max_hot_keys", 1_000)))
+    with_prev = with_previous_value(rows, "hack_license", order, "dropoff_datetime", "_prev_dropoff", **hot)
     gap = F.unix_micros("pickup_datetime") - F.unix_micros("_prev_dropoff")
     starts = F.when(F.col("_prev_dropoff").isNull() | (gap > gap_minutes * 60_000_000), 1).otherwise(0)
     numbered = with_running_sum(with_prev.withColumn("_starts", starts), "hack_license", order, "_starts", "shift_no", **hot)
