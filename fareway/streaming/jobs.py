@@ -33,6 +33,8 @@ from fareway.operators.sequence import with_previous_value
 from fareway.schema import DOUBLE_COLUMNS, TRIP_COLUMNS
 from fareway.sources.feed import scan_feed
 
+PICKUP_POINT = ["pickup_longitude", "pickup_latitude"]
+
 
 def _start(
     df: DataFrame,
@@ -55,23 +57,70 @@ def _start(
     return writer.format("parquet").option("path", path).start()
 
 
-def changelog_sink(path: str):
-    """A ``foreachBatch`` function writing each micro-batch to ``path/batch=<id>``."""
+def _snapshots_root(path: str) -> str:
+    return f"{path.rstrip('/')}_snapshots"
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{path.rstrip('/')}/batch={batch_id}")
 
-    return write
+def _complete_snapshots(spark: SparkSession, path: str) -> list[int]:
+    """Batch ids of the snapshots of ``path`` whose write finished (``_SUCCESS`` present)."""
+    jvm = spark._jvm
+    root = jvm.org.apache.hadoop.fs.Path(_snapshots_root(path))
+    fs = root.getFileSystem(spark._jsc.hadoopConfiguration())
+    if not fs.exists(root):
+        return []
+    done = []
+    for status in fs.listStatus(root):
+        name = status.getPath().getName()
+        if name.startswith("upto=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+            done.append(int(name.split("=", 1)[1]))
+    return sorted(done)
+
 
+def latest_rows(spark: SparkSession, path: str, keys: Sequence[str], through: int | None = None) -> DataFrame:
+    """The current result of a change log: per key, the row of the newest batch.
 
-def latest_rows(spark: SparkSession, path: str, keys: Sequence[str]) -> DataFrame:
-    """The current result of a change log: per key, the row of the newest batch."""
+    Starts from the newest complete snapshot (see :func:`compact_changelog`)
+    and reads only the batches written after it. ``through`` limits the
+    result to batches up to that id.
+    """
+    snaps = [b for b in _complete_snapshots(spark, path) if through is None or b <= through]
     log = spark.read.parquet(path)
+    if through is not None:
+        log = log.where(F.col("batch") <= through)
+    if snaps:
+        upto = snaps[-1]
+        snapshot = spark.read.parquet(f"{_snapshots_root(path)}/upto={upto}").withColumn("batch", F.lit(upto))
+        log = snapshot.unionByName(log.where(F.col("batch") > upto))
     values = [c for c in log.columns if c not in set(keys) | {"batch"}]
     latest = log.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col("batch")).alias("_row"))
     return latest.select(*keys, *[F.col(f"_row.{v}").alias(v) for v in values])
 
 
+def compact_changelog(spark: SparkSession, path: str, keys: Sequence[str], upto: int) -> None:
+    """Writes the result as of batch ``upto`` to ``<path>_snapshots/upto=<upto>``.
+
+    Readers then skip every batch folder up to ``upto``. Nothing is deleted;
+    a snapshot counts only once its write has committed, and writing the
+    same snapshot again replaces it with identical rows.
+    """
+    latest_rows(spark, path, keys, through=upto).write.mode("overwrite").parquet(f"{_snapshots_root(path)}/upto={upto}")
+
+
+def changelog_sink(path: str, keys: Sequence[str] = (), compact_every: int = 100):
+    """A ``foreachBatch`` function writing each micro-batch to ``path/batch=<id>``.
+
+    Every ``compact_every`` batches it also snapshots the result, so reading
+    the current result stays bounded however long the stream runs.
+    """
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{path.rstrip('/')}/batch={batch_id}")
+        if compact_every and batch_id > 0 and batch_id % compact_every == 0:
+            compact_changelog(batch.sparkSession, path, list(keys), batch_id)
+
+    return write
+
+
 # Append tables -------------------------------------------------------------
 
 
@@ -119,7 +168,7 @@ def start_hourly_counts(lines: DataFrame, target: str, checkpoint: str, allowanc
 # Running results -----------------------------------------------------------
 
 
-def start_rush_hour_counts(lines: DataFrame, changelog: str, checkpoint: str, **kw) -> StreamingQuery:
+def start_rush_hour_counts(lines: DataFrame, changelog: str, checkpoint: str, compact_every: int = 100, **kw) -> StreamingQuery:
     """Running rush-hour trip count per exact pickup point; late rows still count."""
     counts = (
         scan_feed(lines)
@@ -127,14 +176,14 @@ def start_rush_hour_counts(lines: DataFrame, changelog: str, checkpoint: str, **
         .groupBy("pickup_longitude", "pickup_latitude")
         .agg(F.count(F.lit(1)).alias("count"))
     )
-    return _start(counts, checkpoint, sink=changelog_sink(changelog), mode="update", **kw)
+    return _start(counts, checkpoint, sink=changelog_sink(changelog, PICKUP_POINT, compact_every), mode="update", **kw)
 
 
 def rush_hour_counts(spark: SparkSession, changelog: str) -> DataFrame:
-    return latest_rows(spark, changelog, ["pickup_longitude", "pickup_latitude"])
+    return latest_rows(spark, changelog, PICKUP_POINT)
 
 
-def start_vendor_sums(lines: DataFrame, changelog: str, checkpoint: str, **kw) -> StreamingQuery:
+def start_vendor_sums(lines: DataFrame, changelog: str, checkpoint: str, compact_every: int = 100, **kw) -> StreamingQuery:
     """Running sums and counts of duration and distance per vendor code."""
     sums = scan_feed(lines).groupBy("vendor_id").agg(
         F.sum(F.col("trip_time_in_secs").cast("double")).alias("duration_sum"),
@@ -142,7 +191,7 @@ def start_vendor_sums(lines: DataFrame, changelog: str, checkpoint: str, **kw) -
         F.sum("trip_distance").alias("distance_sum"),
         F.count("trip_distance").alias("distance_n"),
     )
-    return _start(sums, checkpoint, sink=changelog_sink(changelog), mode="update", **kw)
+    return _start(sums, checkpoint, sink=changelog_sink(changelog, ["vendor_id"], compact_every), mode="update", **kw)
 
 
 def vendor_averages(spark: SparkSession, changelog: str) -> DataFrame:
@@ -155,10 +204,10 @@ def vendor_averages(spark: SparkSession, changelog: str) -> DataFrame:
     )
 
 
-def start_cleaning_counts(lines: DataFrame, changelog: str, checkpoint: str, **kw) -> StreamingQuery:
+def start_cleaning_counts(lines: DataFrame, changelog: str, checkpoint: str, compact_every: int = 100, **kw) -> StreamingQuery:
     """Running counts of rows entering and of rows passing each cleaning rule cumulatively."""
     counts = scan_feed(lines).agg(*pass_counts())
-    return _start(counts, checkpoint, sink=changelog_sink(changelog), mode="update", **kw)
+    return _start(counts, checkpoint, sink=changelog_sink(changelog, [], compact_every), mode="update", **kw)
 
 
 def cleaning_funnel(spark: SparkSession, changelog: str) -> DataFrame:
@@ -167,7 +216,14 @@ def cleaning_funnel(spark: SparkSession, changelog: str) -> DataFrame:
 
 
 def start_moving_distance(
-    lines: DataFrame, excluded: DataFrame, history: str, changelog: str, checkpoint: str, hot: dict | None = None, **kw
+    lines: DataFrame,
+    excluded: DataFrame,
+    history: str,
+    changelog: str,
+    checkpoint: str,
+    hot: dict | None = None,
+    compact_every: int = 100,
+    **kw,
 ) -> StreamingQuery:
     """Maintains each driver's two-trip moving mean distance as files arrive.
 
@@ -219,6 +275,8 @@ def start_moving_distance(
         changed.select(
             *out_cols, mean_of_pair(F.col("trip_distance"), F.col("_prev.d")).alias("sliding_avg_distance")
         ).write.mode("overwrite").parquet(f"{changelog.rstrip('/')}/batch={batch_id}")
+        if compact_every and batch_id > 0 and batch_id % compact_every == 0:
+            compact_changelog(spark, changelog, ["file_name", "line_no"], batch_id)
 
     return _start(parsed, checkpoint, sink=process, **kw)
 
