@@ -34,10 +34,13 @@ def hot_keys(df: DataFrame, key: str, hot_min_rows: int = 100_000, max_hot_keys:
     """Keys holding at least ``max(hot_min_rows, N / max_hot_keys)`` rows.
 
     At most ``max_hot_keys`` keys can pass, so the list is small by
-    construction. Two key-only jobs: the row count and a grouped count.
+    construction. Key-only jobs: the row count, and a grouped count only when
+    the table is large enough for any key to reach the threshold.
     """
     total = df.count()
     threshold = max(hot_min_rows, math.ceil(total / max_hot_keys))
+    if total < threshold:
+        return []
     return [r[0] for r in df.groupBy(key).count().where(F.col("count") >= threshold).select(key).collect()]
 
 
