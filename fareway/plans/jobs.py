@@ -10,6 +10,7 @@ would hold every column in memory for plans that each need a few.
 from __future__ import annotations
 
 import logging
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -34,19 +35,33 @@ def report_answers(trips: DataFrame, rates: DataFrame, excluded: DataFrame) -> d
     return dict(zip(REPORT_OUTPUTS, answers))
 
 
-def report_job(spark: SparkSession, trips: DataFrame, rates: DataFrame, excluded: DataFrame, out_dir: str) -> DataFrame:
+def report_job(
+    spark: SparkSession,
+    trips: DataFrame,
+    rates: DataFrame,
+    excluded: DataFrame,
+    out_dir: str,
+    parallel: int = 3,
+) -> DataFrame:
     """Profiles the trips, writes the six answers under ``out_dir``, returns a manifest.
 
-    The manifest has one row per folder: ``output`` and ``rows``, the number
-    of data rows read back from that folder.
+    The answers are independent Spark jobs; up to ``parallel`` of them run at
+    once, so small answers (top-100 lists, samples) do not leave the cluster
+    idle while they finish. The manifest has one row per folder: ``output``
+    and ``rows``, the number of data rows read back from that folder.
     """
     for r in table_profile(trips).collect():
         log.info("column %d %s %s nullable=%s (rows %d, columns %d)", *r)
     for r in numeric_summary(trips).collect():
         log.info("summary %s: n=%s mean=%s stddev=%s min=%s max=%s", *r)
-    manifest = []
-    for name, answer in report_answers(trips, rates, excluded).items():
+
+    def write_one(item: tuple[str, DataFrame]) -> tuple[str, int]:
+        name, answer = item
         path = f"{out_dir.rstrip('/')}/{name}"
         write_csv(answer, path)
-        manifest.append((name, spark.read.option("header", True).csv(path).count()))
+        return name, spark.read.option("header", True).csv(path).count()
+
+    answers = list(report_answers(trips, rates, excluded).items())
+    with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+        manifest = list(pool.map(write_one, answers))
     return spark.createDataFrame(manifest, "output string, rows bigint")
