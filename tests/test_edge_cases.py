@@ -16,6 +16,7 @@ from fareway.operators.sequence import with_previous_value
 from fareway.plans import questions
 from fareway.schema import TRIP_COLUMNS, TRIP_SCHEMA
 
+# Made-up trip values for the tests; each case changes a few of them.
 BASE = {
     "medallion": "M1",
     "hack_license": "D1",

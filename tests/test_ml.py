@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from fareway import analyses
 from fareway.ml import models
-from fareway.ml.features import as_vectors
 from fareway.operators.cleaning import clean
 from fareway.plans import modelling
 from fareway.sources import tables
