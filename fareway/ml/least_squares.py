@@ -32,7 +32,8 @@ def least_squares(df: DataFrame, features: Sequence[str], label: str) -> dict[st
         for j in range(i, k):
             sxx[i, j] = sxx[j, i] = row[f"c{i}_{j}"]
     sxy = np.array([row[f"cy{i}"] for i in range(k)])
-    coef = np.linalg.solve(sxx, sxy)
+    # Same as solve() for a regular system; the minimum-norm fit when a feature is constant.
+    coef = np.linalg.lstsq(sxx, sxy, rcond=None)[0]
     means = np.array([row[f"m{i}"] for i in range(k)])
     out = {"intercept": float(row["my"] - means @ coef)}
     out.update({n: float(c) for n, c in zip(names, coef)})
