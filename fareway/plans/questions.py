@@ -6,7 +6,7 @@ placeholders such as a (0, 0) pickup take part, and repeated rows count.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fareway.functions.calendar import utc_day_of_month
@@ -91,15 +91,18 @@ def distance_by_rate(trips: DataFrame, rates: DataFrame) -> DataFrame:
     return sum_by(named, "rate_name", "trip_distance", "total_distance").orderBy(F.col("total_distance").desc())
 
 
-def longest_trips_per_day(trips: DataFrame, n: int = 3) -> DataFrame:
-    """Trips ranked at most ``n`` by distance within their day of month.
+def longest_trips_per_day(trips: DataFrame, n: int = 3, partition: Column | None = None) -> DataFrame:
+    """Trips ranked at most ``n`` by distance within their group.
 
-    The day of month is the preset partition, so the 5th of two months share
-    a group; null pickups form one group. Null distances rank last.
+    The group is ``partition``, by default the UTC day of month of the
+    pickup, so the 5th of two months share a group and null pickups form one
+    group (pass ``utc_date("pickup_datetime")`` for calendar days). Null
+    distances rank last.
     """
+    group = partition if partition is not None else utc_day_of_month("pickup_datetime")
     ranked = top_n_per_group(
-        trips.select("pickup_datetime", "trip_distance", utc_day_of_month("pickup_datetime").alias("_day")),
-        [F.col("_day")],
+        trips.select("pickup_datetime", "trip_distance", group.alias("_group")),
+        [F.col("_group")],
         [F.col("trip_distance").desc_nulls_last()],
         n,
     )

@@ -230,3 +230,11 @@ def test_moving_distance_hot_path_on_real_data(spark, sf01):
     split = questions.driver_moving_distance(t, e, hot_min_rows=200, max_hot_keys=20, bucket_seconds=1800)
     canon = lambda d: sorted(map(str, d.collect()))
     assert canon(plain) == canon(split)
+
+
+def test_calendar_day_partition(spark):
+    from fareway.functions.calendar import utc_date
+
+    df = trips(spark, {"pickup_datetime": dt.datetime(2024, 1, 5, 1), "trip_distance": 1.0}, {"pickup_datetime": dt.datetime(2024, 2, 5, 1), "trip_distance": 2.0})
+    ranks = {r.trip_distance: r.rank for r in questions.longest_trips_per_day(df, n=1, partition=utc_date("pickup_datetime")).collect()}
+    assert ranks == {1.0: 1, 2.0: 1}
