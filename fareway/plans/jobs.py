@@ -58,7 +58,8 @@ def report_job(
     def write_one(item: tuple[str, DataFrame]) -> tuple[str, int]:
         name, answer = item
         path = f"{out_dir.rstrip('/')}/{name}"
-        write_csv(answer, path)
+        # Keep blanks: vendor codes such as 'VTX ' are answers of their own.
+        write_csv(answer, path, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
         return name, spark.read.option("header", True).csv(path).count()
 
     answers = list(report_answers(trips, rates, excluded).items())

@@ -119,3 +119,15 @@ def test_heavy_hitters_exact_set(spark, data_root, scale):
     assert {norm(k) for k in must} <= set(got_keys) <= set(allowed_n)
     for k, v in got_keys.items():
         assert abs(v - allowed_n[k]) <= 0.001 * n
+
+
+def test_report_folders_hold_the_answers(spark, sf01):
+    t, r, e = tables.trips(spark, sf01), tables.rate_codes(spark, sf01), tables.excluded_drivers(spark, sf01)
+    out = _scratch()
+    jobs.report_job(spark, t, r, e, out)
+    vendors = csv.read_csv(spark, os.path.join(out, "q2_avg_stats_by_vendor"), "vendor_id string, avg_duration_secs double, avg_distance_miles double")
+    assert_same_rows(vendors.collect(), analyses.vendor_averages(spark, sf01).collect())
+    rates = csv.read_csv(spark, os.path.join(out, "q4_distance_by_rate_type"), "rate_name string, total_distance double")
+    assert_same_rows(rates.collect(), analyses.distance_by_rate(spark, sf01).collect())
+    top = csv.read_csv(spark, os.path.join(out, "q1_top_rush_hour_pickups"), "pickup_longitude double, pickup_latitude double, count bigint")
+    assert_same_rows(top.collect(), analyses.rush_hour_hotspots(spark, sf01).collect())
