@@ -19,12 +19,14 @@ Outputs come in two kinds:
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from fareway.functions.calendar import utc_date
 from fareway.functions.numeric import mean_of_pair, round_half_up
 from fareway.functions.predicates import in_hours
 from fareway.operators.cleaning import funnel_steps, pass_counts
@@ -33,6 +35,8 @@ from fareway.operators.sequence import with_previous_value
 from fareway.schema import DOUBLE_COLUMNS, TRIP_COLUMNS
 from fareway.sources.feed import scan_feed
 
+log = logging.getLogger(__name__)
+
 PICKUP_POINT = ["pickup_longitude", "pickup_latitude"]
 
 
@@ -228,18 +232,29 @@ def start_moving_distance(
     """Maintains each driver's two-trip moving mean distance as files arrive.
 
     Each micro-batch appends its kept trips to ``history`` (its own
-    ``batch=<id>`` folder). For every driver it touched, it then takes only
-    the driver's trips from its earliest new trip onward, plus the one trip
-    right before (found with a partial ``max_by`` aggregate), recomputes the
-    moving mean over them, and logs the rows whose value may have changed:
-    the new trips and the trip right after each, so a late trip re-values
-    its successor. The per-driver state is the history folder, which
-    survives restarts; a replayed batch rewrites its own folders.
+    ``batch=<id>`` folder, partitioned by UTC pickup date ``pday``). A new
+    trip changes its own value and its successor's, so for each driver it
+    touched the batch reads only what places its new trips and their
+    successors exactly:
+
+    * the driver's undated trips (they sort first) and its trips on or after
+      the batch's earliest dated new pickup (partition pruning);
+    * its last trip before that date, found from the key column of the
+      older partitions and then read from that one date;
+    * for drivers with a new undated trip, their first dated trip, found the
+      same way.
+
+    The moving mean is recomputed over those rows, and the rows whose value
+    may have changed are logged: the new trips and the trip right after
+    each, so a late trip re-values its successor. The per-driver state is
+    the history folder, which survives restarts; a replayed batch rewrites
+    its own folders.
     """
     parsed = exclude(scan_feed(lines), excluded, "hack_license")
     order = ["pickup_datetime"] + [c for c in TRIP_COLUMNS if c not in ("hack_license", "pickup_datetime")] + ["file_name", "line_no"]
     hist_root = history.rstrip("/")
     out_cols = ["file_name", "line_no", "hack_license"] + [c for c in TRIP_COLUMNS if c != "hack_license"]
+    row_cols = out_cols + ["batch"]
     key_cols = ["_knull", "_key"]
 
     def keyed(df: DataFrame) -> DataFrame:
@@ -247,31 +262,53 @@ def start_moving_distance(
             "_key", F.coalesce(F.col("hack_license"), F.lit(""))
         )
 
-    def process(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        batch.write.mode("overwrite").parquet(f"{hist_root}/batch={batch_id}")
-        order_key = F.struct(*[F.col(c) for c in order])
-        starts = (
-            keyed(spark.read.parquet(f"{hist_root}/batch={batch_id}"))
+    def boundary_rows(hist: DataFrame, drivers: DataFrame, days_filter, pick, pick_row) -> DataFrame | None:
+        """Per driver, the first or last row of its first or last date within ``days_filter``."""
+        day = (
+            keyed(hist.where(days_filter).select("hack_license", "pday"))
+            .join(drivers, key_cols, "left_semi")
             .groupBy(*key_cols)
-            .agg(F.min(order_key).alias("_from"))
-        )
-        hist = keyed(spark.read.parquet(hist_root).where(F.col("batch") <= batch_id)).join(
-            bounded_broadcast(starts), key_cols, "inner"
+            .agg(pick("pday").alias("pday"))
         )
-        row_cols = out_cols + ["batch"]
-        affected = hist.where(order_key >= F.col("_from")).select(*row_cols)
-        predecessor = (
-            hist.where(order_key < F.col("_from"))
-            .groupBy(*key_cols)
-            .agg(F.max_by(F.struct(*row_cols), order_key).alias("_row"))
+        days = [r["pday"] for r in day.select("pday").distinct().collect()]
+        if not days:
+            return None
+        rows = keyed(hist.where(F.col("pday").isin(days))).join(bounded_broadcast(day), key_cols + ["pday"], "left_semi")
+        order_key = F.struct(*[F.col(c) for c in order])
+        return (
+            rows.groupBy(*key_cols)
+            .agg(pick_row(F.struct(*row_cols), order_key).alias("_row"))
             .select(*[F.col(f"_row.{c}").alias(c) for c in row_cols])
         )
-        rows = affected.unionByName(predecessor).withColumn(
-            "_v", F.struct(F.col("trip_distance").alias("d"), (F.col("batch") == batch_id).alias("n"))
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        batch.withColumn("pday", utc_date("pickup_datetime")).write.mode("overwrite").partitionBy("pday").parquet(
+            f"{hist_root}/batch={batch_id}"
         )
+        hist = spark.read.parquet(hist_root).where(F.col("batch") <= batch_id)
+        new = keyed(hist.where(F.col("batch") == batch_id))
+        lo = new.agg(F.min("pday")).first()[0]
+        touched = bounded_broadcast(new.select(*key_cols).distinct())
+        undated = new.where(F.col("pday").isNull()).select(*key_cols).distinct()
+        in_range = F.col("pday").isNull() if lo is None else (F.col("pday").isNull() | (F.col("pday") >= F.lit(lo)))
+        rows = keyed(hist.where(in_range)).join(touched, key_cols, "left_semi").select(*row_cols)
+        extra = []
+        if lo is not None:
+            extra.append(boundary_rows(hist, touched, F.col("pday") < F.lit(lo), F.max, F.max_by))
+        if undated.limit(1).count():
+            before = F.col("pday").isNotNull() if lo is None else F.col("pday") < F.lit(lo)
+            extra.append(boundary_rows(hist, bounded_broadcast(undated), before, F.min, F.min_by))
+        extra = [e for e in extra if e is not None]
+        if extra:
+            added = extra[0]
+            for e in extra[1:]:
+                added = added.unionByName(e)
+            rows = rows.unionByName(added.dropDuplicates(["file_name", "line_no", "batch"]))
+        rows = rows.withColumn("_v", F.struct(F.col("trip_distance").alias("d"), (F.col("batch") == batch_id).alias("n")))
         with_prev = with_previous_value(rows, "hack_license", order, "_v", "_prev", **(hot or {}))
         changed = with_prev.where(F.col("_v.n") | F.coalesce(F.col("_prev.n"), F.lit(False)))
+        log.debug("batch %d: dated new trips from %s", batch_id, lo)
         changed.select(
             *out_cols, mean_of_pair(F.col("trip_distance"), F.col("_prev.d")).alias("sliding_avg_distance")
         ).write.mode("overwrite").parquet(f"{changelog.rstrip('/')}/batch={batch_id}")
