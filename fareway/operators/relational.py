@@ -18,6 +18,11 @@ from fareway.functions.numeric import round_half_up
 BROADCAST_MAX_ROWS = 100_000
 
 
+def is_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
+    """Whether ``df`` holds at most ``max_rows`` rows; reads at most ``max_rows + 1``."""
+    return df.limit(max_rows + 1).count() <= max_rows
+
+
 def bounded_broadcast(small: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """``small`` marked for broadcast if it holds at most ``max_rows`` rows.
 
@@ -25,8 +30,7 @@ def bounded_broadcast(small: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> D
     the side turns out large; a large side is returned unmarked and joins by
     shuffle.
     """
-    n = small.limit(max_rows + 1).count()
-    return F.broadcast(small) if n <= max_rows else small
+    return F.broadcast(small) if is_small(small, max_rows) else small
 
 
 def enrich(df: DataFrame, dim: DataFrame, key: str, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:

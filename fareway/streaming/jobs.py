@@ -30,7 +30,7 @@ from fareway.functions.calendar import utc_date
 from fareway.functions.numeric import mean_of_pair, round_half_up
 from fareway.functions.predicates import in_hours
 from fareway.operators.cleaning import funnel_steps, pass_counts
-from fareway.operators.relational import bounded_broadcast, exclude
+from fareway.operators.relational import exclude, is_small
 from fareway.operators.sequence import with_previous_value
 from fareway.schema import DOUBLE_COLUMNS, TRIP_COLUMNS
 from fareway.sources.feed import scan_feed
@@ -262,18 +262,24 @@ def start_moving_distance(
             "_key", F.coalesce(F.col("hack_license"), F.lit(""))
         )
 
-    def boundary_rows(hist: DataFrame, drivers: DataFrame, days_filter, pick, pick_row) -> DataFrame | None:
-        """Per driver, the first or last row of its first or last date within ``days_filter``."""
+    def boundary_rows(hist: DataFrame, drivers: DataFrame, drivers_small: bool, days_filter, pick, pick_row) -> DataFrame | None:
+        """Per driver, the first or last row of its first or last date within ``days_filter``.
+
+        ``drivers`` is already size-checked; the per-driver dates are at most
+        as many rows, so they are broadcast without a second check.
+        """
         day = (
             keyed(hist.where(days_filter).select("hack_license", "pday"))
-            .join(drivers, key_cols, "left_semi")
+            .join(F.broadcast(drivers) if drivers_small else drivers, key_cols, "left_semi")
             .groupBy(*key_cols)
             .agg(pick("pday").alias("pday"))
         )
         days = [r["pday"] for r in day.select("pday").distinct().collect()]
         if not days:
             return None
-        rows = keyed(hist.where(F.col("pday").isin(days))).join(bounded_broadcast(day), key_cols + ["pday"], "left_semi")
+        rows = keyed(hist.where(F.col("pday").isin(days))).join(
+            F.broadcast(day) if drivers_small else day, key_cols + ["pday"], "left_semi"
+        )
         order_key = F.struct(*[F.col(c) for c in order])
         return (
             rows.groupBy(*key_cols)
@@ -288,17 +294,22 @@ def start_moving_distance(
         )
         hist = spark.read.parquet(hist_root).where(F.col("batch") <= batch_id)
         new = keyed(hist.where(F.col("batch") == batch_id))
-        lo = new.agg(F.min("pday")).first()[0]
-        touched = bounded_broadcast(new.select(*key_cols).distinct())
+        lo, undated_rows = new.agg(F.min("pday"), F.count_if(F.col("pday").isNull())).first()
+        touched = new.select(*key_cols).distinct()
+        small = is_small(touched)
         undated = new.where(F.col("pday").isNull()).select(*key_cols).distinct()
         in_range = F.col("pday").isNull() if lo is None else (F.col("pday").isNull() | (F.col("pday") >= F.lit(lo)))
-        rows = keyed(hist.where(in_range)).join(touched, key_cols, "left_semi").select(*row_cols)
+        rows = (
+            keyed(hist.where(in_range))
+            .join(F.broadcast(touched) if small else touched, key_cols, "left_semi")
+            .select(*row_cols)
+        )
         extra = []
         if lo is not None:
-            extra.append(boundary_rows(hist, touched, F.col("pday") < F.lit(lo), F.max, F.max_by))
-        if undated.limit(1).count():
+            extra.append(boundary_rows(hist, touched, small, F.col("pday") < F.lit(lo), F.max, F.max_by))
+        if undated_rows:
             before = F.col("pday").isNotNull() if lo is None else F.col("pday") < F.lit(lo)
-            extra.append(boundary_rows(hist, bounded_broadcast(undated), before, F.min, F.min_by))
+            extra.append(boundary_rows(hist, undated, small, before, F.min, F.min_by))
         extra = [e for e in extra if e is not None]
         if extra:
             added = extra[0]
