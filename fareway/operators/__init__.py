@@ -1,0 +1 @@
+"""DataFrame operators: joins, aggregates, ordered scans, cleaning, profiles, duplicates and sketches."""
