@@ -394,6 +394,11 @@ def driver_shifts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return summaries.driver_shifts(cleaning.clean(T.trips(spark, tables_dir)))
 
 
+def cab_daily_service(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per cab and pickup date over cleaned trips: trips, drivers and busy seconds."""
+    return summaries.cab_daily_service(cleaning.clean(T.trips(spark, tables_dir)))
+
+
 def rate_code_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per pickup date, each raw rate code's trips and share of the day's trips."""
     return summaries.rate_code_drift(T.trips(spark, tables_dir))

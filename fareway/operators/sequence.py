@@ -152,3 +152,39 @@ def with_running_sum(
         .where(F.col("_carrier") == 0)
         .drop("_segment", "_carrier")
     )
+
+
+def with_previous_max(
+    df: DataFrame,
+    key: str,
+    order: Sequence[str],
+    value: str,
+    out: str = "previous_max",
+    *,
+    hot_min_rows: int = 100_000,
+    max_hot_keys: int = 1_000,
+    bucket_seconds: int = 60,
+    hot: list | None = None,
+) -> DataFrame:
+    """Adds ``out``: the largest ``value`` among the key's earlier rows (null for the first).
+
+    Same ordering, null-key and hot-key handling as :func:`with_previous_value`;
+    null values are ignored.
+    """
+    base, is_hot, any_hot = _segmented(df, key, order, hot_min_rows, max_hot_keys, bucket_seconds, hot)
+    rows = base
+    if any_hot:
+        seg_max = base.where(is_hot).groupBy(key, "_segment").agg(F.max(F.col(value)).alias("_max"))
+        before = Window.partitionBy(key).orderBy("_segment").rowsBetween(Window.unboundedPreceding, -1)
+        carriers = (
+            seg_max.select(key, "_segment", F.max("_max").over(before).alias(value))
+            .where(F.col(value).isNotNull())
+            .withColumn("_carrier", F.lit(1))
+        )
+        rows = base.unionByName(carriers, allowMissingColumns=True)
+    w = _segment_window(key, order).rowsBetween(Window.unboundedPreceding, -1)
+    return (
+        rows.withColumn(out, F.max(F.col(value)).over(w))
+        .where(F.col("_carrier") == 0)
+        .drop("_segment", "_carrier")
+    )

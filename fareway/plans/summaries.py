@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from fareway.functions.calendar import utc_date, utc_day_of_week, utc_hour
 from fareway.operators.relational import bounded_broadcast
-from fareway.operators.sequence import hot_keys, with_previous_value, with_running_sum
+from fareway.operators.sequence import hot_keys, with_previous_max, with_previous_value, with_running_sum
 from fareway.schema import TRIP_COLUMNS
 from fareway.sqltext import CLEAN_SQL, PICKUP_UTC
 
@@ -169,6 +169,31 @@ def driver_idle_time(trips: DataFrame, gap_minutes: int = 240, **hot) -> DataFra
     )
 
 
+
+def cab_daily_service(trips: DataFrame, **hot) -> DataFrame:
+    """Per cab and UTC pickup date: trips, distinct drivers and seconds with a trip in progress.
+
+    A cab's trips are ordered by pickup time, ties broken by the other
+    columns. Busy time is the union of its trip intervals: each trip adds
+    the part of [pickup, dropoff] after the latest dropoff of the cab's
+    earlier trips, so overlapping records are not counted twice. Time is
+    charged to the pickup date.
+    """
+    order = ["pickup_datetime"] + [c for c in TRIP_COLUMNS if c not in ("medallion", "pickup_datetime")]
+    with_prev = with_previous_max(trips.select(*TRIP_COLUMNS), "medallion", order, "dropoff_datetime", "_busy_until", **hot)
+    start = F.greatest(F.col("pickup_datetime"), F.coalesce(F.col("_busy_until"), F.col("pickup_datetime")))
+    busy = F.greatest(F.lit(0), F.unix_micros("dropoff_datetime") - F.unix_micros(start)) / 1_000_000
+    return (
+        with_prev.select("medallion", utc_date("pickup_datetime").alias("pickup_date"), "hack_license", busy.alias("_busy"))
+        .groupBy("medallion", "pickup_date")
+        .agg(
+            F.count(F.lit(1)).alias("trips"),
+            F.countDistinct("hack_license").alias("drivers"),
+            F.sum("_busy").alias("busy_secs"),
+        )
+    )
+
+
 # Expected-result SQL (DuckDB) for the summaries.
 
 HOURLY_DEMAND_SQL = f"""
@@ -236,3 +261,18 @@ SELECT hack_license, CAST({PICKUP_UTC} AS DATE) AS pickup_date, count(*) AS trip
          + sum(CASE WHEN gap >= 0 AND gap <= 240 * 60 THEN gap ELSE 0.0 END)) AS utilisation
 FROM g GROUP BY ALL
 """
+
+_CAB_ORDER = ", ".join(
+    ["pickup_datetime ASC NULLS FIRST"]
+    + [f"{c} ASC NULLS FIRST" for c in TRIP_COLUMNS if c not in ("medallion", "pickup_datetime")]
+)
+
+CAB_DAILY_SERVICE_SQL = f"""
+WITH c AS (SELECT * FROM trips WHERE {CLEAN_SQL}),
+w AS (SELECT *, max(dropoff_datetime) OVER (PARTITION BY medallion ORDER BY {_CAB_ORDER}
+                 ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS busy_until FROM c)
+SELECT medallion, CAST({PICKUP_UTC} AS DATE) AS pickup_date, count(*) AS trips,
+       count(DISTINCT hack_license) AS drivers,
+       sum(greatest(0, epoch_us(dropoff_datetime) - epoch_us(greatest(pickup_datetime, coalesce(busy_until, pickup_datetime)))) / 1000000.0) AS busy_secs
+FROM w GROUP BY ALL
+"""

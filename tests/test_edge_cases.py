@@ -238,3 +238,30 @@ def test_calendar_day_partition(spark):
     df = trips(spark, {"pickup_datetime": dt.datetime(2024, 1, 5, 1), "trip_distance": 1.0}, {"pickup_datetime": dt.datetime(2024, 2, 5, 1), "trip_distance": 2.0})
     ranks = {r.trip_distance: r.rank for r in questions.longest_trips_per_day(df, n=1, partition=utc_date("pickup_datetime")).collect()}
     assert ranks == {1.0: 1, 2.0: 1}
+
+
+def test_previous_max_hot_path_matches_plain(spark):
+    from fareway.operators.sequence import with_previous_max
+
+    rows = [
+        {"medallion": "HOT" if i % 3 else None, "dropoff_datetime": dt.datetime(2024, 10, 5, (i * 3) % 24, (i * 7) % 60) if i % 17 else None,
+         "pickup_datetime": dt.datetime(2024, 10, 5, (i * 5) % 24, (i * 11) % 60) if i % 31 else None}
+        for i in range(300)
+    ]
+    df = trips(spark, *rows)
+    order = ["pickup_datetime"] + [c for c in TRIP_COLUMNS if c not in ("medallion", "pickup_datetime")]
+    plain = with_previous_max(df, "medallion", order, "dropoff_datetime", "m", hot_min_rows=10**9)
+    split = with_previous_max(df, "medallion", order, "dropoff_datetime", "m", hot_min_rows=10, max_hot_keys=2, bucket_seconds=900)
+    assert sorted(map(str, plain.collect())) == sorted(map(str, split.collect()))
+
+
+def test_cab_service_hot_path_on_real_data(spark, sf01):
+    from fareway.operators.cleaning import clean
+    from fareway.plans.summaries import cab_daily_service
+    from fareway.sources import tables
+
+    cleaned = clean(tables.trips(spark, sf01))
+    plain = cab_daily_service(cleaned)
+    split = cab_daily_service(cleaned, hot_min_rows=50, max_hot_keys=50, bucket_seconds=3600)
+    canon = lambda d: sorted((r.medallion, r.pickup_date, r.trips, r.drivers, round(r.busy_secs, 6)) for r in d.collect())
+    assert canon(plain) == canon(split)

@@ -43,6 +43,7 @@ CASES = {
     "excluded_driver_activity": (analyses.excluded_driver_activity, summaries.EXCLUDED_DRIVER_ACTIVITY_SQL, False),
     "driver_shifts": (analyses.driver_shifts, summaries.DRIVER_SHIFTS_SQL, False),
     "driver_idle_time": (analyses.driver_idle_time, summaries.DRIVER_IDLE_TIME_SQL, False),
+    "cab_daily_service": (analyses.cab_daily_service, summaries.CAB_DAILY_SERVICE_SQL, False),
     "rate_code_drift": (analyses.rate_code_drift, summaries.RATE_CODE_DRIFT_SQL, False),
     "vendor_cleaning_breakdown": (analyses.vendor_cleaning_breakdown, monitoring.VENDOR_CLEANING_BREAKDOWN_SQL, False),
     "implausible_trips": (analyses.implausible_trips, monitoring.IMPLAUSIBLE_TRIPS_SQL, False),
