@@ -40,3 +40,9 @@ def test_filters_reach_the_scan(spark, sf01):
 def test_columns_are_pruned(spark, sf01):
     p = plan(analyses.vendor_averages(spark, sf01))
     assert "ReadSchema: struct<vendor_id:string,trip_time_in_secs:int,trip_distance:double>" in p
+
+
+def test_driver_scans_share_one_shuffle(spark, sf01):
+    p = plan(analyses.driver_shifts(spark, sf01))
+    assert p.count("Exchange hashpartitioning") == 1
+    assert "hashpartitioning(hack_license" in p
