@@ -6,8 +6,10 @@ import os
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from fareway.llm import byte_bpe, token_counts
+from fareway.llm import (byte_bpe, decontamination, hilbert_shards, language_id, quality_rules, site_quality,
+                         token_counts, toxicity)
 from fareway.sources.tables import read_table
 
 
@@ -26,3 +28,39 @@ def document_encoding(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document encoded with the multilingual 50k byte vocabulary and decoded again, as digests."""
     return byte_bpe.encode_digests(read_table(spark, tables_dir, "documents"),
                                    tokenizer_file("byte_bpe_multi_50k.tiktoken"))
+
+
+def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Eight shards of all documents along a Hilbert curve over source, language and length."""
+    return hilbert_shards.shard(read_table(spark, tables_dir, "documents"))
+
+
+def document_quality_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rule measures of every document and whether it stays in the corpus."""
+    return quality_rules.judge(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "labels"))
+
+
+def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Toxicity of every document, learnt from four fifths of the labels; the rest is held out."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    scored = toxicity.score(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "labels"),
+                            where=~held_out)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Language of every document, learnt from three quarters of them; the rest is held out."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    found = language_id.identify(read_table(spark, tables_dir, "documents"), learn_from=~held_out)
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def document_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Benchmark passages in documents, words replaced or not."""
+    return decontamination.find_leaks(read_table(spark, tables_dir, "documents"),
+                                      read_table(spark, tables_dir, "benchmark"))
+
+
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quality verdict on every document from its text, its source and its source's language section."""
+    return site_quality.classify(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "labels"))

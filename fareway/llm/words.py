@@ -131,3 +131,33 @@ def window_hashes(hashes: np.ndarray, width: int) -> np.ndarray:
             return out[:max(0, len(hashes) - width + 1)]
         n = len(run) - span // 2
         run = mix(run[:n] * _RIGHT + run[span // 2:]) if n > 0 else run[:0]
+
+
+def totals(flags: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Sum of the flags or numbers between neighbouring offsets."""
+    scan = np.zeros(len(flags) + 1, np.int64)
+    np.cumsum(flags, out=scan[1:])
+    return np.diff(scan[offsets])
+
+
+def repeated(words: Words, hashes: np.ndarray, width: int) -> np.ndarray:
+    """Marks words inside a window of `width` words that stands twice or more in its text."""
+    text = words.text_of_word()
+    keys = window_hashes(hashes, width)
+    inside = np.flatnonzero(text[:len(keys)] == text[width - 1:])
+    keys = mix(keys[inside] ^ mix(text[inside].astype(np.uint64)))
+    ordered = np.sort(keys)
+    twice = np.unique(ordered[1:][ordered[1:] == ordered[:-1]])
+    edges = np.zeros(len(words) + 1, np.int64)
+    if len(twice):
+        hit = inside[twice[np.minimum(np.searchsorted(twice, keys), len(twice) - 1)] == keys]
+        edges[hit] += 1  # starts are unique, ends too
+        edges[hit + width] -= 1
+    return np.cumsum(edges[:-1]) > 0
+
+
+def byte_flags(characters: bytes) -> np.ndarray:
+    """A lookup table that marks these bytes."""
+    table = np.zeros(256, bool)
+    table[list(characters)] = True
+    return table
