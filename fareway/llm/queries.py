@@ -8,8 +8,8 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fareway.llm import (byte_bpe, decontamination, hilbert_shards, language_id, quality_rules, site_quality,
-                         token_counts, toxicity)
+from fareway.llm import (byte_bpe, decontamination, hilbert_shards, language_id, near_duplicates, quality_rules,
+                         site_quality, token_counts, toxicity)
 from fareway.sources.tables import read_table
 
 
@@ -64,3 +64,8 @@ def document_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quality verdict on every document from its text, its source and its source's language section."""
     return site_quality.classify(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "labels"))
+
+
+def document_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of documents whose word pairs are at least 80 % the same, and the one to keep of each."""
+    return near_duplicates.find(read_table(spark, tables_dir, "documents"), width=2)

@@ -1,0 +1,17 @@
+"""Tables that a job writes for itself and reads more than once."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from fareway.session import fresh_dir
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """The same rows, read back from a new table below the cluster's shared folder.
+
+    This cuts the lineage: a lost executor costs the tasks it ran, not earlier steps.
+    """
+    path = fresh_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
