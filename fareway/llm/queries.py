@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fareway.llm import (byte_bpe, decontamination, hilbert_shards, language_id, near_duplicates, quality_rules,
-                         site_quality, token_counts, toxicity)
+                         repeated_passages, site_quality, token_counts, toxicity)
 from fareway.sources.tables import read_table
 
 
@@ -69,3 +69,8 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of documents whose word pairs are at least 80 % the same, and the one to keep of each."""
     return near_duplicates.find(read_table(spark, tables_dir, "documents"), width=2)
+
+
+def document_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document without the 50-word passages that an earlier document has too, as digests."""
+    return repeated_passages.remove(read_table(spark, tables_dir, "documents"))
