@@ -48,7 +48,7 @@ def lists(values: np.ndarray, owner: np.ndarray, rows: int) -> pa.ListArray:
 
 
 def describe(docs: DataFrame, window: int) -> DataFrame:
-    """Per text: words, a hash and a digest of their sequence, and its windows' anchors."""
+    """Per text: its hash, words, a hash and a digest of their sequence, and its windows' anchors."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch):
@@ -63,12 +63,12 @@ def describe(docs: DataFrame, window: int) -> DataFrame:
                 new[1:] = (anchors[1:] != anchors[:-1]) | (owner[1:] != owner[:-1])
                 digests = [hashlib.sha256(b" ".join(text.encode().split())).hexdigest() for text in texts.to_pylist()]
                 yield pa.RecordBatch.from_arrays([
-                    part.column("doc_id"), pa.array(words.counts), pa.array(sequence.view(np.int64)),
-                    pa.array(digests, pa.string()), lists(anchors[new].view(np.int64), owner[new], len(part)),
-                ], names=["doc_id", "n_words", "sequence", "sha256", "anchors"])
+                    part.column("doc_id"), part.column("text_hash"), pa.array(words.counts),
+                    pa.array(sequence.view(np.int64)), pa.array(digests, pa.string()), lists(anchors[new].view(np.int64), owner[new], len(part)),
+                ], names=["doc_id", "text_hash", "n_words", "sequence", "sha256", "anchors"])
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        run, "doc_id long, n_words long, sequence long, sha256 string, anchors array<long>")
+    return docs.select(F.col("doc_id").cast("long"), "text", F.xxhash64("text").alias("text_hash")).mapInArrow(
+        run, "doc_id long, text_hash long, n_words long, sequence long, sha256 string, anchors array<long>")
 
 
 def around_anchors(candidates: DataFrame, window: int) -> DataFrame:
@@ -94,13 +94,20 @@ def around_anchors(candidates: DataFrame, window: int) -> DataFrame:
         run, "doc_id long, sequence long, text string, starts array<int>, hashes array<long>")
 
 
-def keep_words(text: str, starts: np.ndarray, window: int) -> list[bytes]:
-    """The words outside all windows that begin at `starts`."""
-    words = text.encode().split()
-    edges = np.zeros(len(words) + 1, np.int64)
-    np.add.at(edges, starts, 1)
-    np.add.at(edges, starts + window, -1)
-    return [words[i] for i in np.flatnonzero(np.cumsum(edges[:-1]) == 0)]
+def outside(n_words: int, starts: np.ndarray, window: int) -> np.ndarray:
+    """Marks the words outside all windows that begin at `starts`."""
+    edges = np.zeros(n_words + 1, np.int64)
+    edges[starts] += 1
+    edges[starts + window] -= 1
+    return np.cumsum(edges[:-1]) == 0
+
+
+def cut_text(text: str, starts: np.ndarray, window: int) -> str:
+    """The text without those windows; a removed word takes the blanks after it along."""
+    words = Words(pa.array([text]))
+    kept = np.repeat(np.r_[True, outside(len(words), starts, window)],
+                     np.diff(np.r_[0, words.start, len(words.data) - 8]))
+    return words.data[:-8][kept].tobytes().decode()
 
 
 def repeats(docs: DataFrame, described: DataFrame, window: int) -> DataFrame:
@@ -140,8 +147,10 @@ def remove(docs: DataFrame, window: int = 50) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            kept = [keep_words(text, np.array(starts), window) for text, starts in
-                    zip(batch.column("text").to_pylist(), batch.column("starts").to_pylist(), strict=True)]
+            kept = []
+            for text, starts in zip(batch.column("text").to_pylist(), batch.column("starts").to_pylist(), strict=True):
+                words = text.encode().split()
+                kept.append([words[i] for i in np.flatnonzero(outside(len(words), np.array(starts), window))])
             yield pa.RecordBatch.from_arrays([
                 batch.column("doc_id"), batch.column("sequence"), pa.array(map(len, kept), pa.int64()),
                 pa.array([hashlib.sha256(b" ".join(x)).hexdigest() for x in kept], pa.string()),
@@ -152,9 +161,39 @@ def remove(docs: DataFrame, window: int = 50) -> DataFrame:
            .dropDuplicates(["doc_id", "sequence"]))
     first = described.groupBy("sequence").agg(F.min("doc_id").alias("first"))
     copy = (F.col("doc_id") > F.col("first")) & (F.col("n_words") >= window)
-    return (described.drop("anchors").join(first, "sequence").join(cut, ["doc_id", "sequence"], "left")
+    return (described.drop("anchors", "text_hash").join(first, "sequence").join(cut, ["doc_id", "sequence"], "left")
             .select("doc_id", "n_words",
                     F.when(copy, F.col("n_words")).otherwise(F.col("n_words") - F.coalesce("n_kept", "n_words"))
                     .alias("n_removed"),
                     F.when(copy, F.sha2(F.lit(""), 256)).otherwise(F.coalesce("cut_sha256", "sha256"))
                     .alias("kept_sha256")))
+
+
+def cut(docs: DataFrame, window: int = 50) -> DataFrame:
+    """The documents without passages that earlier documents have too, by the rules of `remove`.
+
+    All columns stay; `n_chars`, if there, is brought up to date. Text between the removed
+    words stays as it was. Documents of which no word is left are dropped.
+    """
+    described = stored(describe(docs, window), "passages")
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = [cut_text(text, np.array(starts), window) for text, starts in
+                     zip(batch.column("text").to_pylist(), batch.column("starts").to_pylist(), strict=True)]
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("text_hash"),
+                                              pa.array(texts, pa.string())], names=["cut_id", "text_hash", "cut_text"])
+
+    first = described.groupBy("sequence").agg(F.min("doc_id").alias("first"))
+    copies = (described.where(F.col("n_words") >= window).join(first, "sequence").where("doc_id > first")
+              .select(F.col("doc_id").alias("cut_id"), "text_hash", F.lit("").alias("cut_text")))
+    changed = (repeats(docs, described, window).withColumn("text_hash", F.xxhash64("text"))
+               .mapInArrow(run, "cut_id long, text_hash long, cut_text string")
+               .unionAll(copies).dropDuplicates(["cut_id", "text_hash"]))
+    same = (docs["doc_id"] == changed["cut_id"]) & (F.xxhash64(docs["text"]) == changed["text_hash"])
+    out = docs.join(changed, same, "left").where("cut_text is null or cut_text rlike '[^ \\t-\\r]'")
+    new = {"text": F.coalesce("cut_text", docs["text"])}
+    if "n_chars" in docs.columns:
+        new["n_chars"] = F.when(F.col("cut_text").isNull(), docs["n_chars"]).otherwise(
+            F.length("cut_text").cast(docs.schema["n_chars"].dataType))
+    return out.select(*(new.get(name, docs[name]).alias(name) for name in docs.columns))
