@@ -141,7 +141,7 @@ def train(docs: DataFrame, labels: DataFrame, where: Column | None = None) -> tu
                     names=["row", "label"])
 
     found = sample.select("text", "label").mapInArrow(run, "row binary, label int").toPandas()
-    rows = np.frombuffer(b"".join(found["row"]), np.float16).reshape(-1, len(vocabulary)).astype(np.float32)
+    rows = np.frombuffer(b"".join(found["row"]), np.float16).reshape(len(found), len(vocabulary)).astype(np.float32)
     return vocabulary, FactorizationMachine.fit(rows, found["label"].to_numpy(np.float32))
 
 
