@@ -5,10 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Decimal type wide enough for meter distances and means of two of them.
-_EXACT = "decimal(24,12)"
-
-
 def round_half_up(c: Column, places: int = 2) -> Column:
     """Half-up rounding of a double's decimal text (``round(1.005, 2) = 1.01``).
 
@@ -18,34 +14,11 @@ def round_half_up(c: Column, places: int = 2) -> Column:
     return F.round(c, places)
 
 
-def _finite(c: Column) -> Column:
-    return ~F.isnan(c) & (F.abs(c) != F.lit(float("inf")))
-
-
 def mean_of_pair(current: Column, previous: Column, places: int = 2) -> Column:
     """Mean of the non-null values among two doubles, rounded half up.
 
-    The mean is taken on the exact decimal values, so two meter readings of
-    1.00 and 1.01 give 1.005 and round to 1.01 without binary drift. A NaN or
-    infinite input falls back to double arithmetic and yields NaN/inf; both
+    The mean is a double, and its shortest decimal text is rounded: 1.00 and 1.01 give
+    1.01, 2.82 and 1.87 give 2.34 (their mean is 2.3449999999999998). NaN stays NaN; both
     null gives null.
     """
-    both = current.isNotNull() & previous.isNotNull()
-    as_double = (
-        F.when(both, (current + previous) / 2)
-        .when(current.isNotNull(), current)
-        .otherwise(previous)
-    )
-    cur_dec = F.when(_finite(current), current.try_cast(_EXACT))
-    prev_dec = F.when(_finite(previous), previous.try_cast(_EXACT))
-    exact_ok = (current.isNull() | cur_dec.isNotNull()) & (previous.isNull() | prev_dec.isNotNull())
-    as_decimal = (
-        F.when(both, (cur_dec + prev_dec) / 2)
-        .when(current.isNotNull(), cur_dec)
-        .otherwise(prev_dec)
-    )
-    return (
-        F.when(as_double.isNull(), F.lit(None).cast("double"))
-        .when(exact_ok, F.round(as_decimal, places).cast("double"))
-        .otherwise(F.round(as_double, places))
-    )
+    return round_half_up(F.coalesce((current + previous) / 2, current, previous), places)

@@ -31,7 +31,7 @@ def counts_with_distinct(df: DataFrame, named: Sequence[tuple[str, Column]] = ()
         *[F.count_if(F.coalesce(pred, F.lit(False))).alias(f"_{name}") for name, pred in named],
     )
     return per_record.agg(
-        F.sum("_n").cast("long").alias("rows"),
+        F.coalesce(F.sum("_n"), F.lit(0)).cast("long").alias("rows"),
         F.count(F.lit(1)).alias("distinct_rows"),
         *[F.coalesce(F.sum(f"_{name}"), F.lit(0)).cast("long").alias(name) for name, _ in named],
     )

@@ -6,11 +6,11 @@ that carries a large share of all trips, so that task would hold a large
 share of the table.
 
 These operators first find the hot keys: those with at least
-``max(hot_min_rows, N / max_hot_keys)`` rows. There can be at most
-``max_hot_keys`` of them, so the list is small by construction. Rows of hot
-keys are split into time segments (``bucket_seconds`` of the leading order
-column, which must be a timestamp); rows of other keys keep one segment per
-key. The window then runs per (key, segment), which bounds every task.
+``hot_min_rows`` rows, a bound that does not grow with the table. The rows of
+hot keys are range-partitioned by key and order into segments of about half
+that size; equal rows, and rows without a pickup time, are split like any
+others. Rows of other keys keep one segment per key. The window then runs per
+(key, segment), which bounds every task.
 
 What a segment needs from the segments before it (the last value, or the
 total so far) comes from a partial aggregate per hot segment and a window
@@ -27,41 +27,33 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-_FIRST_SEGMENT = -(2**62)
+from fareway.operators.relational import bounded_broadcast
+from fareway.session import stored
 
+HOT_MIN_ROWS = 100_000
 
-def hot_keys(df: DataFrame, key: str, hot_min_rows: int = 100_000, max_hot_keys: int = 1_000) -> list:
-    """Keys holding at least ``max(hot_min_rows, N / max_hot_keys)`` rows.
 
-    At most ``max_hot_keys`` keys can pass, so the list is small by
-    construction. Key-only jobs: the row count, and a grouped count only when
-    the table is large enough for any key to reach the threshold.
+def segments(df: DataFrame, key: str, order: Sequence[str], hot_min_rows: int = HOT_MIN_ROWS) -> tuple[DataFrame, Column | None]:
+    """``df`` with ``_segment`` and ``_carrier`` columns, and the test for rows of hot keys (None: there are none).
+
+    Segments of a key ascend with its order.
     """
-    total = df.count()
-    threshold = max(hot_min_rows, math.ceil(total / max_hot_keys))
-    if total < threshold:
-        return []
-    return [r[0] for r in df.groupBy(key).count().where(F.col("count") >= threshold).select(key).collect()]
-
-
-def _segmented(
-    df: DataFrame, key: str, order: Sequence[str], hot_min_rows: int, max_hot_keys: int, bucket_seconds: int, hot: list | None
-) -> tuple[DataFrame, Column, bool]:
-    """``df`` with ``_segment`` and ``_carrier`` columns; the hot-key test; whether any key is hot."""
-    if hot is None:
-        hot = hot_keys(df, key, hot_min_rows, max_hot_keys)
-    hot_values = [h for h in hot if h is not None]
-    is_hot = F.lit(False)
-    if hot_values:
-        is_hot = is_hot | F.col(key).isin(hot_values)
-    if len(hot_values) < len(hot):
-        is_hot = is_hot | F.col(key).isNull()
-    bucket_micros = bucket_seconds * 1_000_000
-    segment = F.when(
-        is_hot,
-        F.coalesce(F.floor(F.unix_micros(F.col(order[0])) / bucket_micros).cast("long"), F.lit(_FIRST_SEGMENT)),
-    ).otherwise(F.lit(0).cast("long"))
-    return df.withColumn("_segment", segment).withColumn("_carrier", F.lit(0)), is_hot, bool(hot)
+    hot = df.groupBy(key).count().where(F.col("count") >= hot_min_rows)
+    hot_rows = hot.agg(F.sum("count")).first()[0]
+    if not hot_rows:
+        return df.withColumns({"_segment": F.lit(0), "_carrier": F.lit(0)}), None
+    keys = bounded_broadcast(hot.select(F.col(key).alias("_hot")))
+    is_hot = F.col(key).eqNullSafe(F.col("_hot"))
+    ranges = [F.col(c).asc_nulls_first() for c in (key, *order)]
+    split = (
+        df.join(keys, is_hot, "left_semi")
+        .withColumn("_row", F.monotonically_increasing_id())
+        .repartitionByRange(math.ceil(2 * hot_rows / hot_min_rows), *ranges, F.col("_row"))
+        .withColumn("_segment", F.spark_partition_id() + 1)
+        .drop("_row")
+    )
+    rest = df.join(keys, is_hot, "left_anti").withColumn("_segment", F.lit(0))
+    return stored(split, "segments").unionByName(rest).withColumn("_carrier", F.lit(0)), F.col("_segment") > 0
 
 
 def _segment_window(key: str, order: Sequence[str]):
@@ -77,21 +69,17 @@ def with_previous_value(
     value: str,
     out: str = "previous_value",
     *,
-    hot_min_rows: int = 100_000,
-    max_hot_keys: int = 1_000,
-    bucket_seconds: int = 60,
-    hot: list | None = None,
+    hot_min_rows: int = HOT_MIN_ROWS,
 ) -> DataFrame:
     """Adds ``out``: ``value`` of the previous row of the same ``key``.
 
     Rows of a key are ordered by ``order`` ascending, nulls first. Rows equal
     in every order column are interchangeable, so the result does not depend
     on layout. The first row of a key gets null. Null keys form one key.
-    ``hot`` may pass a list from :func:`hot_keys` to skip detecting it again.
     """
-    base, is_hot, any_hot = _segmented(df, key, order, hot_min_rows, max_hot_keys, bucket_seconds, hot)
+    base, is_hot = segments(df, key, order, hot_min_rows)
     rows = base
-    if any_hot:
+    if is_hot is not None:
         order_key = F.struct(*[F.col(c) for c in order])
         seg_last = base.where(is_hot).groupBy(key, "_segment").agg(F.max_by(F.col(value), order_key).alias("_last"))
         by_segment = Window.partitionBy(key).orderBy("_segment")
@@ -121,19 +109,16 @@ def with_running_sum(
     value: str,
     out: str = "running_sum",
     *,
-    hot_min_rows: int = 100_000,
-    max_hot_keys: int = 1_000,
-    bucket_seconds: int = 60,
-    hot: list | None = None,
+    hot_min_rows: int = HOT_MIN_ROWS,
 ) -> DataFrame:
     """Adds ``out``: the sum of ``value`` over the key's rows up to and including this one.
 
     Same ordering, null-key and hot-key handling as :func:`with_previous_value`;
     null values count as zero.
     """
-    base, is_hot, any_hot = _segmented(df, key, order, hot_min_rows, max_hot_keys, bucket_seconds, hot)
+    base, is_hot = segments(df, key, order, hot_min_rows)
     rows = base
-    if any_hot:
+    if is_hot is not None:
         seg_sum = base.where(is_hot).groupBy(key, "_segment").agg(F.sum(F.col(value)).alias("_total"))
         before = Window.partitionBy(key).orderBy("_segment").rowsBetween(Window.unboundedPreceding, -1)
         carriers = (
@@ -161,19 +146,16 @@ def with_previous_max(
     value: str,
     out: str = "previous_max",
     *,
-    hot_min_rows: int = 100_000,
-    max_hot_keys: int = 1_000,
-    bucket_seconds: int = 60,
-    hot: list | None = None,
+    hot_min_rows: int = HOT_MIN_ROWS,
 ) -> DataFrame:
     """Adds ``out``: the largest ``value`` among the key's earlier rows (null for the first).
 
     Same ordering, null-key and hot-key handling as :func:`with_previous_value`;
     null values are ignored.
     """
-    base, is_hot, any_hot = _segmented(df, key, order, hot_min_rows, max_hot_keys, bucket_seconds, hot)
+    base, is_hot = segments(df, key, order, hot_min_rows)
     rows = base
-    if any_hot:
+    if is_hot is not None:
         seg_max = base.where(is_hot).groupBy(key, "_segment").agg(F.max(F.col(value)).alias("_max"))
         before = Window.partitionBy(key).orderBy("_segment").rowsBetween(Window.unboundedPreceding, -1)
         carriers = (

@@ -6,31 +6,27 @@
 * Quantiles use Spark's Greenwald-Khanna ``percentile_approx``: each answer
   is a value of the group whose rank is within ``1 / accuracy`` of the
   target.
-* Heavy hitters use a two-pass candidate method: a key holding at least a
-  share ``phi`` of all rows must hold at least ``phi`` of some partition's
-  rows, so each task proposes only its locally frequent keys, and the
-  candidates alone are then counted exactly. Only candidates shuffle.
+* Heavy hitters are counted exactly: tasks count their own keys first, so a
+  frequent key shuffles one row per task.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fareway.operators.relational import bounded_broadcast
-
 
 def approx_distinct_by(df: DataFrame, keys: Sequence[str], col: str, out: str, lg_k: int = 14) -> DataFrame:
     """Estimated distinct non-null ``col`` values per key tuple.
 
-    ``lg_k = 14`` gives a relative standard error near 0.8%.
+    ``lg_k = 14`` gives a relative standard error near 0.8%. A key tuple with
+    only nulls gets 0.
     """
-    return df.where(F.col(col).isNotNull()).groupBy(*keys).agg(
-        F.hll_sketch_estimate(F.hll_sketch_agg(F.col(col), lg_k)).cast("double").alias(out)
-    )
+    # The sketch skips nulls and empty strings; the prefix lets it count the latter.
+    value = F.concat(F.lit("="), F.col(col).cast("string"))
+    return df.groupBy(*keys).agg(F.hll_sketch_estimate(F.hll_sketch_agg(value, lg_k)).cast("double").alias(out))
 
 
 def approx_quantiles_by(
@@ -54,52 +50,10 @@ def approx_quantiles_by(
     )
 
 
-def _local_candidates(keys: list[str], phi: float):
-    def propose(batches):
-        frames = [b[keys] for b in batches]
-        if not frames:
-            return
-        part = pd.concat(frames, ignore_index=True)
-        n = len(part)
-        if n == 0:
-            return
-        counts = part.groupby(keys, dropna=False, sort=False).size()
-        frequent = counts[counts >= phi * n]
-        if len(frequent):
-            yield frequent.reset_index()[keys]
-
-    return propose
-
-
 def heavy_hitters(df: DataFrame, keys: Sequence[str], phi: float, out: str = "approx_count") -> DataFrame:
     """Key tuples holding at least a share ``phi`` of all rows, with their counts.
 
-    Null and NaN are key values of their own: each key is carried as a
-    null flag plus a non-null value, so the candidate join is a plain
-    equi-join. Candidates come from each partition's exact local counts;
-    every true heavy hitter is among them, and their counts are then taken
-    exactly, so no true hitter is missed and no key below ``phi`` is
-    returned.
+    Null and NaN are key values of their own.
     """
-    keys = list(keys)
-    encoded_cols, encoded = [], []
-    for i, k in enumerate(keys):
-        dtype = df.schema[k].dataType
-        encoded_cols += [
-            F.col(k).isNull().alias(f"_null{i}"),
-            F.coalesce(F.col(k), F.lit(0).cast(dtype) if dtype.typeName() != "string" else F.lit("")).alias(f"_val{i}"),
-        ]
-        encoded += [f"_null{i}", f"_val{i}"]
-    enc = df.select(*encoded_cols)
-    candidates = enc.mapInPandas(_local_candidates(encoded, phi), enc.schema).dropDuplicates(encoded)
-    total = df.count()
-    counted = (
-        enc.join(bounded_broadcast(candidates), encoded, "left_semi")
-        .groupBy(*encoded)
-        .agg(F.count(F.lit(1)).alias("_n"))
-        .where(F.col("_n") >= F.lit(phi * total))
-    )
-    return counted.select(
-        *[F.when(~F.col(f"_null{i}"), F.col(f"_val{i}")).alias(k) for i, k in enumerate(keys)],
-        F.col("_n").cast("double").alias(out),
-    )
+    counted = df.groupBy(*keys).agg(F.count(F.lit(1)).cast("double").alias(out))
+    return counted.where(F.col(out) >= F.lit(phi * df.count()))

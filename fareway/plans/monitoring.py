@@ -82,14 +82,14 @@ def implausible_trips(trips: DataFrame) -> DataFrame:
     ``dropoff_before_pickup``; ``duration_mismatch`` when the meter's
     duration differs from dropoff minus pickup by more than five minutes;
     ``too_fast`` when the average speed exceeds 100 mph. Rows missing the
-    needed fields are not judged.
+    needed fields, or with a NaN distance, are not judged.
     """
     elapsed = (F.unix_micros("dropoff_datetime") - F.unix_micros("pickup_datetime")) / 1_000_000
     mph = F.try_divide(F.col("trip_distance"), F.col("trip_time_in_secs") / 3600.0)
     reason = (
         F.when(F.col("dropoff_datetime") < F.col("pickup_datetime"), F.lit("dropoff_before_pickup"))
         .when(F.abs(elapsed - F.col("trip_time_in_secs")) > DURATION_SLACK_SECS, F.lit("duration_mismatch"))
-        .when((F.col("trip_time_in_secs") > 0) & (mph > MAX_MPH), F.lit("too_fast"))
+        .when((F.col("trip_time_in_secs") > 0) & ~F.isnan("trip_distance") & (mph > MAX_MPH), F.lit("too_fast"))
     )
     return trips.select(*TRIP_COLUMNS, reason.alias("reason")).where(F.col("reason").isNotNull())
 
@@ -119,7 +119,7 @@ SELECT {', '.join(TRIP_COLUMNS)}, reason FROM (
     WHEN dropoff_datetime < pickup_datetime THEN 'dropoff_before_pickup'
     WHEN abs((epoch_us(dropoff_datetime) - epoch_us(pickup_datetime)) / 1000000.0 - trip_time_in_secs) > {DURATION_SLACK_SECS}
       THEN 'duration_mismatch'
-    WHEN trip_time_in_secs > 0 AND trip_distance / (trip_time_in_secs / 3600.0) > {MAX_MPH} THEN 'too_fast'
+    WHEN trip_time_in_secs > 0 AND NOT isnan(trip_distance) AND trip_distance / (trip_time_in_secs / 3600.0) > {MAX_MPH} THEN 'too_fast'
   END AS reason
   FROM trips)
 WHERE reason IS NOT NULL

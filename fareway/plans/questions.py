@@ -122,7 +122,7 @@ def driver_moving_distance(trips: DataFrame, excluded: DataFrame, extra: list[st
     A driver's trips are ordered by pickup time (nulls first), ties broken by
     the other columns in schema order; ``sliding_avg_distance`` is the mean of
     the non-null distances of a trip and the one before it, rounded half up
-    on exact decimals. ``extra`` columns ride along unchanged.
+    on the mean's decimal text. ``extra`` columns ride along unchanged.
     """
     kept = exclude(trips, excluded, "hack_license")
     order = ["pickup_datetime"] + [c for c in TRIP_COLUMNS if c not in ("hack_license", "pickup_datetime")] + list(extra or [])
@@ -247,7 +247,7 @@ _ORDER_AFTER_PICKUP = ", ".join(
     f"{c} ASC NULLS FIRST" for c in TRIP_COLUMNS if c not in ("hack_license", "pickup_datetime")
 )
 
-_EXACT = "CAST(CAST({x} AS VARCHAR) AS DECIMAL(24,12))"
+_PAIR_MEAN = spark_round("coalesce((trip_distance + prev) / 2, trip_distance, prev)")
 
 DRIVER_MOVING_DISTANCE_SQL = f"""
 WITH kept AS ({TRIPS_WITHOUT_EXCLUDED_DRIVERS_SQL}),
@@ -257,13 +257,7 @@ w AS (
     ORDER BY pickup_datetime ASC NULLS FIRST, {_ORDER_AFTER_PICKUP}) AS prev
   FROM kept)
 SELECT hack_license, {', '.join(c for c in TRIP_COLUMNS if c != 'hack_license')},
-  CASE WHEN trip_distance IS NULL AND prev IS NULL THEN NULL
-       WHEN prev IS NULL THEN {spark_round('trip_distance')}
-       WHEN trip_distance IS NULL THEN {spark_round('prev')}
-       WHEN isnan(trip_distance) OR isnan(prev) OR isinf(trip_distance) OR isinf(prev)
-         THEN (trip_distance + prev) / 2
-       ELSE CAST(round(({_EXACT.format(x='trip_distance')} + {_EXACT.format(x='prev')}) * 0.5, 2) AS DOUBLE)
-  END AS sliding_avg_distance
+  {_PAIR_MEAN} AS sliding_avg_distance
 FROM w
 """
 

@@ -7,12 +7,12 @@ per task rather than its trips.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fareway.functions.calendar import utc_date, utc_day_of_week, utc_hour
 from fareway.operators.relational import bounded_broadcast
-from fareway.operators.sequence import hot_keys, with_previous_max, with_previous_value, with_running_sum
+from fareway.operators.sequence import with_previous_max, with_running_sum
 from fareway.schema import TRIP_COLUMNS
 from fareway.sqltext import CLEAN_SQL, PICKUP_UTC
 
@@ -99,24 +99,28 @@ def excluded_driver_activity(trips: DataFrame, excluded: DataFrame) -> DataFrame
 
 
 
+def _driver_order() -> list[str]:
+    return ["pickup_datetime"] + [c for c in TRIP_COLUMNS if c not in ("hack_license", "pickup_datetime")]
+
+
 def driver_shifts(trips: DataFrame, gap_minutes: int = 240, **hot) -> DataFrame:
     """Each driver's trips split into shifts at idle gaps longer than ``gap_minutes``.
 
     A driver's trips are ordered by pickup time, ties broken by the other
     columns; a trip starts a new shift when it is the driver's first or when
-    its pickup comes more than ``gap_minutes`` after the previous trip's
-    dropoff. Per driver and shift (numbered from 1): first pickup, last
-    dropoff, trips, miles and seconds. Both per-driver scans use the
-    hot-key-safe operators, so the shared default licence is split across
-    tasks.
+    its pickup comes more than ``gap_minutes`` after the latest dropoff so
+    far, so a long trip that spans shorter ones keeps the driver busy. Per
+    driver and shift (numbered from 1): first pickup, last dropoff, trips,
+    miles and seconds. Both per-driver scans use the hot-key-safe operators,
+    so the shared default licence is split across tasks.
     """
-    order = ["pickup_datetime"] + [c for c in TRIP_COLUMNS if c not in ("hack_license", "pickup_datetime")]
-    rows = trips.select(*TRIP_COLUMNS)
-    hot.setdefault("hot", hot_keys(rows, "hack_license", hot.get("hot_min_rows", 100_000), hot.get("max_hot_keys", 1_000)))
-    with_prev = with_previous_value(rows, "hack_license", order, "dropoff_datetime", "_prev_dropoff", **hot)
-    gap = F.unix_micros("pickup_datetime") - F.unix_micros("_prev_dropoff")
-    starts = F.when(F.col("_prev_dropoff").isNull() | (gap > gap_minutes * 60_000_000), 1).otherwise(0)
-    numbered = with_running_sum(with_prev.withColumn("_starts", starts), "hack_license", order, "_starts", "shift_no", **hot)
+    order = _driver_order()
+    busy = with_previous_max(trips.select(*TRIP_COLUMNS), "hack_license", order, "dropoff_datetime", "_busy_until", **hot)
+    gap = F.unix_micros("pickup_datetime") - F.unix_micros("_busy_until")
+    starts = F.when(F.col("_busy_until").isNull() | (gap > gap_minutes * 60_000_000), 1).otherwise(0)
+    # Among equal trips, the one that starts the shift comes first.
+    marked = busy.withColumn("_starts", starts).withColumn("_later", 1 - F.col("_starts"))
+    numbered = with_running_sum(marked, "hack_license", [*order, "_later"], "_starts", "shift_no", **hot)
     return numbered.groupBy("hack_license", "shift_no").agg(
         F.min("pickup_datetime").alias("shift_start"),
         F.max("dropoff_datetime").alias("shift_end"),
@@ -126,7 +130,6 @@ def driver_shifts(trips: DataFrame, gap_minutes: int = 240, **hot) -> DataFrame:
     )
 
 
-
 def rate_code_drift(trips: DataFrame) -> DataFrame:
     """Per UTC pickup date and raw rate code: trips and the share of that date's trips.
 
@@ -143,24 +146,33 @@ def rate_code_drift(trips: DataFrame) -> DataFrame:
     return counts.select("pickup_date", "rate_code", "trips", (F.col("trips") / day_total).alias("share"))
 
 
+def _busy_seconds() -> Column:
+    """The part of a trip after ``_busy_until``, the latest dropoff before it, in seconds."""
+    start = F.greatest(F.col("pickup_datetime"), F.coalesce(F.col("_busy_until"), F.col("pickup_datetime")))
+    return F.greatest(F.lit(0), F.unix_micros("dropoff_datetime") - F.unix_micros(start)) / 1_000_000
+
+
 def driver_idle_time(trips: DataFrame, gap_minutes: int = 240, **hot) -> DataFrame:
     """Per driver and UTC pickup date: trips, busy seconds and idle seconds within shifts.
 
-    Idle time is the time from a trip's dropoff to the driver's next pickup
-    when that gap is between zero and ``gap_minutes`` (a longer gap ends the
-    shift, a negative one means overlapping records); it is charged to the
-    date of the next pickup. ``utilisation`` is busy / (busy + idle).
+    Busy time is the union of the driver's trip intervals. Idle time runs
+    from the latest dropoff so far to the next pickup, when that gap is at
+    most ``gap_minutes`` (a longer one ends the shift). Both are charged to
+    the pickup date of the later trip. ``utilisation`` is busy / (busy + idle).
     """
-    order = ["pickup_datetime"] + [c for c in TRIP_COLUMNS if c not in ("hack_license", "pickup_datetime")]
-    with_prev = with_previous_value(trips.select(*TRIP_COLUMNS), "hack_license", order, "dropoff_datetime", "_prev_dropoff", **hot)
-    gap = (F.unix_micros("pickup_datetime") - F.unix_micros("_prev_dropoff")) / 1_000_000
+    rows = with_previous_max(
+        trips.select(*TRIP_COLUMNS), "hack_license", _driver_order(), "dropoff_datetime", "_busy_until", **hot
+    )
+    gap = (F.unix_micros("pickup_datetime") - F.unix_micros("_busy_until")) / 1_000_000
     idle = F.when((gap >= 0) & (gap <= gap_minutes * 60), gap).otherwise(F.lit(0.0))
     per_day = (
-        with_prev.select("hack_license", utc_date("pickup_datetime").alias("pickup_date"), "trip_time_in_secs", idle.alias("_idle"))
+        rows.select(
+            "hack_license", utc_date("pickup_datetime").alias("pickup_date"), _busy_seconds().alias("_busy"), idle.alias("_idle")
+        )
         .groupBy("hack_license", "pickup_date")
         .agg(
             F.count(F.lit(1)).alias("trips"),
-            F.sum(F.col("trip_time_in_secs").cast("long")).alias("busy_secs"),
+            F.sum("_busy").cast("long").alias("busy_secs"),
             F.sum("_idle").alias("idle_secs"),
         )
     )
@@ -169,7 +181,6 @@ def driver_idle_time(trips: DataFrame, gap_minutes: int = 240, **hot) -> DataFra
     )
 
 
-
 def cab_daily_service(trips: DataFrame, **hot) -> DataFrame:
     """Per cab and UTC pickup date: trips, distinct drivers and seconds with a trip in progress.
 
@@ -181,10 +192,10 @@ def cab_daily_service(trips: DataFrame, **hot) -> DataFrame:
     """
     order = ["pickup_datetime"] + [c for c in TRIP_COLUMNS if c not in ("medallion", "pickup_datetime")]
     with_prev = with_previous_max(trips.select(*TRIP_COLUMNS), "medallion", order, "dropoff_datetime", "_busy_until", **hot)
-    start = F.greatest(F.col("pickup_datetime"), F.coalesce(F.col("_busy_until"), F.col("pickup_datetime")))
-    busy = F.greatest(F.lit(0), F.unix_micros("dropoff_datetime") - F.unix_micros(start)) / 1_000_000
     return (
-        with_prev.select("medallion", utc_date("pickup_datetime").alias("pickup_date"), "hack_license", busy.alias("_busy"))
+        with_prev.select(
+            "medallion", utc_date("pickup_datetime").alias("pickup_date"), "hack_license", _busy_seconds().alias("_busy")
+        )
         .groupBy("medallion", "pickup_date")
         .agg(
             F.count(F.lit(1)).alias("trips"),
@@ -232,13 +243,18 @@ _SHIFT_ORDER = ", ".join(
     + [f"{c} ASC NULLS FIRST" for c in TRIP_COLUMNS if c not in ("hack_license", "pickup_datetime")]
 )
 
+_BUSY_SQL = f"""
+SELECT *, max(dropoff_datetime) OVER (PARTITION BY hack_license ORDER BY {_SHIFT_ORDER}
+           ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS busy_until
+FROM trips WHERE {CLEAN_SQL}
+"""
+
 DRIVER_SHIFTS_SQL = f"""
-WITH c AS (SELECT * FROM trips WHERE {CLEAN_SQL}),
-w AS (SELECT *, lag(dropoff_datetime) OVER (PARTITION BY hack_license ORDER BY {_SHIFT_ORDER}) AS prev FROM c),
-s AS (
-  SELECT *, sum(CASE WHEN prev IS NULL OR epoch_us(pickup_datetime) - epoch_us(prev) > CAST(240 AS BIGINT) * 60000000 THEN 1 ELSE 0 END)
-    OVER (PARTITION BY hack_license ORDER BY {_SHIFT_ORDER} ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS shift_no
-  FROM w)
+WITH w AS ({_BUSY_SQL}),
+b AS (SELECT *, CASE WHEN busy_until IS NULL OR epoch_us(pickup_datetime) - epoch_us(busy_until) > CAST(240 AS BIGINT) * 60000000
+                THEN 1 ELSE 0 END AS starts FROM w),
+s AS (SELECT *, sum(starts) OVER (PARTITION BY hack_license ORDER BY {_SHIFT_ORDER}, starts DESC
+                 ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS shift_no FROM b)
 SELECT hack_license, shift_no, min(pickup_datetime) AS shift_start, max(dropoff_datetime) AS shift_end,
        count(*) AS trips, sum(trip_distance) AS total_distance, CAST(sum(trip_time_in_secs) AS BIGINT) AS total_secs
 FROM s GROUP BY hack_license, shift_no
@@ -251,15 +267,15 @@ FROM (SELECT CAST({PICKUP_UTC} AS DATE) AS pickup_date, rate_code, count(*) AS t
 """
 
 DRIVER_IDLE_TIME_SQL = f"""
-WITH c AS (SELECT * FROM trips WHERE {CLEAN_SQL}),
-w AS (SELECT *, lag(dropoff_datetime) OVER (PARTITION BY hack_license ORDER BY {_SHIFT_ORDER}) AS prev FROM c),
-g AS (SELECT *, (epoch_us(pickup_datetime) - epoch_us(prev)) / 1000000.0 AS gap FROM w)
-SELECT hack_license, CAST({PICKUP_UTC} AS DATE) AS pickup_date, count(*) AS trips,
-       CAST(sum(trip_time_in_secs) AS BIGINT) AS busy_secs,
-       sum(CASE WHEN gap >= 0 AND gap <= 240 * 60 THEN gap ELSE 0.0 END) AS idle_secs,
-       CAST(sum(trip_time_in_secs) AS BIGINT) / (CAST(sum(trip_time_in_secs) AS BIGINT)
-         + sum(CASE WHEN gap >= 0 AND gap <= 240 * 60 THEN gap ELSE 0.0 END)) AS utilisation
-FROM g GROUP BY ALL
+WITH w AS ({_BUSY_SQL}),
+g AS (SELECT *, (epoch_us(pickup_datetime) - epoch_us(busy_until)) / 1000000.0 AS gap,
+             greatest(0, epoch_us(dropoff_datetime) - epoch_us(greatest(pickup_datetime, coalesce(busy_until, pickup_datetime))))
+               / 1000000.0 AS busy FROM w),
+d AS (SELECT hack_license, CAST({PICKUP_UTC} AS DATE) AS pickup_date, count(*) AS trips,
+             CAST(sum(busy) AS BIGINT) AS busy_secs,
+             sum(CASE WHEN gap >= 0 AND gap <= 240 * 60 THEN gap ELSE 0.0 END) AS idle_secs
+      FROM g GROUP BY ALL)
+SELECT *, CASE WHEN busy_secs + idle_secs > 0 THEN busy_secs / (busy_secs + idle_secs) END AS utilisation FROM d
 """
 
 _CAB_ORDER = ", ".join(

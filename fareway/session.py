@@ -5,16 +5,17 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder named by ``spark.checkpoint.dir``.
 
     Jobs write checkpoints, stream state and scratch tables below it, so
-    that a lost executor never takes needed data with it. When the session
-    names no such folder (a local run), a fresh temporary one is created and
-    registered as the checkpoint folder.
+    that a lost executor never takes needed data with it. A local run whose
+    session names no such folder gets a fresh temporary one, registered as the
+    checkpoint folder; on a cluster that would be a different disk on every
+    machine, so there the setting is required.
     """
     sc = spark.sparkContext
     configured = sc.getConf().get("spark.checkpoint.dir", None)
@@ -30,6 +31,8 @@ def shared_dir(spark: SparkSession) -> str:
     current = sc.getCheckpointDir()
     if current:
         return current.rstrip("/")
+    if sc.master != "local" and not sc.master.startswith("local["):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that the driver and all executors share")
     local = tempfile.mkdtemp(prefix="fareway-")
     sc.setCheckpointDir(local)
     return local
@@ -38,3 +41,14 @@ def shared_dir(spark: SparkSession) -> str:
 def fresh_dir(spark: SparkSession, name: str) -> str:
     """A new, unused path below the shared folder for one run of ``name``."""
     return f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """The same rows, read back from a new table below the shared folder.
+
+    This cuts the lineage: a lost executor costs the tasks it ran, not the steps before,
+    and values that depend on the layout, such as partition ids, stay as they were written.
+    """
+    path = fresh_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -127,7 +127,7 @@ def test_hot_keys_split_into_segments(spark):
     df = trips(spark, *rows)
     order = ["pickup_datetime"] + [c for c in TRIP_COLUMNS if c not in ("hack_license", "pickup_datetime")]
     plain = with_previous_value(df, "hack_license", order, "trip_distance", "prev", hot_min_rows=10**9)
-    split = with_previous_value(df, "hack_license", order, "trip_distance", "prev", hot_min_rows=10, max_hot_keys=3, bucket_seconds=600)
+    split = with_previous_value(df, "hack_license", order, "trip_distance", "prev", hot_min_rows=10)
     canon = lambda d: sorted((tuple("NaN" if isinstance(v, float) and math.isnan(v) else v for v in r) for r in d.collect()), key=str)
     assert canon(plain) == canon(split)
 
@@ -179,7 +179,7 @@ def test_running_sum_hot_path_matches_plain(spark):
     df = trips(spark, *rows)
     order = ["pickup_datetime"] + [c for c in TRIP_COLUMNS if c not in ("hack_license", "pickup_datetime")]
     plain = with_running_sum(df, "hack_license", order, "trip_time_in_secs", "s", hot_min_rows=10**9)
-    split = with_running_sum(df, "hack_license", order, "trip_time_in_secs", "s", hot_min_rows=10, max_hot_keys=2, bucket_seconds=900)
+    split = with_running_sum(df, "hack_license", order, "trip_time_in_secs", "s", hot_min_rows=10)
     assert sorted(map(str, plain.collect())) == sorted(map(str, split.collect()))
 
 
@@ -190,7 +190,7 @@ def test_driver_shifts_hot_path_matches_plain(spark, sf01):
 
     cleaned = clean(tables.trips(spark, sf01))
     plain = driver_shifts(cleaned)
-    split = driver_shifts(cleaned, hot_min_rows=50, max_hot_keys=50, bucket_seconds=3600)
+    split = driver_shifts(cleaned, hot_min_rows=50)
     assert sorted(map(str, plain.collect())) == sorted(map(str, split.collect()))
 
 
@@ -227,7 +227,7 @@ def test_moving_distance_hot_path_on_real_data(spark, sf01):
 
     t, e = tables.trips(spark, sf01), tables.excluded_drivers(spark, sf01)
     plain = questions.driver_moving_distance(t, e)
-    split = questions.driver_moving_distance(t, e, hot_min_rows=200, max_hot_keys=20, bucket_seconds=1800)
+    split = questions.driver_moving_distance(t, e, hot_min_rows=200)
     canon = lambda d: sorted(map(str, d.collect()))
     assert canon(plain) == canon(split)
 
@@ -251,7 +251,7 @@ def test_previous_max_hot_path_matches_plain(spark):
     df = trips(spark, *rows)
     order = ["pickup_datetime"] + [c for c in TRIP_COLUMNS if c not in ("medallion", "pickup_datetime")]
     plain = with_previous_max(df, "medallion", order, "dropoff_datetime", "m", hot_min_rows=10**9)
-    split = with_previous_max(df, "medallion", order, "dropoff_datetime", "m", hot_min_rows=10, max_hot_keys=2, bucket_seconds=900)
+    split = with_previous_max(df, "medallion", order, "dropoff_datetime", "m", hot_min_rows=10)
     assert sorted(map(str, plain.collect())) == sorted(map(str, split.collect()))
 
 
@@ -262,6 +262,58 @@ def test_cab_service_hot_path_on_real_data(spark, sf01):
 
     cleaned = clean(tables.trips(spark, sf01))
     plain = cab_daily_service(cleaned)
-    split = cab_daily_service(cleaned, hot_min_rows=50, max_hot_keys=50, bucket_seconds=3600)
+    split = cab_daily_service(cleaned, hot_min_rows=50)
     canon = lambda d: sorted((r.medallion, r.pickup_date, r.trips, r.drivers, round(r.busy_secs, 6)) for r in d.collect())
     assert canon(plain) == canon(split)
+
+
+def test_large_null_driver_without_pickups_is_split(spark):
+    """No segment holds more than the bound, whatever the driver or pickup time."""
+    from fareway.operators.sequence import segments
+
+    rows = [{"hack_license": None, "pickup_datetime": None, "medallion": f"M{i % 3}", "trip_distance": float(i % 5)} for i in range(3000)]
+    df = trips(spark, *rows)
+    order = ["pickup_datetime"] + [c for c in TRIP_COLUMNS if c not in ("hack_license", "pickup_datetime")]
+    split, is_hot = segments(df, "hack_license", order, hot_min_rows=500)
+    assert is_hot is not None
+    sizes = [r["count"] for r in split.groupBy("_segment").count().collect()]
+    assert sum(sizes) == 3000 and max(sizes) <= 500
+
+
+def test_pair_mean_rounds_the_text_of_the_mean(spark):
+    from fareway.functions.numeric import mean_of_pair
+
+    pairs = [(2.82, 1.87, 2.34), (1.0, 1.01, 1.01), (0.0049999999999999, None, 0.0), (None, 1.005, 1.01), (None, None, None)]
+    df = spark.createDataFrame(pairs, "a double, b double, want double")
+    assert all(r.got == r.want for r in df.select(mean_of_pair(F.col("a"), F.col("b")).alias("got"), "want").collect())
+
+
+def test_a_long_trip_keeps_the_driver_busy(spark):
+    from fareway.plans.summaries import driver_idle_time, driver_shifts
+
+    at = lambda h, m=0: dt.datetime(2024, 10, 5, h, m, tzinfo=dt.timezone.utc)
+    spans = [(at(8), at(14)), (at(8, 10), at(8, 20)), (at(13), at(13, 10)), (at(14, 30), at(15)), (at(20), at(21))]
+    df = trips(spark, *[{"pickup_datetime": a, "dropoff_datetime": b, "medallion": f"M{i}"} for i, (a, b) in enumerate(spans)])
+    assert sorted((r.shift_no, r.trips) for r in driver_shifts(df).collect()) == [(1, 4), (2, 1)]
+    day = driver_idle_time(df).first()
+    assert (day.busy_secs, day.idle_secs) == (7.5 * 3600, 1800)
+
+
+def test_counts_of_an_empty_table_are_zero(spark):
+    from fareway.operators.duplicates import counts_with_distinct
+
+    assert counts_with_distinct(trips(spark).limit(0)).first()["rows"] == 0
+
+
+def test_sketches_count_empty_strings_and_keep_days_of_nulls(spark):
+    from fareway.operators.sketches import approx_distinct_by
+
+    df = spark.createDataFrame([(1, ""), (1, "a"), (2, None)], "day int, who string")
+    assert {tuple(r) for r in approx_distinct_by(df, ["day"], "who", "n").collect()} == {(1, 2.0), (2, 0.0)}
+
+
+def test_a_nan_distance_is_not_too_fast(spark):
+    from fareway.plans.monitoring import implausible_trips
+
+    df = trips(spark, {"trip_distance": float("nan")}, {"trip_distance": 900.0})
+    assert [r.trip_distance for r in implausible_trips(df).collect() if r.reason == "too_fast"] == [900.0]
