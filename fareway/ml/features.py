@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fareway.functions.calendar import utc_day_of_week, utc_hour
-from fareway.operators.relational import bounded_broadcast
 
 DURATION_FEATURES = ["trip_distance", "passenger_count", "pickup_hour", "day_of_week"]
 RATE_FEATURES = [
@@ -64,10 +63,19 @@ def rate_label_index(trips: DataFrame, col: str = "rate_code") -> DataFrame:
 
 
 def rate_features(trips: DataFrame, index: DataFrame | None = None, keep: list[str] | None = None) -> DataFrame:
-    """``features`` = distance, passengers and both end points; ``label`` = indexed code."""
+    """``features`` = distance, passengers and both end points; ``label`` = indexed code.
+
+    The index has a row per tariff of cleaned trips, so at most six; it is
+    computed once and enters the plan as constants. Trips whose code it lacks
+    drop out.
+    """
     index = index if index is not None else rate_label_index(trips)
-    labelled = trips.join(bounded_broadcast(index.select("rate_code", "label")), "rate_code", "inner")
-    return labelled.select(*(keep or []), feature_array(RATE_FEATURES).alias("features"), "label")
+    labels = {r["rate_code"]: r["label"] for r in index.select("rate_code", "label").collect()}
+    label = F.lit(None).cast("double")
+    if labels:
+        label = F.create_map(*[F.lit(x) for pair in labels.items() for x in pair])[F.col("rate_code")]
+    rows = trips.select(*(keep or []), feature_array(RATE_FEATURES).alias("features"), label.alias("label"))
+    return rows.where(F.col("label").isNotNull())
 
 
 def as_vectors(df: DataFrame, col: str = "features") -> DataFrame:

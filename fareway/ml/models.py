@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from fareway.ml.features import as_vectors
 from fareway.ml.metrics import classification_metrics, regression_metrics
+from fareway.ml.split import side_counts
 
 SEED = 42
 
@@ -48,16 +49,20 @@ def classifiers(seed: int = SEED) -> dict[str, Callable[[], object]]:
     }
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """``df`` over at least the session's default parallelism.
+TRAINING_PARTITIONS = 32
 
-    Iterative fits scan their input many times; an input that arrives in
-    fewer partitions than there are cores (one small file, say) is
-    round-robin repartitioned once so every fit uses all cores. Inputs that
-    already have enough partitions are left as they are.
+
+def laid_out(df: DataFrame, partitions: int = TRAINING_PARTITIONS) -> DataFrame:
+    """The rows in a layout that depends on their values alone.
+
+    Forests draw their samples per partition, so the same rows laid out
+    differently give different trees. Here a row's partition comes from its
+    hash, and rows are sorted within partitions: the same rows, seed and
+    ``partitions`` give the same model on any cluster. Raise ``partitions``
+    for training sets beyond a few hundred million rows.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+    row = F.xxhash64(*df.columns)
+    return df.repartition(partitions, row).sortWithinPartitions(row, *df.columns)
 
 
 def fit(estimator, train: DataFrame):
@@ -93,26 +98,29 @@ def evaluate(task: str, estimator, train: DataFrame, test: DataFrame) -> dict:
 
 
 def compare(
-    spark: SparkSession,
-    task: str,
-    estimators: dict[str, Callable[[], object]],
-    train: DataFrame,
-    test: DataFrame,
+    spark: SparkSession, task: str, estimators: dict[str, Callable[[], object]], sided: DataFrame,
+    partitions: int = TRAINING_PARTITIONS,
 ) -> DataFrame:
-    """One row per model: its hold-out metrics, or null metrics and ``error``."""
+    """One row per model: its hold-out metrics, or null metrics and ``error``.
+
+    ``sided`` holds ``features``, ``label`` and ``side``. It is laid out and
+    cached once; the fits, the scores and the split sizes all come from there.
+    The columns are model, the metrics, error, train_rows and test_rows.
+    """
     names = REGRESSION_METRICS if task == "regression" else CLASSIFICATION_METRICS
-    train = spread(train).persist(StorageLevel.MEMORY_AND_DISK)
-    test = spread(test).persist(StorageLevel.MEMORY_AND_DISK)
+    sided = laid_out(sided, partitions).persist(StorageLevel.MEMORY_AND_DISK)
     rows = []
     try:
+        sizes = side_counts(sided)
+        train, test = (sided.where(F.col("side") == side).drop("side") for side in ("train", "test"))
         for model_name, make in estimators.items():
             try:
                 metrics = evaluate(task, make(), train, test)
-                rows.append((model_name, *[None if metrics[m] is None else float(metrics[m]) for m in names], None))
+                values, error = [None if metrics[m] is None else float(metrics[m]) for m in names], None
             except Exception as exc:
-                rows.append((model_name, *[None] * len(names), f"{type(exc).__name__}: {exc}"[:2000]))
+                values, error = [None] * len(names), f"{type(exc).__name__}: {exc}"
+            rows.append((model_name, *values, error, sizes["train"], sizes["test"]))
     finally:
-        train.unpersist()
-        test.unpersist()
-    schema = "model string, " + ", ".join(f"{m} double" for m in names) + ", error string"
+        sided.unpersist()
+    schema = "model string, " + ", ".join(f"{m} double" for m in names) + ", error string, train_rows long, test_rows long"
     return spark.createDataFrame(rows, schema)

@@ -41,56 +41,47 @@ def train_test_split(trips: DataFrame, seed: int = SPLIT_SEED) -> DataFrame:
     return sided
 
 
-def _split_sets(sided: DataFrame, task: str) -> tuple[DataFrame, DataFrame]:
-    if task == "regression":
-        rows = duration_features(sided, keep=["side"])
-    else:
-        rows = rate_features(sided, rate_label_index(sided), keep=["side"])
-    train = rows.where(F.col("side") == "train").drop("side")
-    test = rows.where(F.col("side") == "test").drop("side")
-    return train, test
+def duration_rows(sided: DataFrame) -> DataFrame:
+    """Rows of the duration task with their side."""
+    return duration_features(sided, keep=["side"])
 
 
-def duration_sets(trips: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Training and hold-out rows of the duration task."""
-    return _split_sets(sided_trips(trips), "regression")
-
-
-def rate_sets(trips: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Training and hold-out rows of the tariff task."""
-    return _split_sets(sided_trips(trips), "classification")
+def rate_rows(sided: DataFrame) -> DataFrame:
+    """Rows of the tariff task with their side."""
+    return rate_features(sided, rate_label_index(sided), keep=["side"])
 
 
 def single_model(spark: SparkSession, trips: DataFrame, task: str, name: str) -> DataFrame:
     """One row: split sizes and the hold-out metrics of one model."""
-    train, test = duration_sets(trips) if task == "regression" else rate_sets(trips)
+    sided = sided_trips(trips)
+    rows = duration_rows(sided) if task == "regression" else rate_rows(sided)
     estimators = models.regressors() if task == "regression" else models.classifiers()
-    result = models.compare(spark, task, {name: estimators[name]}, train, test).first()
-    if result["error"]:
-        raise RuntimeError(result["error"])
-    counts = sided_trips(trips).agg(
-        F.count_if(F.col("side") == "train").alias("train_rows"),
-        F.count_if(F.col("side") == "test").alias("test_rows"),
-    )
-    names = models.REGRESSION_METRICS if task == "regression" else models.CLASSIFICATION_METRICS
-    return counts.select("train_rows", "test_rows", *[F.lit(result[m]).cast("double").alias(m) for m in names])
+    result = models.compare(spark, task, {name: estimators[name]}, rows)
+    error = result.first()["error"]
+    if error:
+        raise RuntimeError(error)
+    return result.select("train_rows", "test_rows", *metric_names(task))
+
+
+def metric_names(task: str) -> list[str]:
+    return models.REGRESSION_METRICS if task == "regression" else models.CLASSIFICATION_METRICS
 
 
 def score_holdout(trips: DataFrame) -> DataFrame:
     """Hold-out duration rows with the linear model's prediction."""
-    train, test = duration_sets(trips)
-    model = models.fit(models.regressors()["linear"](), models.spread(train))
-    return models.score(model, test)
+    rows = duration_rows(sided_trips(trips))
+    train, test = (rows.where(F.col("side") == side).drop("side") for side in ("train", "test"))
+    return models.score(models.fit(models.regressors()["linear"](), models.laid_out(train)), test)
 
 
 def compare_regressors(spark: SparkSession, trips: DataFrame) -> DataFrame:
-    train, test = duration_sets(trips)
-    return models.compare(spark, "regression", models.regressors(), train, test)
+    rows = duration_rows(sided_trips(trips))
+    return models.compare(spark, "regression", models.regressors(), rows).drop("train_rows", "test_rows")
 
 
 def compare_classifiers(spark: SparkSession, trips: DataFrame) -> DataFrame:
-    train, test = rate_sets(trips)
-    return models.compare(spark, "classification", models.classifiers(), train, test)
+    rows = rate_rows(sided_trips(trips))
+    return models.compare(spark, "classification", models.classifiers(), rows).drop("train_rows", "test_rows")
 
 
 def duration_least_squares_fit(spark: SparkSession, trips: DataFrame) -> DataFrame:
@@ -134,19 +125,15 @@ def model_job(spark: SparkSession, trips: DataFrame) -> DataFrame:
     for r in funnel(trips).collect():
         log.info("cleaning step %d %s: removed %d, remaining %d", r.step, r.rule, r.removed, r.remaining)
     sided = sided_trips(trips)
-    log.info("split sizes (both tasks): %s", side_counts(sided))
     out = None
-    for task, estimators, metric_names in (
-        ("regression", models.regressors(), models.REGRESSION_METRICS),
-        ("classification", models.classifiers(), models.CLASSIFICATION_METRICS),
+    for task, estimators, rows in (
+        ("regression", models.regressors(), duration_rows(sided)),
+        ("classification", models.classifiers(), rate_rows(sided)),
     ):
-        train, test = _split_sets(sided, task)
-        wide = models.compare(spark, task, estimators, train, test)
-        long = wide.select(
-            F.lit(task).alias("task"),
-            "model",
-            F.inline(F.array(*[F.struct(F.lit(m).alias("metric"), F.col(m).alias("value")) for m in metric_names])),
-            "error",
-        )
+        wide = models.compare(spark, task, estimators, rows)
+        sizes = wide.first()
+        log.info("%s: %d training rows, %d hold-out rows", task, sizes["train_rows"], sizes["test_rows"])
+        values = F.array(*[F.struct(F.lit(m).alias("metric"), F.col(m).alias("value")) for m in metric_names(task)])
+        long = wide.select(F.lit(task).alias("task"), "model", F.inline(values), "error")
         out = long if out is None else out.unionByName(long)
     return out

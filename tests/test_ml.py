@@ -87,7 +87,7 @@ def test_regressors_beat_mean(spark, sf01):
 
 
 def test_classifiers_beat_majority(spark, sf01, trips):
-    _, test = modelling.rate_sets(trips)
+    test = modelling.rate_rows(modelling.sided_trips(trips)).where("side = 'test'")
     majority = test.groupBy("label").count().agg(F.max("count")).first()[0] / test.count()
     out = analyses.compare_classifiers(spark, sf01).collect()
     for r in out:
@@ -97,15 +97,15 @@ def test_classifiers_beat_majority(spark, sf01, trips):
 
 
 def test_failing_model_is_isolated(spark, trips):
-    train, test = modelling.duration_sets(trips)
+    rows = modelling.duration_rows(modelling.sided_trips(trips))
 
     class Broken:
         def fit(self, df):
-            raise ValueError("made-up failure for the test")
+            raise ValueError("made-up failure for the test " * 200)
 
     estimators = {"linear": models.regressors()["linear"], "broken": lambda: Broken()}
-    out = {r.model: r for r in models.compare(spark, "regression", estimators, train, test).collect()}
-    assert out["broken"].error and out["broken"].rmse is None
+    out = {r.model: r for r in models.compare(spark, "regression", estimators, rows).collect()}
+    assert len(out["broken"].error) > 5_000 and out["broken"].rmse is None
     assert out["linear"].error is None and out["linear"].r2 >= 0.25
 
 
@@ -123,3 +123,31 @@ def test_model_job_long_format(spark, sf01):
     assert len(rows) == 18
     assert {(r.task, r.model) for r in rows} == {("regression", m) for m in ("linear", "tree", "forest")} | {("classification", m) for m in ("logistic", "tree", "forest")}
     assert all(r.error is None and r.value is not None for r in rows)
+
+
+def test_forests_do_not_depend_on_the_input_layout(spark, trips):
+    rows = modelling.duration_rows(modelling.sided_trips(trips)).where("hash(features) % 4 = 0").cache()
+    forest = {"forest": models.regressors()["forest"]}
+    scores = {models.compare(spark, "regression", forest, rows.repartition(n)).first().rmse for n in (1, 3, 7)}
+    assert len(scores) == 1
+
+
+def test_single_model_reports_its_split(spark, trips):
+    got = modelling.single_model(spark, trips, "classification", "tree").first()
+    sizes = {r.side: r["count"] for r in modelling.train_test_split(trips).groupBy("side").count().collect()}
+    assert (got.train_rows, got.test_rows) == (sizes["train"], sizes["test"])
+    assert got.accuracy == pytest.approx(got.weighted_recall, abs=1e-9) and got.accuracy > 0.5
+
+
+def test_tariff_model_scans_the_trips_twice(spark, trips):
+    """Once for the label index, once to fill the cache that the fit and the scores read."""
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    watched = trips.mapInArrow(counted, trips.schema)
+    modelling.single_model(spark, watched, "classification", "tree").collect()
+    assert read.value <= 2 * trips.count()
