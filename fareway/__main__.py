@@ -2,8 +2,8 @@
 
     python -m fareway list
     python -m fareway run NAME --tables DIR [--show N | --out DIR]
-    python -m fareway report --tables DIR --out DIR
-    python -m fareway models --tables DIR
+    python -m fareway report (--tables DIR | --csv PATH) --out DIR
+    python -m fareway models (--tables DIR | --csv PATH)
 
 The session comes from the environment (spark-submit or spark-defaults), so
 the same command runs locally or on a cluster.
@@ -17,8 +17,9 @@ import logging
 import sys
 
 from fareway import analyses
-from fareway.plans import jobs
+from fareway.plans import jobs, modelling
 from fareway.sources import tables
+from fareway.sources.csv import read_trips
 
 
 def _named() -> dict:
@@ -39,10 +40,13 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("--show", type=int, default=20, help="rows to print")
     run.add_argument("--out", help="write the result as Parquet here instead of printing")
     report = sub.add_parser("report", help="write the six report answers as CSV folders")
-    report.add_argument("--tables", required=True)
     report.add_argument("--out", required=True)
+    report.add_argument("--exclude", nargs="*", default=[], help="with --csv: driver licences to leave out")
     models = sub.add_parser("models", help="fit and compare the duration and tariff models")
-    models.add_argument("--tables", required=True)
+    for command in (report, models):
+        source = command.add_mutually_exclusive_group(required=True)
+        source.add_argument("--tables", help="folder holding the Parquet tables")
+        source.add_argument("--csv", help="trip CSV file, or a folder of them; no other table is needed")
     args = parser.parse_args(argv)
 
     named = _named()
@@ -67,6 +71,8 @@ def main(argv: list[str] | None = None) -> int:
                 df.write.mode("overwrite").parquet(args.out)
             else:
                 df.show(args.show, truncate=False)
+        elif args.command == "report" and args.csv:
+            jobs.report_from_csv(spark, args.csv, args.out, args.exclude).show(truncate=False)
         elif args.command == "report":
             manifest = jobs.report_job(
                 spark,
@@ -77,7 +83,8 @@ def main(argv: list[str] | None = None) -> int:
             )
             manifest.show(truncate=False)
         elif args.command == "models":
-            analyses.model_job(spark, args.tables).show(50, truncate=False)
+            trips = read_trips(spark, args.csv) if args.csv else tables.trips(spark, args.tables)
+            modelling.model_job(spark, trips).show(50, truncate=False)
     finally:
         if existing is None:
             spark.stop()

@@ -18,7 +18,7 @@ from fareway.functions.calendar import utc_date, with_time_fields
 from fareway.functions.predicates import any_zero, in_hours
 from fareway.operators import cleaning, duplicates, profile, sketches
 from fareway.ml import features
-from fareway.plans import jobs, modelling, monitoring, questions, summaries
+from fareway.plans import areas, jobs, modelling, monitoring, questions, summaries
 from fareway.schema import TRIP_SCHEMA
 from fareway.session import fresh_dir
 from fareway.sources import csv, feed
@@ -235,7 +235,7 @@ def feed_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Loads the feed, routing bad lines apart, and returns the quarantine."""
     load = feed.load_feed(T.trip_feed_lines(spark, tables_dir), fresh_dir(spark, "feed-load"))
     log.info("feed load: %(loaded)d lines loaded, %(quarantined)d quarantined", load)
-    return feed.quarantined_lines(spark, load)
+    return feed.quarantined_lines(load)
 
 
 def feed_resent_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -386,6 +386,19 @@ def report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 
+# Areas ----------------------------------------------------------------------
+
+
+def airport_trip_share(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per airport and pickup hour: trips starting or ending there and their share of the hour's trips."""
+    return areas.airport_trip_share(T.trips(spark, tables_dir), T.read_table(spark, tables_dir, "airport_zones"))
+
+
+def area_travel_times(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trips, median duration and mean distance between each two city areas, over cleaned trips."""
+    return areas.area_travel_times(cleaning.clean(T.trips(spark, tables_dir)))
+
+
 # Monitoring and shifts -----------------------------------------------------
 
 

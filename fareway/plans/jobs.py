@@ -10,14 +10,17 @@ would hold every column in memory for plans that each need a few.
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from fareway.operators.profile import numeric_summary, table_profile
 from fareway.plans import questions
 from fareway.schema import REPORT_OUTPUTS
-from fareway.sources.csv import write_csv
+from fareway.sources.csv import read_trips, write_csv
+from fareway.sources.lookups import licence_list, rate_lookup
 
 log = logging.getLogger(__name__)
 
@@ -48,7 +51,7 @@ def report_job(
     The answers are independent Spark jobs; up to ``parallel`` of them run at
     once, so small answers (top-100 lists, samples) do not leave the cluster
     idle while they finish. The manifest has one row per folder: ``output``
-    and ``rows``, the number of data rows read back from that folder.
+    and ``rows``, the number of rows written there.
     """
     for r in table_profile(trips).collect():
         log.info("column %d %s %s nullable=%s (rows %d, columns %d)", *r)
@@ -58,11 +61,18 @@ def report_job(
     def write_one(item: tuple[str, DataFrame]) -> tuple[str, int]:
         name, answer = item
         path = f"{out_dir.rstrip('/')}/{name}"
+        written = Observation()
+        counted = answer.observe(written, F.count(F.lit(1)).alias("rows"))
         # Keep blanks: vendor codes such as 'VTX ' are answers of their own.
-        write_csv(answer, path, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
-        return name, spark.read.option("header", True).csv(path).count()
+        write_csv(counted, path, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
+        return name, written.get["rows"]
 
     answers = list(report_answers(trips, rates, excluded).items())
     with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
         manifest = list(pool.map(write_one, answers))
     return spark.createDataFrame(manifest, "output string, rows bigint")
+
+
+def report_from_csv(spark: SparkSession, path: str, out_dir: str, excluded: Sequence[str] = ()) -> DataFrame:
+    """The report over trip CSV files, with the built-in tariff names and a list of licences to leave out."""
+    return report_job(spark, read_trips(spark, path), rate_lookup(spark), licence_list(spark, excluded), out_dir)

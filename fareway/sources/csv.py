@@ -9,9 +9,11 @@ null and extra cells are dropped; ``mode`` exposes Spark's other parse modes.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from fareway.schema import TRIP_SCHEMA
+from fareway.functions.cells import parse_cell
+from fareway.schema import TRIP_COLUMNS, TRIP_SCHEMA
 
 
 def read_csv(
@@ -21,8 +23,12 @@ def read_csv(
     mode: str = "PERMISSIVE",
     **options: str,
 ) -> DataFrame:
-    """A CSV file or folder with a header row, typed by ``schema``."""
-    reader = spark.read.schema(schema).option("header", True).option("mode", mode).option("multiLine", True)
+    """A CSV file or folder with a header row, typed by ``schema``.
+
+    A large file is read by many tasks. Pass ``multiLine="true"`` only where
+    quoted strings can hold line breaks: each file is then read by one task.
+    """
+    reader = spark.read.schema(schema).option("header", True).option("mode", mode)
     for k, v in options.items():
         reader = reader.option(k, v)
     return reader.csv(path)
@@ -41,15 +47,41 @@ def write_csv(df: DataFrame, path: str, **options: str) -> None:
     writer.csv(path)
 
 
-# Written for null cells so that they stay apart from empty strings on reading.
+def read_trips(spark: SparkSession, path: str) -> DataFrame:
+    """Trips from a CSV file, or from all files below a folder, by the strict cell rules of the feed.
+
+    The first line of every file is a header and is skipped whatever it says.
+    A cell that is empty or does not fit its column's type is null.
+    """
+    text = T.StructType([T.StructField(c, T.StringType()) for c in TRIP_COLUMNS])
+    cells = read_csv(spark, path, text, recursiveFileLookup="true")
+    return cells.select(
+        *[parse_cell(F.when(F.col(f.name) != "", F.col(f.name)), f.dataType).alias(f.name) for f in TRIP_SCHEMA.fields]
+    )
+
+
+# Written for null cells so that they stay apart from empty strings on reading. No string
+# is written like it: those that begin with a backslash get another one in front.
 NULL_MARKER = "\\N"
 
 
+def _strings(df: DataFrame, pattern: str, replacement: str) -> DataFrame:
+    """``df`` with the beginning of every string value replaced."""
+    return df.select(
+        *[
+            F.regexp_replace(f.name, pattern, replacement).alias(f.name) if isinstance(f.dataType, T.StringType) else F.col(f.name)
+            for f in df.schema.fields
+        ]
+    )
+
+
 def export_and_reload(df: DataFrame, path: str, schema: T.StructType | None = None) -> DataFrame:
     """Writes ``df`` to ``path`` as CSV and returns the rows read back with ``schema``.
 
-    Nulls are written as ``\\N`` and empty strings as ``""``, so both read back
-    as they were.
+    Nulls are written as ``\\N`` and empty strings as ``""``; a string that
+    begins with a backslash gets another one in front. All read back as they
+    were.
     """
-    write_csv(df, path, nullValue=NULL_MARKER)
-    return read_csv(df.sparkSession, path, schema or df.schema, nullValue=NULL_MARKER)
+    write_csv(_strings(df, r"^(\s*)\\", r"$1\\\\"), path, nullValue=NULL_MARKER, escape='"')
+    back = read_csv(df.sparkSession, path, schema or df.schema, nullValue=NULL_MARKER, escape='"', multiLine="true")
+    return _strings(back, r"^\\\\", r"\\")

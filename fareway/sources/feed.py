@@ -143,15 +143,14 @@ def late_lines(lines: DataFrame, hours: float = 24.0) -> DataFrame:
     )
 
 
-def load_feed(lines: DataFrame, out_dir: str) -> dict[str, str | int]:
+def load_feed(lines: DataFrame, out_dir: str) -> dict[str, DataFrame | int]:
     """Writes well-formed lines as typed trips and the rest to a quarantine, in one pass.
 
     Each line is parsed and checked once; a single Parquet write partitioned
     by status puts loaded lines under ``<out_dir>/status=loaded`` and
     quarantined lines (with reason and text) under
-    ``<out_dir>/status=quarantined``, replacing earlier output. Returns both
-    paths and the numbers of loaded and quarantined lines, read back from
-    what was written.
+    ``<out_dir>/status=quarantined``, replacing earlier output. Returns the
+    written rows and the numbers of loaded and quarantined lines.
     """
     checked = evaluated_once(
         data_lines(lines),
@@ -169,22 +168,17 @@ def load_feed(lines: DataFrame, out_dir: str) -> dict[str, str | int]:
         F.when(good, F.lit("loaded")).otherwise(F.lit("quarantined")).alias("status"),
     )
     staged.write.mode("overwrite").partitionBy("status").parquet(out_dir)
-    spark = lines.sparkSession
-    trips_path = f"{out_dir.rstrip('/')}/status=loaded"
-    quarantine_path = f"{out_dir.rstrip('/')}/status=quarantined"
-    return {
-        "trips_path": trips_path,
-        "quarantine_path": quarantine_path,
-        "loaded": spark.read.parquet(trips_path).count(),
-        "quarantined": spark.read.parquet(quarantine_path).count(),
-    }
-
-
-def loaded_trips(spark, load: dict) -> DataFrame:
+    # Read with a schema: a feed without bad lines, or with nothing else, has just one of the folders.
+    written = lines.sparkSession.read.schema(staged.schema).parquet(out_dir)
+    counts = {r["status"]: r["count"] for r in written.groupBy("status").count().collect()}
+    return {"rows": written, "loaded": counts.get("loaded", 0), "quarantined": counts.get("quarantined", 0)}
+
+
+def loaded_trips(load: dict) -> DataFrame:
     """The typed trips written by :func:`load_feed`."""
-    return spark.read.parquet(load["trips_path"]).select("line_id", "file_name", "line_no", *TRIP_COLUMNS)
+    return load["rows"].where("status = 'loaded'").select("line_id", "file_name", "line_no", *TRIP_COLUMNS)
 
 
-def quarantined_lines(spark, load: dict) -> DataFrame:
+def quarantined_lines(load: dict) -> DataFrame:
     """The quarantined lines written by :func:`load_feed`."""
-    return spark.read.parquet(load["quarantine_path"]).select("line_id", "file_name", "line_no", "reason", "line")
+    return load["rows"].where("status = 'quarantined'").select("line_id", "file_name", "line_no", "reason", "line")

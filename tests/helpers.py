@@ -8,7 +8,7 @@ import math
 import os
 
 
-def register_views(con, tables_dir: str, names=("trips", "rate_codes", "excluded_drivers", "trip_feed_lines")):
+def register_views(con, tables_dir: str, names=("trips", "rate_codes", "excluded_drivers", "trip_feed_lines", "airport_zones")):
     for name in names:
         path = os.path.join(tables_dir, f"{name}.parquet")
         con.execute(f"CREATE OR REPLACE VIEW {name} AS SELECT * FROM read_parquet('{path}')")

@@ -5,7 +5,7 @@ import pytest
 from fareway import analyses
 from fareway.functions import calendar
 from fareway.operators import cleaning, duplicates, profile
-from fareway.plans import monitoring, questions, summaries
+from fareway.plans import areas, monitoring, questions, summaries
 
 from helpers import assert_same_rows, register_views
 
@@ -45,6 +45,8 @@ CASES = {
     "driver_idle_time": (analyses.driver_idle_time, summaries.DRIVER_IDLE_TIME_SQL, False),
     "cab_daily_service": (analyses.cab_daily_service, summaries.CAB_DAILY_SERVICE_SQL, False),
     "rate_code_drift": (analyses.rate_code_drift, summaries.RATE_CODE_DRIFT_SQL, False),
+    "airport_trip_share": (analyses.airport_trip_share, areas.AIRPORT_TRIP_SHARE_SQL, False),
+    "area_travel_times": (analyses.area_travel_times, areas.AREA_TRAVEL_TIMES_SQL, False),
     "vendor_cleaning_breakdown": (analyses.vendor_cleaning_breakdown, monitoring.VENDOR_CLEANING_BREAKDOWN_SQL, False),
     "implausible_trips": (analyses.implausible_trips, monitoring.IMPLAUSIBLE_TRIPS_SQL, False),
 }

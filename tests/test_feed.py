@@ -4,6 +4,7 @@ import datetime as dt
 import math
 import os
 import re
+import tempfile
 
 import pyarrow.parquet as pq
 import pytest
@@ -163,14 +164,22 @@ def test_file_summary_matches_python(spark, sf01):
 
 
 def test_load_feed_routes_every_line_once(spark, sf01):
-    import tempfile
 
     from fareway.sources import tables as T
 
     lines = T.trip_feed_lines(spark, sf01)
     load = feed.load_feed(lines, tempfile.mkdtemp(prefix="feed-load-"))
     assert load["loaded"] + load["quarantined"] == feed.data_lines(lines).count()
-    loaded = feed.loaded_trips(spark, load)
-    bad_ids = {r.line_id for r in feed.quarantined_lines(spark, load).collect()}
+    loaded = feed.loaded_trips(load)
+    bad_ids = {r.line_id for r in feed.quarantined_lines(load).collect()}
     assert not bad_ids & {r.line_id for r in loaded.select("line_id").collect()}
     assert loaded.columns[:3] == ["line_id", "file_name", "line_no"] and len(loaded.columns) == 17
+
+
+@pytest.mark.parametrize("text, loaded, bad", [("M,H,V,1,N,,,1,60,1.5,,,,", 2, 0), ("too,short", 0, 2)])
+def test_a_feed_of_one_kind_of_lines_loads(spark, text, loaded, bad):
+    rows = [(i, "f.csv", i, "header" if i == 1 else text) for i in (1, 2, 3)]
+    lines = spark.createDataFrame(rows, "line_id long, file_name string, line_no int, line string")
+    load = feed.load_feed(lines, tempfile.mkdtemp(prefix="feed-load-"))
+    assert (load["loaded"], load["quarantined"]) == (loaded, bad)
+    assert feed.loaded_trips(load).count() == loaded and feed.quarantined_lines(load).count() == bad

@@ -131,3 +131,28 @@ def test_report_folders_hold_the_answers(spark, sf01):
     assert_same_rows(rates.collect(), analyses.distance_by_rate(spark, sf01).collect())
     top = csv.read_csv(spark, os.path.join(out, "q1_top_rush_hour_pickups"), "pickup_longitude double, pickup_latitude double, count bigint")
     assert_same_rows(top.collect(), analyses.rush_hour_hotspots(spark, sf01).collect())
+
+
+def test_backslashes_and_line_breaks_survive_the_export(spark):
+    values = ["\\N", "\\\\N", "\\", "a\nb", 'say "x"', "a,b", "", None]
+    df = spark.createDataFrame(list(enumerate(values)), "n int, s string")
+    back = csv.export_and_reload(df, os.path.join(_scratch(), "out")).orderBy("n").collect()
+    assert [r.s for r in back] == values
+
+
+def test_one_csv_file_is_read_by_many_tasks(spark):
+    path = os.path.join(_scratch(), "in.csv")
+    with open(path, "w") as fh:
+        fh.write("header\n" + "M,H,V,1,N,2024-10-05 10:00:00,,1,60,1.5,-73.9,40.7,-73.9,40.7\n" * 20_000)
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "256k")
+    try:
+        trips = csv.read_trips(spark, path)
+        assert trips.rdd.getNumPartitions() > 3 and trips.count() == 20_000
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
+def test_manifest_counts_rows_not_lines(spark, sf01):
+    t = tables.trips(spark, sf01).limit(50).withColumn("medallion", F.lit("two\nlines")).withColumn("trip_distance", F.lit(0.0))
+    manifest = jobs.report_job(spark, t, tables.rate_codes(spark, sf01), tables.excluded_drivers(spark, sf01), _scratch())
+    assert {r.output: r.rows for r in manifest.collect()}["q3_zero_trips_sample"] == 50
