@@ -7,9 +7,10 @@ checkpoint folder resumes exactly where it stopped.
 
 Outputs come in two kinds:
 
-* **Append tables** (ingest, de-duplicated merge, closed hours) use the
+* **Append tables** (ingest, closed hours) use the
   Parquet file sink, which commits each micro-batch once through its
-  metadata log, so no row is lost or written twice across restarts.
+  metadata log, so no row is lost or written twice across restarts. The
+  de-duplicating merge writes a folder per micro-batch, as below.
 * **Running results** (counts, sums, moving means) are written by
   ``foreachBatch`` as a change log: each micro-batch writes the rows it
   changed into its own ``batch=<id>`` folder, replacing that folder if the
@@ -21,6 +22,8 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -141,15 +144,36 @@ def _normalised_zero(c: str):
 def start_dedup_merge(lines: DataFrame, target: str, checkpoint: str, **kw) -> StreamingQuery:
     """Merges parsed records into ``target`` keyed by the whole record.
 
-    A record is appended only the first time it is seen: the streaming
-    de-duplication keeps every record key in the state store (kept in the
-    checkpoint), so resent lines, re-delivered files and replays after a
-    restart never add a second copy. Null equals null and NaN equals NaN.
+    A record is appended only the first time it is seen, so resent lines,
+    re-delivered files and replays after a restart never add a second copy.
+    Null equals null and NaN equals NaN. Nothing is held in streaming state:
+    each micro-batch is compared with the records already in ``target`` that
+    have one of its pickup dates, and goes to a folder of its own, which a
+    replay rewrites. Read the result with :func:`merged_trips`.
     """
     parsed = scan_feed(lines, keep=()).select(
         *[_normalised_zero(c) if c in DOUBLE_COLUMNS else F.col(c) for c in TRIP_COLUMNS]
     )
-    return _start(parsed.dropDuplicates(TRIP_COLUMNS), checkpoint, path=target, **kw)
+    root = target.rstrip("/")
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        new = batch.dropDuplicates(TRIP_COLUMNS).withColumn("pday", utc_date("pickup_datetime"))
+        if batch_id > 0:
+            dates = [r["pday"] for r in new.select("pday").distinct().collect()]
+            dated = F.col("pday").isin([d for d in dates if d is not None])
+            older = batch.sparkSession.read.parquet(root).where(F.col("batch") < batch_id)
+            older = older.where(dated | F.col("pday").isNull() if None in dates else dated)
+            known = older.select(*[F.col(c).alias(f"_{c}") for c in TRIP_COLUMNS])
+            same = reduce(and_, [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in TRIP_COLUMNS])
+            new = new.join(known, same, "left_anti")
+        new.write.mode("overwrite").partitionBy("pday").parquet(f"{root}/batch={batch_id}")
+
+    return _start(parsed, checkpoint, sink=merge, **kw)
+
+
+def merged_trips(spark: SparkSession, target: str) -> DataFrame:
+    """The records that :func:`start_dedup_merge` has written."""
+    return spark.read.parquet(target).select(*TRIP_COLUMNS)
 
 
 def start_hourly_counts(lines: DataFrame, target: str, checkpoint: str, allowance: str = "3 hours", **kw) -> StreamingQuery:
