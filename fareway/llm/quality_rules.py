@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fareway.llm.samples import labelled
-from fareway.llm.words import Words, byte_flags, repeated, slices, totals
+from fareway.llm.words import BLANKS, Words, byte_flags, repeated, slices, totals
 
 GRAM = 4
 BUCKETS = 1 << 16
@@ -88,7 +88,7 @@ def judge(docs: DataFrame, labels: DataFrame, threshold: float = THRESHOLD) -> D
     trusted = gram_counts(labelled(docs, labels, "quality", where=F.col("quality") == 1))
     ratios = log_ratios(trusted, gram_counts(docs))
     shared = docs.sparkSession.sparkContext.broadcast(ratios)
-    symbol = byte_flags(SYMBOLS)
+    symbol, blank = byte_flags(SYMBOLS), byte_flags(BLANKS)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -97,11 +97,7 @@ def judge(docs: DataFrame, labels: DataFrame, threshold: float = THRESHOLD) -> D
                 words = Words(texts)
                 data = words.data[:-8]
                 n_words = words.counts
-                in_word = np.zeros(len(data) + 1, np.int8)
-                in_word[words.start] = 1
-                np.subtract.at(in_word, words.end, 1)
-                first_byte = (data & 0xC0) != 0x80
-                chars = totals((np.cumsum(in_word[:-1], dtype=np.int8) > 0) & first_byte, words.offsets)
+                chars = totals(~blank[data] & ((data & 0xC0) != 0x80), words.offsets)  # first bytes of characters
                 repeats = totals(repeated(words, words.hashes(), WINDOW), words.first)
                 inside = whole(words)
                 score = np.zeros(len(data) + 1)

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from fareway.llm.samples import labelled
 from fareway.llm.words import Words, byte_flags, repeated, slices, totals
-from fareway.session import fresh_dir
+from fareway.session import stored
 
 PSEUDO_DOCUMENTS = 50.0
 """Weight of the wider level's rate, in documents."""
@@ -94,10 +94,8 @@ def classify(docs: DataFrame, labels: DataFrame, site: str = "source", section:
     null ids keep a row each and count as often as they stand; other columns are ignored.
     Labels must hold both kinds unless `docs` is empty.
     """
-    spark = docs.sparkSession
-    schema = "doc_id long, site string, section string, text_score double"
     if docs.isEmpty():
-        return spark.createDataFrame([], "doc_id long, text_score double, site_rate double, "
+        return docs.sparkSession.createDataFrame([], "doc_id long, text_score double, site_rate double, "
                                          "section_rate double, score double, kept boolean")
     weights, base = train(docs, labels)
 
@@ -111,9 +109,9 @@ def classify(docs: DataFrame, labels: DataFrame, site: str = "source", section:
 
     place = [F.coalesce(F.col(name).cast("string"), F.lit("")).alias(alias)
              for name, alias in ((site, "site"), (section, "section"))]
-    path = fresh_dir(spark, "site-quality")  # read twice: for the rates and for the verdicts
-    docs.select(F.col("doc_id").cast("long"), "text", *place).mapInArrow(run, schema).write.parquet(path)
-    scored = spark.read.schema(schema).parquet(path)
+    texts = docs.select(F.col("doc_id").cast("long"), "text", *place)
+    # Read twice: for the rates and for the verdicts.
+    scored = stored(texts.mapInArrow(run, "doc_id long, site string, section string, text_score double"), "site-quality")
 
     sections = scored.groupBy("site", "section").agg(F.sum("text_score").alias("good"), F.count("*").alias("n"))
     sites = sections.groupBy("site").agg(F.sum("good").alias("site_good"), F.sum("n").alias("site_n"))

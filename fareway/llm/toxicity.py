@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fareway.llm.samples import labelled
-from fareway.llm.words import Words, mix, slices
+from fareway.llm.words import Words, mix, slices, span_hashes
 
 STEM_BYTES = (4, 5, 6, 8)
 TERMS = 512
@@ -36,13 +36,11 @@ def terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         words.start += (words.end > words.start) & ~letter[words.data[words.start]]
     size = words.end - words.start
     text = words.text_of_word()
-    hashes = [words.hashes()[size > 0]]
+    hashes = [span_hashes(words.data, words.start, words.end)[size > 0]]
     owners = [text[size > 0]]
     for n in STEM_BYTES:
         long = size > n
-        cut = Words.__new__(Words)
-        cut.data, cut.start, cut.end = words.data, words.start[long], words.start[long] + n
-        hashes.append(mix(cut.hashes()))
+        hashes.append(mix(span_hashes(words.data, words.start[long], words.start[long] + n)))
         owners.append(text[long])
     return np.concatenate(owners), np.concatenate(hashes)
 

@@ -19,8 +19,11 @@ SLICE_BYTES = 2 << 20
 LONG_WORD = 256
 """Words of more bytes than this are hashed one by one."""
 
+BLANKS = b" \t\n\v\f\r"
+"""Characters that separate words."""
+
 _SPACE = np.zeros(256, bool)
-_SPACE[list(b" \t\n\v\f\r")] = True
+_SPACE[list(BLANKS)] = True
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 _KEEP = np.array([(1 << 8 * k) - 1 for k in range(9)], np.uint64)
@@ -97,20 +100,25 @@ class Words:
 
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of each word, equal on every machine."""
-        size = self.end - self.start
-        eight = np.ndarray((len(self.data) - 7,), "<u8", self.data, strides=(1,))
-        out = mix(eight[self.start] & _KEEP[np.minimum(size, 8)]) ^ size.astype(np.uint64)
-        left = np.flatnonzero((size > 8) & (size <= LONG_WORD))
-        done = 8
-        while len(left):
-            part = eight[self.start[left] + done] & _KEEP[np.minimum(size[left] - done, 8)]
-            out[left] = mix(out[left] ^ part)
-            done += 8
-            left = left[size[left] > done]
-        for i in np.flatnonzero(size > LONG_WORD):
-            word = self.data[self.start[i]:self.end[i]].tobytes()
-            out[i] = int.from_bytes(hashlib.blake2b(word, digest_size=8).digest(), "little")
-        return mix(out)
+        return span_hashes(self.data, self.start, self.end)
+
+
+def span_hashes(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each span of bytes; `data` has 8 more bytes than the last span's end."""
+    size = end - start
+    eight = np.ndarray((len(data) - 7,), "<u8", data, strides=(1,))
+    out = mix(eight[start] & _KEEP[np.minimum(size, 8)]) ^ size.astype(np.uint64)
+    left = np.flatnonzero((size > 8) & (size <= LONG_WORD))
+    done = 8
+    while len(left):
+        part = eight[start[left] + done] & _KEEP[np.minimum(size[left] - done, 8)]
+        out[left] = mix(out[left] ^ part)
+        done += 8
+        left = left[size[left] > done]
+    for i in np.flatnonzero(size > LONG_WORD):
+        digest = hashlib.blake2b(data[start[i]:end[i]].tobytes(), digest_size=8).digest()
+        out[i] = int.from_bytes(digest, "little")
+    return mix(out)
 
 
 def window_hashes(hashes: np.ndarray, width: int) -> np.ndarray:
