@@ -24,11 +24,12 @@ from fareway.llm.words import slices
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-KEPT_WORDS = 400_000
+NOTHING = -1
+KEPT_WORDS = 900_000
 """Encoded words that a worker keeps; beyond it, it starts afresh."""
 
 DIGEST_SCHEMA = "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string"
-IDS_SCHEMA = "doc_id long, ids array<int>"
+IDS_SCHEMA = "doc_id long, ids array<int>, restored boolean"
 
 
 class MergeTable:
@@ -39,65 +40,60 @@ class MergeTable:
         self.ranks = {base64.b64decode(token): int(rank) for token, rank in lines}
         self.tokens = {rank: token for token, rank in self.ranks.items()}
         self.names = {rank: str(rank) for rank in self.tokens}
+        self.single = [self.ranks[bytes([i])] for i in range(256)].__getitem__
+        self.pairs = {(self.ranks[token[:i]], self.ranks[token[i:]]): rank for token, rank in self.ranks.items()
+                      for i in range(1, len(token)) if token[:i] in self.ranks and token[i:] in self.ranks}
         self.split = regex.compile(pattern).findall
         self.words: dict[str, tuple[int, ...]] = {}
 
     def replay(self, words: list[bytes]) -> list[tuple[int, ...]]:
         """Ids of each word: every merge in rank order, over all words at once."""
-        ranks = self.ranks
-        parts: list[bytes | None] = []  # None stands between words and for joined parts
+        ranks, pairs, single = self.ranks, self.pairs, self.single
+        parts: list[int] = []  # NOTHING stands between words and for joined parts
         ends = []
         for word in words:
             if word in ranks:
-                parts.append(word)
+                parts.append(ranks[word])
             else:
-                parts += [word[i:i + 1] for i in range(len(word))]
-            parts.append(None)
+                parts.extend(map(single, word))
+            parts.append(NOTHING)
             ends.append(len(parts))
         after = list(range(1, len(parts) + 1))
         before = list(range(-1, len(parts)))
         index: dict[int, list[int]] = {}
-
-        def note(at: int, to: int) -> int | None:
-            """List the pair at these places under its rank."""
-            left, right = parts[at], parts[to]
-            if left is None or right is None:
-                return None
-            rank = ranks.get(left + right)
-            if rank is not None:
-                if rank not in index:
-                    index[rank] = []
-                    heapq.heappush(heap, rank)
-                index[rank].append(at)
-            return rank
-
-        heap: list[int] = []
-        for at in range(len(parts) - 1):
-            note(at, at + 1)
+        for at, pair in enumerate(zip(parts, parts[1:])):
+            if pair in pairs:
+                index.setdefault(pairs[pair], []).append(at)
+        heap = list(index)
+        heapq.heapify(heap)
         while heap:
             rank = heapq.heappop(heap)
-            joined = self.tokens[rank]
             places = sorted(index.pop(rank))
             for n, at in enumerate(places):
                 to = after[at]
-                left = parts[at]
-                if left is None or to >= len(parts) or (right := parts[to]) is None or left + right != joined:
+                if to >= len(parts) or pairs.get((parts[at], parts[to])) != rank:
                     continue  # an earlier merge took one of the two
-                parts[at], parts[to] = joined, None
-                after[at] = after[to]
-                before[after[to]] = at
-                found = [note(at, after[at])]
-                if at:
-                    found.append(note(before[at], at))
-                if any(x is not None and x < rank for x in found) and n + 1 < len(places):
-                    if rank not in index:  # the better merge goes first; the rest waits
+                parts[at], parts[to] = rank, NOTHING
+                end = after[at] = after[to]
+                before[end] = at
+                better = False
+                for left, right in ((before[at], at), (at, end)):
+                    found = pairs.get((parts[left], parts[right]))
+                    if found is not None:
+                        if found not in index:
+                            index[found] = []
+                            heapq.heappush(heap, found)
+                        index[found].append(left)
+                        better |= found < rank
+                if better and n + 1 < len(places):  # the better merge goes first; the rest waits
+                    if rank not in index:
                         index[rank] = []
                         heapq.heappush(heap, rank)
                     index[rank] += places[n + 1:]
                     break
         out, at = [], 0
         for end in ends:
-            out.append(tuple(ranks[x] for x in parts[at:end] if x is not None))
+            out.append(tuple([x for x in parts[at:end] if x != NOTHING]))
             at = end
         return out
 
@@ -122,8 +118,9 @@ def merge_table(ranks: bytes, pattern: str) -> MergeTable:
 
 
 def encode(docs: DataFrame, ranks: bytes, pattern: str = PATTERN) -> DataFrame:
-    """Encode every whole text: one row per input row with doc_id and ids.
+    """Encode every whole text: one row per input row with doc_id, ids and restored.
 
+    `restored` tells that the ids decode to the very bytes of the text.
     `ranks` is the content of a rank file (base64 token and rank per line). A null or empty
     text has no ids; repeated rows and null ids keep a row each; other columns are ignored.
     """
@@ -133,9 +130,12 @@ def encode(docs: DataFrame, ranks: bytes, pattern: str = PATTERN) -> DataFrame:
         table = merge_table(shared.value, pattern)
         for batch in batches:
             for part in slices(batch):
-                ids = table.encode(part.column("text").fill_null("").to_pylist())
-                yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(ids, pa.list_(pa.int32()))],
-                                                 names=["doc_id", "ids"])
+                texts = part.column("text").fill_null("").to_pylist()
+                ids = table.encode(texts)
+                same = [table.decode(x) == text.encode() for x, text in zip(ids, texts, strict=True)]
+                yield pa.RecordBatch.from_arrays(
+                    [part.column("doc_id"), pa.array(ids, pa.list_(pa.int32())), pa.array(same, pa.bool_())],
+                    names=["doc_id", "ids", "restored"])
 
     return docs.select(docs["doc_id"].cast("long"), "text").mapInArrow(run, IDS_SCHEMA)
 
