@@ -127,8 +127,9 @@ def repeats(docs: DataFrame, described: DataFrame, window: int) -> DataFrame:
 
     opened = near.select("doc_id", "sequence", F.explode(F.arrays_zip("starts", "hashes")).alias("w"))
     opened = opened.select("doc_id", "sequence", F.col("w.starts").alias("start"), F.col("w.hashes").alias("hash"))
-    earliest = (opened.groupBy("hash").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
-                .where("first < last").select("hash", "first"))
+    # Stored, so that the join reads both sides afresh and a very common passage is split over tasks.
+    earliest = stored(opened.groupBy("hash").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
+                      .where("first < last").select("hash", "first"), "earliest")
     found = (opened.join(earliest, "hash").where("doc_id > first")
              .groupBy("doc_id", "sequence").agg(F.collect_set("start").alias("starts")))
     return near.select("doc_id", "sequence", "text").join(found, ["doc_id", "sequence"])
