@@ -1,8 +1,9 @@
 """Benchmark decontamination by spaced-seed hashing.
 
 Fixed masks hash some words of a window and ignore the others, so a test passage is still
-found after words were replaced. Three masks of six words find every run of 12 words with
-up to two replaced. Test and training hashes are joined inside the scan of the documents;
+found after words were replaced. Three masks of six words find every run of at least 12
+words of which 80 % are equal: such a run holds 12 words with up to two replaced, 15 with
+three or 20 with four. Test and training hashes are joined inside the scan of the documents;
 around each hit, the two word sequences are aligned and compared in full.
 """
 
@@ -19,9 +20,9 @@ from pyspark.sql import functions as F
 
 from fareway.llm.words import Words, mix, slices
 
-MASKS = ("11101011", "1100100111", "11010100101")
+MASKS = ("1101111", "111010011", "11100100011")
 MIN_WORDS = 12
-MIN_EQUAL = 0.8
+MIN_EQUAL_PERCENT = 80
 """A leak is at least 12 aligned words of which at least 80 % are equal."""
 
 BLOCK_BYTES = 8 << 20
@@ -82,7 +83,7 @@ class SeedIndex:
             high = min(begin + int(self.first[item + 1] - self.first[item]), int(words.first[text + 1]))
             other = self.first[item] + low - begin
             equal = hashes[low:high] == self.words[other:other + high - low]
-            start, end = densest(equal)
+            start, end = longest(equal)
             if end - start >= MIN_WORDS:
                 overlap = (int(equal[start:end].sum()), end - start, low + start - int(words.first[text]))
                 best[text, item] = max(best.get((text, item), overlap), overlap)
@@ -96,11 +97,13 @@ def within(first: np.ndarray, mask: str) -> np.ndarray:
     return np.flatnonzero(np.arange(len(last)) <= last)
 
 
-def densest(equal: np.ndarray) -> tuple[int, int]:
-    """The run with the largest surplus of equal words over MIN_EQUAL of all."""
-    scan = np.concatenate([[0], np.cumsum(np.where(equal, 1.0, -MIN_EQUAL / (1 - MIN_EQUAL)))])
-    end = int(np.argmax(scan - np.minimum.accumulate(scan)))
-    return int(np.argmin(scan[:end + 1])), end
+def longest(equal: np.ndarray) -> tuple[int, int]:
+    """The longest run of which at least MIN_EQUAL_PERCENT are equal."""
+    surplus = np.concatenate([[0], np.cumsum(100 * equal.astype(np.int64) - MIN_EQUAL_PERCENT)])
+    later = np.maximum.accumulate(surplus[::-1])[::-1]  # the largest surplus from here on
+    end = np.searchsorted(-later, -surplus, "right") - 1
+    start = int(np.argmax(end - np.arange(len(end))))
+    return start, int(end[start])
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:

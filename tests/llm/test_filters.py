@@ -1,3 +1,4 @@
+import itertools
 import random
 import re
 
@@ -83,6 +84,36 @@ def test_every_mask_set_finds_two_replaced_words():
                        for mask in decontamination.MASKS for at in range(12 - len(mask) + 1))
 
 
+@pytest.mark.parametrize("size, replaced", [(15, 3), (20, 4)])
+def test_masks_find_longer_runs_with_a_fifth_replaced(size, replaced):
+    for gone in itertools.combinations(range(size), replaced):
+        assert any(all(at + i not in gone for i, c in enumerate(mask) if c == "1")
+                   for mask in decontamination.MASKS for at in range(size - len(mask) + 1))
+
+
+def test_leaks_are_found_wherever_one_or_two_words_are_replaced():
+    draw = random.Random(13)
+    for size in range(12, 21):
+        item = sentence(draw, size, 10_000).split()
+        places = [*itertools.combinations(range(size), 1), *itertools.combinations(range(size), 2)]
+        texts = [" ".join(["before", *("other" if i in gone else w for i, w in enumerate(item)), "after"])
+                 for gone in places]
+        got = list(decontamination.SeedIndex([1], [" ".join(item)]).leaks(pa.array(texts)))
+        assert sorted(got) == [(i, 0, 1, size, size - len(gone)) for i, gone in enumerate(places)]
+
+
+def test_the_longest_run_with_enough_equal_words():
+    draw = np.random.default_rng(1)
+    for _ in range(300):
+        equal = draw.random(draw.integers(0, 30)) < 0.7
+        runs = [(a, b) for a in range(len(equal)) for b in range(a + 1, len(equal) + 1)
+                if 5 * equal[a:b].sum() >= 4 * (b - a)]
+        start, end = decontamination.longest(equal)
+        assert end - start == max((b - a for a, b in runs), default=0)
+        assert start == end or (start, end) in runs
+    assert decontamination.longest(np.arange(40) % 5 != 4) == (0, 40)
+
+
 @pytest.mark.parametrize("block", [decontamination.BLOCK_BYTES, 100])
 def test_leaks_are_found_with_words_replaced(spark, documents, odd_rows, monkeypatch, block):
     monkeypatch.setattr(decontamination, "BLOCK_BYTES", block)
