@@ -1,8 +1,8 @@
 """Rule-based quality filter: base rules, then a hashed n-gram log-likelihood ratio.
 
-Two multinomials over hashed byte n-grams are estimated: one from trusted documents (a
-bounded sample of texts labelled good), one from the whole raw corpus. A text's score is
-the mean log ratio of its n-grams' probabilities; texts below a fixed threshold go.
+Two multinomials over hashed byte n-grams are estimated: one from all trusted documents
+(those labelled good), one from the whole raw corpus. A text's score is the mean log ratio
+of its n-grams' probabilities; texts below a fixed threshold go.
 """
 
 from __future__ import annotations
@@ -14,7 +14,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fareway.llm.samples import labelled
 from fareway.llm.words import BLANKS, Words, byte_flags, repeated, slices, totals
 
 GRAM = 4
@@ -85,8 +84,9 @@ def judge(docs: DataFrame, labels: DataFrame, threshold: float = THRESHOLD) -> D
     quality = 1; without any, only the base rules decide. A null text is empty and fails.
     Repeated rows and null ids keep a row each; other columns are ignored.
     """
-    trusted = gram_counts(labelled(docs, labels, "quality", where=F.col("quality") == 1))
-    ratios = log_ratios(trusted, gram_counts(docs))
+    # Texts outgrow a sort's memory long before the ids of one partition outgrow a hash table.
+    good = labels.where("quality = 1").select("doc_id").hint("shuffle_hash")
+    ratios = log_ratios(gram_counts(docs.join(good, "doc_id", "left_semi")), gram_counts(docs))
     shared = docs.sparkSession.sparkContext.broadcast(ratios)
     symbol, blank = byte_flags(SYMBOLS), byte_flags(BLANKS)
 

@@ -40,6 +40,17 @@ def test_quality_rules_measure_and_drop_noise(documents, odd_rows, labels):
     assert quality_rules.judge(documents([]), labels([])).count() == 0
 
 
+def test_all_trusted_documents_count(spark):
+    # Each of 60 documents has letters of its own, among many common ones; all are labelled good.
+    draw = random.Random(14)
+    own = [(i, " ".join("".join(chr(0x4E00 + 100 * i + draw.randrange(3)) for _ in range(4)) for _ in range(60)))
+           for i in range(60)]
+    common = spark.range(100, 40_100).selectExpr("id AS doc_id", "'the same few common words' AS text")
+    docs = spark.createDataFrame(own, "doc_id long, text string").unionAll(common)
+    got = quality_rules.judge(docs, docs.selectExpr("doc_id", "1 AS quality")).where("doc_id < 60").collect()
+    assert len(got) == 60 and all(r.kept for r in got)
+
+
 def test_a_factorization_machine_learns_what_single_terms_do_not_tell():
     # Label 1 only if both or neither of two terms are there: no additive weights can tell.
     draw = np.random.default_rng(0)
