@@ -109,7 +109,7 @@ def test_leaks_are_found_wherever_one_or_two_words_are_replaced():
         places = [*itertools.combinations(range(size), 1), *itertools.combinations(range(size), 2)]
         texts = [" ".join(["before", *("other" if i in gone else w for i, w in enumerate(item)), "after"])
                  for gone in places]
-        got = list(decontamination.SeedIndex([1], [" ".join(item)]).leaks(pa.array(texts)))
+        got = list(decontamination.SeedIndex([[1]], [" ".join(item)]).leaks(pa.array(texts)))
         assert sorted(got) == [(i, 0, 1, size, size - len(gone)) for i, gone in enumerate(places)]
 
 
@@ -139,11 +139,23 @@ def test_leaks_are_found_with_words_replaced(spark, documents, odd_rows, monkeyp
             words[at] = "other"
         rows.append((100 + i, " ".join([sentence(draw, 10 * i), *words, sentence(draw, 5)]).upper()))
     got = decontamination.find_leaks(documents(rows), benchmark).collect()
-    assert {(r.doc_id, r.item_id) for r in got} == {(100 + i, i) for i in range(8)}
-    assert all(abs(r.first_word - 10 * (r.item_id)) < 12 and r.n_equal >= 0.8 * r.n_words for r in got)
+    assert sorted((r.doc_id, r.item_id) for r in got) == sorted([*((100 + i, i) for i in range(8)), (100, 50)])
+    assert all(abs(r.first_word - 10 * (r.doc_id - 100)) < 12 and r.n_equal >= 0.8 * r.n_words for r in got)
     assert decontamination.find_leaks(documents([]), benchmark).count() == 0
 
 
+def test_short_items_are_found_whole_and_under_every_id(spark, documents):
+    benchmark = spark.createDataFrame(
+        [(1, "who wrote it"), (2, "who wrote it"), (2, "who wrote it"), (3, "Who  wrote IT"), (4, "it"), (5, " "),
+         (6, "a b c d e f g h i j k"), (None, "no id")], "item_id long, text string")
+    rows = [(10, "so who wrote it and who wrote it"), (11, "who wrote"), (12, "it then"), (13, "no id"),
+            (14, "x a b c d e f g h i j k"), (15, "a b c d e other g h i j k"), (16, None)]
+    got = [tuple(r) for r in decontamination.find_leaks(documents(rows), benchmark).collect()]
+    assert sorted(got, key=str) == sorted(
+        [*((10, i, 1, 3, 3) for i in (1, 2, 3)), (10, 4, 3, 1, 1), (12, 4, 0, 1, 1), (13, None, 0, 2, 2),
+         (14, 6, 1, 11, 11)], key=str)
+
+
 def test_neighbours_on_the_curve_are_neighbours_in_the_grid():
     index = hilbert_shards.curve(3, 4)
     assert sorted(index) == list(range(16 ** 3))
