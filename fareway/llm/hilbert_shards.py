@@ -7,13 +7,19 @@ then covers a compact block of the grid, with a narrow range of every column.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
-from pyspark.sql import Column, DataFrame, Window
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 CELL_BITS = 4
 """Each column is cut into 2 ** CELL_BITS cells."""
 
+STEPS = 1024
+"""A string column's cell bounds are off by less than one in so many rows."""
+
 SPREAD = 64
 """Parts into which each grid cell's documents are dealt while they are numbered."""
 
@@ -46,12 +52,29 @@ def curve(dimensions: int, bits: int) -> np.ndarray:
     return index
 
 
-def numeric(docs: DataFrame, name: str) -> Column:
-    """A number in the column's own order; strings by their first seven bytes."""
-    if dict(docs.dtypes)[name] != "string":
-        return F.col(name).cast("double")
-    head = F.hex(F.substring(F.encode(F.col(name), "UTF-8"), 1, 7))
-    return F.conv(F.rpad(head, 14, "0"), 16, 10).cast("double")
+def string_bounds(docs: DataFrame, name: str, rows: int, shares: list[float]) -> list[str]:
+    """The strings at these shares of the column's `rows` values, in byte order of the whole strings."""
+    step = rows / STEPS
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        value, n = None, 0
+        for batch in batches:
+            marks = []
+            for value, more in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
+                n += more
+                if n >= step:
+                    marks.append((value, n))
+                    n = 0
+            yield pa.RecordBatch.from_arrays([pa.array([v for v, _ in marks], pa.string()),
+                                              pa.array([n for _, n in marks], pa.int64())], names=["value", "n"])
+        if n:
+            yield pa.RecordBatch.from_arrays([pa.array([value], pa.string()), pa.array([n], pa.int64())],
+                                             names=["value", "n"])
+
+    counts = docs.where(F.col(name).isNotNull()).groupBy(F.col(name).alias("value")).agg(F.count("*").alias("n"))
+    marks = sorted(tuple(r) for r in counts.orderBy("value").mapInArrow(run, "value string, n long").collect())
+    reached = np.cumsum([n for _, n in marks])
+    return [marks[i][0] for i in np.searchsorted(reached, np.array(shares) * rows)] if marks else []
 
 
 def shard(docs: DataFrame, shards: int = 8, columns: tuple[str, ...] = ("source", "lang", "n_chars")) -> DataFrame:
@@ -65,14 +88,17 @@ def shard(docs: DataFrame, shards: int = 8, columns: tuple[str, ...] = ("source"
     """
     cells = 1 << CELL_BITS
     steps = [i / cells for i in range(1, cells)]
-    numbers = docs.select(*(numeric(docs, name).alias(f"c{i}") for i, name in enumerate(columns)))
-    row = numbers.agg(*(F.percentile_approx(f"c{i}", steps, 10_000).alias(f"c{i}") for i in range(len(columns)))).first()
+    strings = {name for name, kind in docs.dtypes if kind == "string"}
+    values = {name: F.col(name) if name in strings else F.col(name).cast("double") for name in columns}
+    row = docs.agg(*(F.count(name) if name in strings else F.percentile_approx(values[name], steps, 10_000)
+                     for name in columns)).first()
 
     grid = F.lit(0)
     for i, name in enumerate(columns):
         cell = F.lit(0)
-        for bound in sorted(set(row[i] or [])):
-            cell = cell + F.when(numeric(docs, name) >= bound, 1).otherwise(0)
+        bounds = string_bounds(docs, name, row[i], steps) if name in strings else row[i]
+        for bound in sorted(set(bounds or [])):
+            cell = cell + F.when(values[name] >= F.lit(bound), 1).otherwise(0)
         grid = grid * cells + cell
     text = F.coalesce("text", F.lit(""))
     place = [F.element_at(F.lit(curve(len(columns), CELL_BITS)), grid + 1).alias("curve"),

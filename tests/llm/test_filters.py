@@ -5,6 +5,7 @@ import re
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 from texts import sentence
 
 from fareway.llm import decontamination, hilbert_shards, language_id, quality_rules, site_quality, toxicity
@@ -175,6 +176,16 @@ def test_shards_are_equal_and_numbered_without_gaps(documents, odd_rows):
     assert hilbert_shards.shard(documents([])).count() == 0
 
 
+def test_a_shared_beginning_of_sources_changes_nothing(documents):
+    rows = [(i, "t" * (i % 50)) for i in range(320)]
+    docs = documents(rows).withColumn("source", F.format_string("%02d", F.col("doc_id") % 16))
+    long = docs.withColumn("source", F.concat(F.lit("https://www.example.org/"), "source"))
+    short, got = ({r.doc_id: r.curve for r in hilbert_shards.shard(d, columns=("source",)).collect()}
+                  for d in (docs, long))
+    assert got == short and len(set(got.values())) == 15
+    assert all(got[i] == got[i % 16] for i in got)
+
+
 def test_sparse_places_say_little_and_noise_goes(documents, odd_rows, labels):
     draw = random.Random(11)
     good = [(i, sentence(draw, 80)) for i in range(100, 300)]
