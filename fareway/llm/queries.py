@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fareway.llm import (byte_bpe, decontamination, hilbert_shards, language_id, near_duplicates, quality_rules,
-                         repeated_passages, site_quality, token_counts, toxicity)
+                         repeated_passages, sequence_packing, site_quality, token_counts, toxicity)
 from fareway.sources.tables import read_table
 
 
@@ -74,3 +74,10 @@ def document_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document without the 50-word passages that an earlier document has too, as digests."""
     return repeated_passages.remove(read_table(spark, tables_dir, "documents"))
+
+
+def document_packing(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's place in training sequences of 4,096 tokens, with a checksum of its ids."""
+    pieces = sequence_packing.cut(read_table(spark, tables_dir, "documents"), tokenizer_file("word_bpe_49k.json"))
+    return sequence_packing.place(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")).select(
+        "doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset")
