@@ -1,15 +1,17 @@
-"""The text operators over the `documents` table, one function of (spark, tables_dir) each."""
+"""The operators over the `documents` and `embeddings` tables, one function of (spark, tables_dir) each."""
 
 from __future__ import annotations
 
+import hashlib
 import os
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fareway.llm import (byte_bpe, decontamination, hilbert_shards, language_id, near_duplicates, quality_rules,
-                         repeated_passages, sequence_packing, site_quality, token_counts, toxicity)
+from fareway.llm import (byte_bpe, centroid_clusters, decontamination, embedding_whitening, hilbert_shards, language_id,
+                         near_duplicates, quality_rules, repeated_passages, sequence_packing, site_quality, token_counts,
+                         toxicity)
 from fareway.sources.tables import read_table
 
 
@@ -81,3 +83,23 @@ def document_packing(spark: SparkSession, tables_dir: str) -> DataFrame:
     pieces = sequence_packing.cut(read_table(spark, tables_dir, "documents"), tokenizer_file("word_bpe_49k.json"))
     return sequence_packing.place(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")).select(
         "doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset")
+
+
+def embedding_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Eight clusters of all embeddings, with how tight each is and a digest of its centroid."""
+    rows, centroids = centroid_clusters.cluster(read_table(spark, tables_dir, "embeddings"))
+    sums = dict(rows.groupBy("cluster").agg(F.sum("distance")).collect())
+    digests = [hashlib.sha256(",".join(map(str, c)).encode()).hexdigest() for c in centroids]
+    own = F.get(F.lit([sums.get(i, 0) for i in range(len(centroids))]).cast("array<long>"), "cluster")
+    return rows.select("vec_id", "cluster", "distance", own.alias("cluster_inertia"),
+                       F.lit(sum(sums.values())).cast("long").alias("inertia"),
+                       F.get(F.lit(digests).cast("array<string>"), "cluster").alias("centroid_sha256"))
+
+
+def embedding_components(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All embeddings along their 32 leading principal components, scaled to unit variance: a row for each."""
+    rows, fit = embedding_whitening.whiten(read_table(spark, tables_dir, "embeddings"))
+    return (rows.select("vec_id", "deviation", F.posexplode("whitened").alias("place", "whitened"))
+            .select("vec_id", (F.col("place") + 1).alias("component"), F.lit(fit.n).cast("long").alias("n"), "deviation",
+                    "whitened", F.get(F.lit(fit.explained).cast("array<double>"), "place").alias("explained"),
+                    F.lit(fit.identity_error).alias("identity_error")))
