@@ -9,16 +9,17 @@ scheduler or notebook calls; the logic lives in ``plans``, ``operators``,
 
 from __future__ import annotations
 
+import datetime as dt
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-import logging
-
 from fareway.functions.calendar import utc_date, with_time_fields
 from fareway.functions.predicates import any_zero, in_hours
 from fareway.operators import cleaning, duplicates, profile, sketches
 from fareway.ml import features
-from fareway.plans import areas, jobs, modelling, monitoring, questions, summaries
+from fareway.plans import areas, audits, jobs, modelling, monitoring, questions, summaries
 from fareway.schema import TRIP_SCHEMA
 from fareway.session import fresh_dir
 from fareway.sources import csv, feed
@@ -267,6 +268,16 @@ def approx_distinct_drivers_per_day(spark: SparkSession, tables_dir: str) -> Dat
     )
 
 
+def approx_drivers_by_date_range(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated distinct drivers between each two pickup dates, from one stored sketch per date."""
+    path = fresh_dir(spark, "daily-drivers")
+    dated = T.trips(spark, tables_dir).select(utc_date("pickup_datetime").alias("pickup_date"), "hack_license")
+    sketches.add_daily_sketches(dated, "pickup_date", "hack_license", path)
+    ranges = sketches.approx_distinct_in_ranges(spark, path)
+    return ranges.select(F.col("first_day").alias("first_date"), F.col("last_day").alias("last_date"),
+                         F.col("approx_distinct").alias("approx_drivers"))
+
+
 def approx_distance_quantiles_by_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate median, 90th and 99th percentile distance per tariff code."""
     return sketches.approx_quantiles_by(
@@ -351,6 +362,11 @@ def rate_forest_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     return modelling.single_model(spark, T.trips(spark, tables_dir), "classification", "forest")
 
 
+def duration_forest_tuning(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Four sizes of the duration forest compared by cross-validation; the best one is saved and scored."""
+    return modelling.duration_forest_tuning(spark, T.trips(spark, tables_dir), fresh_dir(spark, "duration-forest"))
+
+
 def score_holdout(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hold-out duration rows with the linear model's prediction."""
     return modelling.score_holdout(T.trips(spark, tables_dir))
@@ -399,6 +415,29 @@ def area_travel_times(spark: SparkSession, tables_dir: str) -> DataFrame:
     return areas.area_travel_times(cleaning.clean(T.trips(spark, tables_dir)))
 
 
+def demand_forecast_backtest(spark: SparkSession, tables_dir: str, first_day: dt.date = dt.date(2024, 10, 25)) -> DataFrame:
+    """Forecast and actual hourly pickups of each city area in the week from ``first_day``."""
+    return areas.pickup_forecast(T.trips(spark, tables_dir), first_day)
+
+
+def busy_pickup_areas(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The city's natural pickup areas: busy grid cells joined to their busy neighbours."""
+    return areas.busy_pickup_areas(T.trips(spark, tables_dir))
+
+
+# Audits ---------------------------------------------------------------------
+
+
+def shared_licences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Licences in use in two cabs at the same time, with how often."""
+    return audits.shared_licences(T.trips(spark, tables_dir))
+
+
+def tariff_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per driver, trips charged at an airport or out-of-town tariff that went to no such place."""
+    return audits.tariff_audit(T.trips(spark, tables_dir), T.read_table(spark, tables_dir, "airport_zones"))
+
+
 # Monitoring and shifts -----------------------------------------------------
 
 

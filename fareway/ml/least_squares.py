@@ -12,7 +12,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -43,3 +43,11 @@ def least_squares(df: DataFrame, features: Sequence[str], label: str) -> dict[st
 def coefficients_frame(spark: SparkSession, fit: dict[str, float]) -> DataFrame:
     """The fit as rows of ``term, coefficient``."""
     return spark.createDataFrame(list(fit.items()), "term string, coefficient double")
+
+
+def predicted(fit: dict[str, float], features: Sequence[str]) -> Column:
+    """The fit's prediction from the feature columns."""
+    out = F.lit(fit["intercept"])
+    for name in features:
+        out = out + F.lit(fit[name]) * F.col(name)
+    return out

@@ -27,14 +27,19 @@ REGRESSION_METRICS = ["rmse", "r2"]
 CLASSIFICATION_METRICS = ["accuracy", "weighted_f1", "weighted_precision", "weighted_recall"]
 
 
+def forest_regressor(trees: int = 20, depth: int = 5, seed: int = SEED) -> RandomForestRegressor:
+    """A forest on bootstrap samples whose splits choose among a third of the features."""
+    return RandomForestRegressor(
+        numTrees=trees, maxDepth=depth, maxBins=32, featureSubsetStrategy="onethird", bootstrap=True, seed=seed
+    )
+
+
 def regressors(seed: int = SEED) -> dict[str, Callable[[], object]]:
     """Linear (OLS), tree (depth 5, 32 bins, variance) and forest (20 trees)."""
     return {
         "linear": lambda: LinearRegression(regParam=0.0, elasticNetParam=0.0, fitIntercept=True, solver="auto"),
         "tree": lambda: DecisionTreeRegressor(maxDepth=5, maxBins=32, impurity="variance", seed=seed),
-        "forest": lambda: RandomForestRegressor(
-            numTrees=20, maxDepth=5, maxBins=32, featureSubsetStrategy="onethird", bootstrap=True, seed=seed
-        ),
+        "forest": lambda: forest_regressor(seed=seed),
     }
 
 
@@ -49,17 +54,26 @@ def classifiers(seed: int = SEED) -> dict[str, Callable[[], object]]:
     }
 
 
+# Training rows are laid out in at least so many partitions of at most about so many rows.
 TRAINING_PARTITIONS = 32
+ROWS_PER_PARTITION = 1_000_000
+
+
+def training_partitions(trips: DataFrame) -> int:
+    """Partitions for training sets made from ``trips``; follows from their number alone.
+
+    Counting a Parquet table reads its footers, not its rows.
+    """
+    return max(TRAINING_PARTITIONS, -(-trips.count() // ROWS_PER_PARTITION))
 
 
-def laid_out(df: DataFrame, partitions: int = TRAINING_PARTITIONS) -> DataFrame:
+def laid_out(df: DataFrame, partitions: int) -> DataFrame:
     """The rows in a layout that depends on their values alone.
 
     Forests draw their samples per partition, so the same rows laid out
     differently give different trees. Here a row's partition comes from its
     hash, and rows are sorted within partitions: the same rows, seed and
-    ``partitions`` give the same model on any cluster. Raise ``partitions``
-    for training sets beyond a few hundred million rows.
+    ``partitions`` give the same model on any cluster.
     """
     row = F.xxhash64(*df.columns)
     return df.repartition(partitions, row).sortWithinPartitions(row, *df.columns)

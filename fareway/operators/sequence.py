@@ -1,4 +1,4 @@
-"""Per-key ordered scans (previous value, running sum), safe against hot keys.
+"""Per-key ordered scans (previous value, running sum and maximum), safe against hot keys.
 
 A plain ``lag`` or running ``sum`` over ``Window.partitionBy(key)`` sends
 every row of a key to one task. Meter feeds have a shared default licence
@@ -33,10 +33,13 @@ from fareway.session import stored
 HOT_MIN_ROWS = 100_000
 
 
-def segments(df: DataFrame, key: str, order: Sequence[str], hot_min_rows: int = HOT_MIN_ROWS) -> tuple[DataFrame, Column | None]:
+def segments(
+    df: DataFrame, key: str, order: Sequence[str], hot_min_rows: int = HOT_MIN_ROWS, split_ties: bool = True
+) -> tuple[DataFrame, Column | None]:
     """``df`` with ``_segment`` and ``_carrier`` columns, and the test for rows of hot keys (None: there are none).
 
-    Segments of a key ascend with its order.
+    Segments of a key ascend with its order. Without ``split_ties``, rows of a
+    key that are equal in ``order`` share a segment.
     """
     hot = df.groupBy(key).count().where(F.col("count") >= hot_min_rows)
     hot_rows = hot.agg(F.sum("count")).first()[0]
@@ -44,11 +47,11 @@ def segments(df: DataFrame, key: str, order: Sequence[str], hot_min_rows: int =
         return df.withColumns({"_segment": F.lit(0), "_carrier": F.lit(0)}), None
     keys = bounded_broadcast(hot.select(F.col(key).alias("_hot")))
     is_hot = F.col(key).eqNullSafe(F.col("_hot"))
-    ranges = [F.col(c).asc_nulls_first() for c in (key, *order)]
+    ranges = [F.col(c).asc_nulls_first() for c in (key, *order)] + [F.col("_row")] * split_ties
     split = (
         df.join(keys, is_hot, "left_semi")
         .withColumn("_row", F.monotonically_increasing_id())
-        .repartitionByRange(math.ceil(2 * hot_rows / hot_min_rows), *ranges, F.col("_row"))
+        .repartitionByRange(math.ceil(2 * hot_rows / hot_min_rows), *ranges)
         .withColumn("_segment", F.spark_partition_id() + 1)
         .drop("_row")
     )
@@ -170,3 +173,63 @@ def with_previous_max(
         .where(F.col("_carrier") == 0)
         .drop("_segment", "_carrier")
     )
+
+
+def with_max_of_others(
+    df: DataFrame,
+    key: str,
+    at: str,
+    group: str,
+    value: str,
+    out: str = "max_of_others",
+    *,
+    hot_min_rows: int = HOT_MIN_ROWS,
+) -> DataFrame:
+    """Adds ``out``: the largest ``value`` of another ``group`` among the key's rows up to this one's ``at``.
+
+    Rows with the same ``at`` count, whatever their order. No pair of rows is
+    compared: the scan carries the largest value so far with its group, and
+    the largest value of all other groups. ``group`` and ``value`` must not be
+    null. Rows of one key and ``at`` stay in one task, so aggregate them first
+    where they may be very many. Hot keys are handled as in
+    :func:`with_previous_value`.
+    """
+    top = F.struct(F.col(value).alias("value"), F.col(group).alias("group"))
+    base, is_hot = segments(df, key, [at], hot_min_rows, split_ties=False)
+    # _top is the row's own value; _rest, of a carrier row, the largest one of other groups.
+    rows = base.withColumns({"_top": top, "_rest": F.lit(None).cast(df.schema[value].dataType)})
+    if is_hot is not None:
+        groups = base.where(is_hot).groupBy(key, "_segment", group).agg(F.max(value).alias(value)).withColumn("_top", top)
+        ranked = F.row_number().over(Window.partitionBy(key, "_segment").orderBy(F.desc("_top")))
+        ends = (
+            groups.withColumn("_rank", ranked).where(F.col("_rank") <= 2)
+            .groupBy(key, "_segment")
+            .agg(F.max("_top").alias("_top"), F.max(F.when(F.col("_rank") == 2, F.col(value))).alias("_rest"))
+        )
+        before = Window.partitionBy(key).orderBy("_segment").rowsBetween(Window.unboundedPreceding, -1)
+        carriers = (
+            _with_rest(ends, before)
+            .select(key, "_segment", F.max("_top").over(before).alias("_top"), F.max("_rest").over(before).alias("_rest"))
+            .where(F.col("_top").isNotNull())
+            .withColumn("_carrier", F.lit(1))
+        )
+        rows = rows.unionByName(carriers, allowMissingColumns=True)
+    earlier = _segment_window(key, [at, "_top"]).rowsBetween(Window.unboundedPreceding, -1)
+    so_far = _segment_window(key, [at]).rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    return (
+        _with_rest(rows, earlier)
+        .withColumns({"_top": F.max("_top").over(so_far), "_rest": F.max("_rest").over(so_far)})
+        .where(F.col("_carrier") == 0)
+        .withColumn(out, F.when(F.col("_top.group") == F.col(group), F.col("_rest")).otherwise(F.col("_top.value")))
+        .drop("_segment", "_carrier", "_top", "_rest")
+    )
+
+
+def _with_rest(rows: DataFrame, earlier) -> DataFrame:
+    """``rows`` with the smaller of ``_top`` and the largest one before it, if of another group, merged into ``_rest``.
+
+    The running maximum of ``_rest`` is then the largest value of all groups
+    but the leading one: each value either met a larger leader or lost the lead.
+    """
+    beaten = F.when(F.col("_top.group") != F.col("_lead.group"), F.least("_top.value", "_lead.value"))
+    return rows.withColumn("_lead", F.max("_top").over(earlier)).withColumn("_rest", F.greatest("_rest", beaten)).drop("_lead")

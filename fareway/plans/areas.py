@@ -2,13 +2,21 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import logging
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fareway.functions.calendar import utc_hour
+from fareway.functions.predicates import in_box
 from fareway.operators.relational import bounded_broadcast
+from fareway.schema import CITY_BOX
+from fareway.session import stored
 from fareway.sqltext import CLEAN_SQL, PICKUP_UTC
 
+log = logging.getLogger(__name__)
+
 BOUNDS = ["min_longitude", "max_longitude", "min_latitude", "max_latitude"]
 
 
@@ -50,13 +58,17 @@ def airport_trip_share(trips: DataFrame, zones: DataFrame) -> DataFrame:
     )
 
 
+def cell(coordinate: str) -> Column:
+    """The hundredth of a degree that a coordinate falls in, as a whole number."""
+    return F.floor(F.col(coordinate) * F.lit(100.0)).cast("int")
+
+
 def area_travel_times(trips: DataFrame) -> DataFrame:
     """Per pickup and dropoff area (hundredths of a degree): trips, exact median duration, mean distance.
 
     The median counts equal durations together, so a busy pair of areas costs
     one entry per distinct second.
     """
-    cell = lambda c: F.floor(F.col(c) * F.lit(100.0)).cast("int")
     cells = {
         f"{point}_{short}_cell": cell(f"{point}_{axis}")
         for point in ("pickup", "dropoff")
@@ -73,6 +85,86 @@ def area_travel_times(trips: DataFrame) -> DataFrame:
     )
 
 
+HOURS = 168
+WEEKS = 3
+
+
+def pickup_forecast(trips: DataFrame, first_day: dt.date) -> DataFrame:
+    """Forecast and actual pickups of each city area and hour of the week that begins on ``first_day``.
+
+    The forecast is the mean of the same hour one, two and three weeks before.
+    An area (hundredths of a degree) with any pickup in those four weeks has a
+    row for each of the week's 168 hours, in UTC; hours without pickups count
+    as 0. Logs the mean absolute error over all rows.
+
+    An hour's place in the week is the same in all four weeks, so trips are
+    aggregated once, to at most 168 rows an area.
+    """
+    start = int(dt.datetime(first_day.year, first_day.month, first_day.day, tzinfo=dt.timezone.utc).timestamp()) // 3600
+    hour = F.floor(F.unix_seconds("pickup_datetime") / 3600) - start
+    areas = {"lon_cell": cell("pickup_longitude"), "lat_cell": cell("pickup_latitude")}
+    since, until = (F.timestamp_seconds(F.lit(3600 * (start + h))) for h in (-WEEKS * HOURS, HOURS))
+    counts = (
+        trips.where((F.col("pickup_datetime") >= since) & (F.col("pickup_datetime") < until))
+        .where(in_box([("pickup_longitude", "pickup_latitude")]))
+        .select(*[c.alias(name) for name, c in areas.items()], hour.alias("hour"))
+        .groupBy("lon_cell", "lat_cell", F.pmod("hour", F.lit(HOURS)).cast("int").alias("slot"))
+        .agg(F.count_if(F.col("hour") >= 0).alias("trips"), F.count_if(F.col("hour") < 0).alias("earlier"))
+    )
+    counts = stored(counts, "pickup-counts")
+    slots = counts.select("lon_cell", "lat_cell").distinct().withColumn("slot", F.explode(F.sequence(F.lit(0), F.lit(HOURS - 1))))
+    rows = slots.join(counts, ["lon_cell", "lat_cell", "slot"], "left").select(
+        "lon_cell",
+        "lat_cell",
+        F.timestamp_seconds(F.lit(3600) * (F.lit(start) + F.col("slot"))).alias("hour_start"),
+        F.coalesce("trips", F.lit(0).cast("long")).alias("trips"),
+        (F.coalesce("earlier", F.lit(0)) / F.lit(WEEKS)).alias("forecast"),
+    )
+    # Hours without a count have no error, so the few stored counts are enough.
+    errors = counts.agg(F.sum(F.abs(F.col("trips") - F.col("earlier") / WEEKS)), F.countDistinct("lon_cell", "lat_cell")).first()
+    if errors[1]:
+        log.info("mean absolute error of the forecast: %.3f pickups an hour", errors[0] / (errors[1] * HOURS))
+    return rows
+
+
+# One cell in so many trips makes an area busy.
+BUSY_SHARE = 2_000
+
+
+def busy_pickup_areas(trips: DataFrame, cells_per_degree: float = 500.0, share: int = BUSY_SHARE) -> DataFrame:
+    """Busy grid cells, joined with all busy cells that a chain of neighbours links to them.
+
+    A cell is busy if it holds at least one in ``share`` of the pickups in the
+    city box, so there are at most ``share`` busy cells, whatever the number
+    of trips; only they reach the driver, where the chains are followed.
+    Corners count as neighbours. An area is named by its cell with the most
+    trips, ties going to the smallest longitude, then latitude.
+    """
+    counts = (
+        trips.where(in_box([("pickup_longitude", "pickup_latitude")]))
+        .select(*[F.floor(F.col(f"pickup_{axis}") * F.lit(cells_per_degree)).cast("int").alias(name)
+                  for name, axis in (("lon_cell", "longitude"), ("lat_cell", "latitude"))])
+        .groupBy("lon_cell", "lat_cell").agg(F.count(F.lit(1)).alias("trips"))
+    )
+    counts = stored(counts, "pickup-cells")
+    total = counts.agg(F.sum("trips")).first()[0] or 0
+    busy = {(r.lon_cell, r.lat_cell): r.trips for r in counts.where(F.col("trips") * share >= total).collect()}
+    rows, left = [], set(busy)
+    while left:
+        area, edge = [], [left.pop()]
+        while edge:
+            lon, lat = edge.pop()
+            area.append((lon, lat))
+            near = left & {(lon + i, lat + j) for i in (-1, 0, 1) for j in (-1, 0, 1)}
+            left -= near
+            edge += near
+        centre = min(area, key=lambda c: (-busy[c], c))
+        trips_inside = sum(busy[c] for c in area)
+        rows += [(*c, busy[c], *centre, len(area), trips_inside) for c in area]
+    schema = ("lon_cell int, lat_cell int, trips long, area_lon_cell int, area_lat_cell int, area_cells long, area_trips long")
+    return trips.sparkSession.createDataFrame(rows, schema)
+
+
 # Expected-result SQL (DuckDB).
 
 
@@ -100,3 +192,39 @@ SELECT floor(pickup_longitude * 100.0::DOUBLE)::INT AS pickup_lon_cell, floor(pi
 FROM trips WHERE {CLEAN_SQL}
 GROUP BY 1, 2, 3, 4
 """
+
+_PICKUP_IN_BOX = (
+    f"NOT isnan(pickup_longitude) AND NOT isnan(pickup_latitude) "
+    f"AND pickup_longitude BETWEEN {CITY_BOX['lon_min']} AND {CITY_BOX['lon_max']} "
+    f"AND pickup_latitude BETWEEN {CITY_BOX['lat_min']} AND {CITY_BOX['lat_max']}"
+)
+
+# For the week from 2024-10-25.
+PICKUP_FORECAST_SQL = f"""
+WITH t AS (SELECT floor(pickup_longitude * 100.0::DOUBLE)::INT AS lon_cell, floor(pickup_latitude * 100.0::DOUBLE)::INT AS lat_cell,
+                  date_trunc('hour', {PICKUP_UTC}) AS h
+           FROM trips WHERE {_PICKUP_IN_BOX} AND {PICKUP_UTC} >= TIMESTAMP '2024-10-04' AND {PICKUP_UTC} < TIMESTAMP '2024-11-01'),
+c AS (SELECT lon_cell, lat_cell, h, count(*) AS n FROM t GROUP BY ALL),
+g AS (SELECT lon_cell, lat_cell, unnest(generate_series(TIMESTAMP '2024-10-25', TIMESTAMP '2024-10-31 23:00:00', INTERVAL 1 HOUR)) AS h
+      FROM (SELECT DISTINCT lon_cell, lat_cell FROM c))
+SELECT g.lon_cell, g.lat_cell, timezone('UTC', g.h) AS hour_start,
+       CAST(coalesce(sum(c.n) FILTER (c.h = g.h), 0) AS BIGINT) AS trips,
+       coalesce(sum(c.n) FILTER (c.h < g.h), 0) / 3.0::DOUBLE AS forecast
+FROM g LEFT JOIN c ON c.lon_cell = g.lon_cell AND c.lat_cell = g.lat_cell
+                  AND c.h IN (g.h, g.h - INTERVAL 7 DAY, g.h - INTERVAL 14 DAY, g.h - INTERVAL 21 DAY)
+GROUP BY ALL
+"""
+
+BUSY_PICKUP_AREAS_SQL = f"""
+WITH RECURSIVE c AS (SELECT floor(pickup_longitude * 500.0::DOUBLE)::INT AS lon, floor(pickup_latitude * 500.0::DOUBLE)::INT AS lat,
+                            count(*) AS n FROM trips WHERE {_PICKUP_IN_BOX} GROUP BY ALL),
+b AS (SELECT * FROM c WHERE n * 2000 >= (SELECT sum(n) FROM c)),
+r AS (SELECT lon, lat, lon AS to_lon, lat AS to_lat FROM b
+      UNION SELECT r.lon, r.lat, b.lon, b.lat FROM r JOIN b ON abs(b.lon - r.to_lon) <= 1 AND abs(b.lat - r.to_lat) <= 1),
+a AS (SELECT r.lon, r.lat, count(*) AS area_cells, CAST(sum(n) AS BIGINT) AS area_trips,
+             first(r.to_lon ORDER BY n DESC, r.to_lon, r.to_lat) AS area_lon_cell,
+             first(r.to_lat ORDER BY n DESC, r.to_lon, r.to_lat) AS area_lat_cell
+      FROM r JOIN b ON b.lon = r.to_lon AND b.lat = r.to_lat GROUP BY ALL)
+SELECT b.lon AS lon_cell, b.lat AS lat_cell, b.n AS trips, area_lon_cell, area_lat_cell, area_cells, area_trips
+FROM a JOIN b ON a.lon = b.lon AND a.lat = b.lat
+"""

@@ -10,6 +10,8 @@ from __future__ import annotations
 
 import logging
 
+from pyspark import StorageLevel
+from pyspark.ml.regression import RandomForestRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,6 +21,7 @@ from fareway.ml.features import DURATION_FEATURES, duration_features, rate_featu
 from fareway.ml.least_squares import coefficients_frame, least_squares
 from fareway.ml.metrics import classification_metrics, regression_metrics
 from fareway.ml.split import assign_side, side_counts
+from fareway.ml.tuning import cross_validate, with_fold
 from fareway.operators.cleaning import clean, funnel
 from fareway.schema import TRIP_COLUMNS
 
@@ -56,7 +59,7 @@ def single_model(spark: SparkSession, trips: DataFrame, task: str, name: str) ->
     sided = sided_trips(trips)
     rows = duration_rows(sided) if task == "regression" else rate_rows(sided)
     estimators = models.regressors() if task == "regression" else models.classifiers()
-    result = models.compare(spark, task, {name: estimators[name]}, rows)
+    result = models.compare(spark, task, {name: estimators[name]}, rows, models.training_partitions(trips))
     error = result.first()["error"]
     if error:
         raise RuntimeError(error)
@@ -71,17 +74,52 @@ def score_holdout(trips: DataFrame) -> DataFrame:
     """Hold-out duration rows with the linear model's prediction."""
     rows = duration_rows(sided_trips(trips))
     train, test = (rows.where(F.col("side") == side).drop("side") for side in ("train", "test"))
-    return models.score(models.fit(models.regressors()["linear"](), models.laid_out(train)), test)
+    train = models.laid_out(train, models.training_partitions(trips))
+    return models.score(models.fit(models.regressors()["linear"](), train), test)
 
 
 def compare_regressors(spark: SparkSession, trips: DataFrame) -> DataFrame:
     rows = duration_rows(sided_trips(trips))
-    return models.compare(spark, "regression", models.regressors(), rows).drop("train_rows", "test_rows")
+    return models.compare(spark, "regression", models.regressors(), rows, models.training_partitions(trips)).drop("train_rows", "test_rows")
 
 
 def compare_classifiers(spark: SparkSession, trips: DataFrame) -> DataFrame:
     rows = rate_rows(sided_trips(trips))
-    return models.compare(spark, "classification", models.classifiers(), rows).drop("train_rows", "test_rows")
+    return models.compare(spark, "classification", models.classifiers(), rows, models.training_partitions(trips)).drop("train_rows", "test_rows")
+
+
+# Trees and depth of the forests to choose from; of equally good ones, the first is taken.
+FOREST_SIZES = [(20, 5), (20, 10), (50, 5), (50, 10)]
+
+
+def duration_forest_tuning(
+    spark: SparkSession, trips: DataFrame, model_path: str, sizes: list[tuple[int, int]] = FOREST_SIZES, folds: int = 3
+) -> DataFrame:
+    """Chooses the duration forest's size by cross-validation and saves the chosen forest.
+
+    Only training rows take part in the choice. The best size is fitted again
+    on all of them and saved at ``model_path``, a new folder; the saved model
+    is loaded to score the hold-out rows. One row per size: trees, max_depth,
+    cv_rmse, chosen, and the hold-out rmse, r2 and mean absolute error of the
+    chosen one.
+    """
+    rows = with_fold(duration_rows(sided_trips(trips)), folds)
+    rows = models.laid_out(rows, models.training_partitions(trips)).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        train, test = (rows.where(F.col("side") == side).drop("side") for side in ("train", "test"))
+        candidates = [lambda trees=trees, depth=depth: models.forest_regressor(trees, depth) for trees, depth in sizes]
+        errors = cross_validate(candidates, train, folds)
+        best = errors.index(min(errors))
+        models.fit(candidates[best](), train.drop("fold")).save(model_path)
+        scored = models.score(RandomForestRegressionModel.load(model_path), test.drop("fold"))
+        quality = regression_metrics(scored).crossJoin(scored.agg(F.avg(F.abs(F.col("prediction") - F.col("label"))).alias("mae")))
+        held_out = quality.first()
+    finally:
+        rows.unpersist()
+    scores = (held_out["rmse"], held_out["r2"], held_out["mae"])
+    table = [(*size, errors[i], i == best, *(scores if i == best else (None,) * 3)) for i, size in enumerate(sizes)]
+    schema = "trees int, max_depth int, cv_rmse double, chosen boolean, holdout_rmse double, holdout_r2 double, holdout_mae double"
+    return spark.createDataFrame(table, schema)
 
 
 def duration_least_squares_fit(spark: SparkSession, trips: DataFrame) -> DataFrame:
@@ -124,13 +162,13 @@ def model_job(spark: SparkSession, trips: DataFrame) -> DataFrame:
     """
     for r in funnel(trips).collect():
         log.info("cleaning step %d %s: removed %d, remaining %d", r.step, r.rule, r.removed, r.remaining)
-    sided = sided_trips(trips)
+    sided, partitions = sided_trips(trips), models.training_partitions(trips)
     out = None
     for task, estimators, rows in (
         ("regression", models.regressors(), duration_rows(sided)),
         ("classification", models.classifiers(), rate_rows(sided)),
     ):
-        wide = models.compare(spark, task, estimators, rows)
+        wide = models.compare(spark, task, estimators, rows, partitions)
         sizes = wide.first()
         log.info("%s: %d training rows, %d hold-out rows", task, sizes["train_rows"], sizes["test_rows"])
         values = F.array(*[F.struct(F.lit(m).alias("metric"), F.col(m).alias("value")) for m in metric_names(task)])

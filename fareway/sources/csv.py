@@ -12,8 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from fareway.functions.cells import parse_cell
+from fareway.operators.relational import bounded_broadcast
 from fareway.schema import TRIP_COLUMNS, TRIP_SCHEMA
+from fareway.session import stored
+from fareway.sources.feed import evaluated_once, fields, is_data_line, line_text, typed_trip_columns
 
 
 def read_csv(
@@ -48,16 +50,30 @@ def write_csv(df: DataFrame, path: str, **options: str) -> None:
 
 
 def read_trips(spark: SparkSession, path: str) -> DataFrame:
-    """Trips from a CSV file, or from all files below a folder, by the strict cell rules of the feed.
+    """Trips from a CSV file, or from all files below a folder, by the line and cell rules of the feed.
 
-    The first line of every file is a header and is skipped whatever it says.
-    A cell that is empty or does not fit its column's type is null.
+    The first line of every file is a header and is skipped whatever it says,
+    also when it is blank. Fields are split at every comma; a field wrapped in
+    double quotes loses them. A cell that is empty or does not fit its
+    column's type is null.
+
+    The files are parsed once, into a table below the shared folder that all
+    later reads use. A large file is parsed by many tasks.
     """
-    text = T.StructType([T.StructField(c, T.StringType()) for c in TRIP_COLUMNS])
-    cells = read_csv(spark, path, text, recursiveFileLookup="true")
-    return cells.select(
-        *[parse_cell(F.when(F.col(f.name) != "", F.col(f.name)), f.dataType).alias(f.name) for f in TRIP_SCHEMA.fields]
+    lines = (
+        spark.read.option("lineSep", "\n").option("recursiveFileLookup", True).text(path)
+        .withColumns({
+            "_line": F.monotonically_increasing_id(),
+            # Only the part of a file that holds its first line names the file.
+            "_begins": F.when(F.col("_metadata.file_block_start") == 0, F.col("_metadata.file_path")),
+            "_text": line_text(F.col("value")),
+        })
     )
+    kept = [F.col("_line"), F.col("_begins"), is_data_line(F.lit(2), F.col("_text")).alias("_has_data")]
+    parsed = evaluated_once(lines.withColumn("_fields", fields(F.col("_text"))), kept + typed_trip_columns(F.col("_fields")))
+    rows = stored(parsed, "csv-trips")
+    headers = rows.where(F.col("_begins").isNotNull()).groupBy("_begins").agg(F.min("_line").alias("_line")).select("_line")
+    return rows.where("_has_data").join(bounded_broadcast(headers), "_line", "left_anti").select(*TRIP_COLUMNS)
 
 
 # Written for null cells so that they stay apart from empty strings on reading. No string

@@ -34,7 +34,7 @@ def is_data_line(line_no: Column, text: Column) -> Column:
 
 
 # A field that starts and ends with a double quote, between commas or line ends.
-_QUOTED_FIELD = r'(?<=^|,)"([^,]*)"(?=,|$)'
+_QUOTED_FIELD = r'(?<=^|,)"([^,]*)"(?=,|\z)'
 
 
 def fields(text: Column) -> Column:

@@ -27,23 +27,29 @@ from operator import and_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from fareway.functions.calendar import utc_date
+from fareway.functions.calendar import utc_date, utc_day_of_week, utc_hour
 from fareway.functions.numeric import mean_of_pair, round_half_up
 from fareway.functions.predicates import in_hours
-from fareway.operators.cleaning import funnel_steps, pass_counts
+from fareway.operators.cleaning import clean, funnel_steps, pass_counts
 from fareway.operators.relational import exclude, is_small
 from fareway.operators.sequence import with_previous_value
-from fareway.schema import DOUBLE_COLUMNS, TRIP_COLUMNS
+from fareway.ml.features import DURATION_FEATURES
+from fareway.ml.least_squares import predicted
+from fareway.schema import DOUBLE_COLUMNS, TRIP_COLUMNS, TRIP_SCHEMA
 from fareway.sources.feed import scan_feed
 
 log = logging.getLogger(__name__)
 
 PICKUP_POINT = ["pickup_longitude", "pickup_latitude"]
 
+# Folder columns of tables that micro-batches write by pickup date.
+MERGED_IN = [T.StructField("batch", T.LongType()), T.StructField("pday", T.DateType())]
 
-def _start(
+
+def start(
     df: DataFrame,
     checkpoint: str,
     *,
@@ -133,7 +139,7 @@ def changelog_sink(path: str, keys: Sequence[str] = (), compact_every: int = 100
 
 def start_ingest(lines: DataFrame, target: str, checkpoint: str, **kw) -> StreamingQuery:
     """Appends every parsed data line (with file name and line number) to ``target``."""
-    return _start(scan_feed(lines), checkpoint, path=target, **kw)
+    return start(scan_feed(lines), checkpoint, path=target, **kw)
 
 
 def _normalised_zero(c: str):
@@ -161,19 +167,42 @@ def start_dedup_merge(lines: DataFrame, target: str, checkpoint: str, **kw) -> S
         if batch_id > 0:
             dates = [r["pday"] for r in new.select("pday").distinct().collect()]
             dated = F.col("pday").isin([d for d in dates if d is not None])
-            older = batch.sparkSession.read.parquet(root).where(F.col("batch") < batch_id)
+            older = _merged(batch.sparkSession, root).where(F.col("batch") < batch_id)
             older = older.where(dated | F.col("pday").isNull() if None in dates else dated)
             known = older.select(*[F.col(c).alias(f"_{c}") for c in TRIP_COLUMNS])
             same = reduce(and_, [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in TRIP_COLUMNS])
             new = new.join(known, same, "left_anti")
         new.write.mode("overwrite").partitionBy("pday").parquet(f"{root}/batch={batch_id}")
 
-    return _start(parsed, checkpoint, sink=merge, **kw)
+    return start(parsed, checkpoint, sink=merge, **kw)
 
 
 def merged_trips(spark: SparkSession, target: str) -> DataFrame:
     """The records that :func:`start_dedup_merge` has written."""
-    return spark.read.parquet(target).select(*TRIP_COLUMNS)
+    return _merged(spark, target).select(*TRIP_COLUMNS)
+
+
+def _merged(spark: SparkSession, target: str) -> DataFrame:
+    # With a schema: micro-batches without new records leave folders without files.
+    return spark.read.schema(T.StructType([*TRIP_SCHEMA, *MERGED_IN])).parquet(target)
+
+
+def start_duration_scoring(lines: DataFrame, model: str, target: str, checkpoint: str, **kw) -> StreamingQuery:
+    """Appends the predicted duration of every usable arriving trip to ``target``.
+
+    ``model`` is a stored table of ``term, coefficient`` for the duration
+    features; it is read once, at the start, and never changed. Trips that the
+    cleaning rules would remove are not scored.
+    """
+    spark = lines.sparkSession
+    coefficients = {r.term: r.coefficient for r in spark.read.schema("term string, coefficient double").parquet(model).collect()}
+    trips = clean(scan_feed(lines)).withColumns(
+        {"pickup_hour": utc_hour("pickup_datetime"), "day_of_week": utc_day_of_week("pickup_datetime")}
+    )
+    scored = trips.select(
+        "file_name", "line_no", "pickup_datetime", "trip_time_in_secs", predicted(coefficients, DURATION_FEATURES).alias("prediction")
+    )
+    return start(scored, checkpoint, path=target, **kw)
 
 
 def start_hourly_counts(lines: DataFrame, target: str, checkpoint: str, allowance: str = "3 hours", **kw) -> StreamingQuery:
@@ -190,7 +219,7 @@ def start_hourly_counts(lines: DataFrame, target: str, checkpoint: str, allowanc
         .agg(F.count(F.lit(1)).alias("trips"))
         .select(F.col("window.start").alias("hour_start"), F.col("window.end").alias("hour_end"), "trips")
     )
-    return _start(counts, checkpoint, path=target, **kw)
+    return start(counts, checkpoint, path=target, **kw)
 
 
 # Running results -----------------------------------------------------------
@@ -204,7 +233,7 @@ def start_rush_hour_counts(lines: DataFrame, changelog: str, checkpoint: str, co
         .groupBy("pickup_longitude", "pickup_latitude")
         .agg(F.count(F.lit(1)).alias("count"))
     )
-    return _start(counts, checkpoint, sink=changelog_sink(changelog, PICKUP_POINT, compact_every), mode="update", **kw)
+    return start(counts, checkpoint, sink=changelog_sink(changelog, PICKUP_POINT, compact_every), mode="update", **kw)
 
 
 def rush_hour_counts(spark: SparkSession, changelog: str) -> DataFrame:
@@ -219,7 +248,7 @@ def start_vendor_sums(lines: DataFrame, changelog: str, checkpoint: str, compact
         F.sum("trip_distance").alias("distance_sum"),
         F.count("trip_distance").alias("distance_n"),
     )
-    return _start(sums, checkpoint, sink=changelog_sink(changelog, ["vendor_id"], compact_every), mode="update", **kw)
+    return start(sums, checkpoint, sink=changelog_sink(changelog, ["vendor_id"], compact_every), mode="update", **kw)
 
 
 def vendor_averages(spark: SparkSession, changelog: str) -> DataFrame:
@@ -235,7 +264,7 @@ def vendor_averages(spark: SparkSession, changelog: str) -> DataFrame:
 def start_cleaning_counts(lines: DataFrame, changelog: str, checkpoint: str, compact_every: int = 100, **kw) -> StreamingQuery:
     """Running counts of rows entering and of rows passing each cleaning rule cumulatively."""
     counts = scan_feed(lines).agg(*pass_counts())
-    return _start(counts, checkpoint, sink=changelog_sink(changelog, [], compact_every), mode="update", **kw)
+    return start(counts, checkpoint, sink=changelog_sink(changelog, [], compact_every), mode="update", **kw)
 
 
 def cleaning_funnel(spark: SparkSession, changelog: str) -> DataFrame:
@@ -279,6 +308,8 @@ def start_moving_distance(
     hist_root = history.rstrip("/")
     out_cols = ["file_name", "line_no", "hack_license"] + [c for c in TRIP_COLUMNS if c != "hack_license"]
     row_cols = out_cols + ["batch"]
+    # Micro-batches without trips leave folders without files, which have no schema of their own.
+    hist_schema = T.StructType([*parsed.schema, *MERGED_IN])
     key_cols = ["_knull", "_key"]
 
     def keyed(df: DataFrame) -> DataFrame:
@@ -316,7 +347,7 @@ def start_moving_distance(
         batch.withColumn("pday", utc_date("pickup_datetime")).write.mode("overwrite").partitionBy("pday").parquet(
             f"{hist_root}/batch={batch_id}"
         )
-        hist = spark.read.parquet(hist_root).where(F.col("batch") <= batch_id)
+        hist = spark.read.schema(hist_schema).parquet(hist_root).where(F.col("batch") <= batch_id)
         new = keyed(hist.where(F.col("batch") == batch_id))
         lo, undated_rows = new.agg(F.min("pday"), F.count_if(F.col("pday").isNull())).first()
         touched = new.select(*key_cols).distinct()
@@ -350,7 +381,7 @@ def start_moving_distance(
         if compact_every and batch_id > 0 and batch_id % compact_every == 0:
             compact_changelog(spark, changelog, ["file_name", "line_no"], batch_id)
 
-    return _start(parsed, checkpoint, sink=process, **kw)
+    return start(parsed, checkpoint, sink=process, **kw)
 
 
 def moving_distance(spark: SparkSession, changelog: str) -> DataFrame:

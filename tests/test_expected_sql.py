@@ -5,7 +5,7 @@ import pytest
 from fareway import analyses
 from fareway.functions import calendar
 from fareway.operators import cleaning, duplicates, profile
-from fareway.plans import areas, monitoring, questions, summaries
+from fareway.plans import areas, audits, monitoring, questions, summaries
 
 from helpers import assert_same_rows, register_views
 
@@ -47,6 +47,10 @@ CASES = {
     "rate_code_drift": (analyses.rate_code_drift, summaries.RATE_CODE_DRIFT_SQL, False),
     "airport_trip_share": (analyses.airport_trip_share, areas.AIRPORT_TRIP_SHARE_SQL, False),
     "area_travel_times": (analyses.area_travel_times, areas.AREA_TRAVEL_TIMES_SQL, False),
+    "demand_forecast_backtest": (analyses.demand_forecast_backtest, areas.PICKUP_FORECAST_SQL, False),
+    "busy_pickup_areas": (analyses.busy_pickup_areas, areas.BUSY_PICKUP_AREAS_SQL, False),
+    "shared_licences": (analyses.shared_licences, audits.SHARED_LICENCES_SQL, False),
+    "tariff_audit": (analyses.tariff_audit, audits.TARIFF_AUDIT_SQL, False),
     "vendor_cleaning_breakdown": (analyses.vendor_cleaning_breakdown, monitoring.VENDOR_CLEANING_BREAKDOWN_SQL, False),
     "implausible_trips": (analyses.implausible_trips, monitoring.IMPLAUSIBLE_TRIPS_SQL, False),
 }

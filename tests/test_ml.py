@@ -151,3 +151,37 @@ def test_tariff_model_scans_the_trips_twice(spark, trips):
     watched = trips.mapInArrow(counted, trips.schema)
     modelling.single_model(spark, watched, "classification", "tree").collect()
     assert read.value <= 2 * trips.count()
+
+
+def test_forest_size_is_chosen_on_training_rows_and_saved(spark, trips, tmp_path):
+    path = str(tmp_path / "forest")
+    sizes = [(2, 1), (3, 6), (3, 6)]
+    rows = modelling.duration_forest_tuning(spark, trips, path, sizes).collect()
+    assert [(r.trees, r.max_depth) for r in rows] == sizes
+    assert rows[1].cv_rmse == rows[2].cv_rmse < rows[0].cv_rmse  # of equal ones, the first is taken
+    assert [r.chosen for r in rows] == [False, True, False]
+    assert [r.holdout_rmse is None for r in rows] == [True, False, True]
+
+    from pyspark.ml.regression import RandomForestRegressionModel
+
+    test = modelling.duration_rows(modelling.sided_trips(trips)).where("side = 'test'")
+    scored = models.score(RandomForestRegressionModel.load(path), test)
+    errors = [(r.prediction - r.label) for r in scored.collect()]
+    assert rows[1].holdout_mae == pytest.approx(sum(map(abs, errors)) / len(errors))
+    assert rows[1].holdout_rmse == pytest.approx((sum(e * e for e in errors) / len(errors)) ** 0.5)
+
+
+def test_every_row_is_held_out_once(spark, trips):
+    from fareway.ml.tuning import with_fold
+
+    rows = modelling.duration_rows(modelling.sided_trips(trips))
+    folds = {r.fold: r["count"] for r in with_fold(rows, 3).groupBy("fold").count().collect()}
+    assert set(folds) == {0, 1, 2} and sum(folds.values()) == rows.count()
+    assert max(folds.values()) < 1.2 * min(folds.values())
+
+
+def test_partitions_follow_from_the_number_of_trips(spark, trips, monkeypatch):
+    assert models.training_partitions(trips) == 32
+    monkeypatch.setattr(models, "ROWS_PER_PARTITION", 100)
+    assert models.training_partitions(trips) == -(-trips.count() // 100)
+    assert models.training_partitions(trips.repartition(7)) == models.training_partitions(trips)
