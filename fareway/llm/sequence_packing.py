@@ -10,13 +10,14 @@ one length then take their places by number.
 
 from __future__ import annotations
 
+import os
 from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructType
@@ -29,7 +30,7 @@ CAPACITY = 4096
 END = 1
 """The id that closes every document."""
 
-KEPT_BYTES = 100_000_000
+KEPT_BYTES = 200_000_000
 """About so much memory holds a worker's encoded words; beyond it, it starts afresh."""
 
 ENTRY_BYTES = 250
@@ -45,26 +46,35 @@ class WordEncoder:
     """Encodes texts word by word; for tokenizers that drop white space and never join words."""
 
     def __init__(self, tokenizer: bytes):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark's tasks use all cores already
         self.tokenizer = Tokenizer.from_buffer(tokenizer)
-        self.words: dict[bytes, bytes] = {}
+        self.words: dict[str, bytes] = {}
         self.kept = 0
-        if self.word(b"\n to  be\t") != self.word(b"to") + self.word(b"be"):
+        self.learn(["\n to  be\t", "to", "be"])
+        if self.words["\n to  be\t"] != self.words["to"] + self.words["be"]:
             raise ValueError("the tokenizer keeps white space")
 
-    def word(self, word: bytes) -> bytes:
-        ids = self.tokenizer.encode(word.decode(), add_special_tokens=False).ids
-        return np.array(ids, "<u4").tobytes()
+    def learn(self, words: list[str]) -> None:
+        """Encode words and keep their ids."""
+        for word, found in zip(words, self.tokenizer.encode_batch_fast(words, add_special_tokens=False), strict=True):
+            ids = self.words[word] = np.array(found.ids, "<u4").tobytes()
+            self.kept += 4 * len(word) + len(ids) + ENTRY_BYTES
 
-    def encode(self, texts: list[bytes]) -> list[bytes]:
+    def encode(self, texts: pa.Array) -> list[bytes]:
         """Ids of each text, as little-endian unsigned 32-bit numbers."""
-        split = [text.split() for text in texts]
         if self.kept > KEPT_BYTES:
             self.words.clear()
             self.kept = 0
-        for word in set(chain.from_iterable(split)).difference(self.words):
-            ids = self.words[word] = self.word(word)
-            self.kept += len(word) + len(ids) + ENTRY_BYTES
-        return [b"".join(map(self.words.__getitem__, words)) for words in split]
+        split = pc.ascii_split_whitespace(texts)
+        words = split.flatten().dictionary_encode()
+        distinct = words.dictionary.to_pylist()
+        self.learn([word for word in distinct if word not in self.words])
+        distinct = pa.array(map(self.words.__getitem__, distinct), pa.large_binary())
+        ids = distinct.take(words.indices)  # all words' ids, one after the other
+        ends = np.frombuffer(ids.buffers()[1], np.int64)[ids.offset:] if len(ids) else np.zeros(1, np.int64)
+        ends = ends[split.offsets.to_numpy() - split.offsets[0].as_py()].tolist()
+        joined = memoryview(ids.buffers()[2] or b"")
+        return [bytes(joined[at:to]) for at, to in zip(ends, ends[1:])]
 
 
 @lru_cache(maxsize=1)
@@ -88,8 +98,7 @@ def cut(docs: DataFrame, tokenizer: bytes, capacity: int = CAPACITY, end: int =
         encoder = word_encoder(shared.value)
         for batch in batches:
             for part in slices(batch):
-                texts = part.column("text").fill_null("").cast(pa.binary()).to_pylist()
-                ids = [x + last for x in encoder.encode(texts)]
+                ids = [x + last for x in encoder.encode(part.column("text").fill_null(""))]
                 row = [i for i, x in enumerate(ids) for _ in range(0, len(x), step)]
                 piece = [n for x in ids for n in range(-(-len(x) // step))]
                 pieces = [x[i:i + step] for x in ids for i in range(0, len(x), step)]

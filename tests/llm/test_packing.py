@@ -2,6 +2,7 @@ import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from texts import sentence
 from tokenizers import Tokenizer
@@ -69,7 +70,7 @@ def test_words_encode_as_the_library_encodes_whole_texts(tokenizer):
     draw = random.Random(3)
     texts = ["".join(draw.choice("ab'sT \n\tÉé́日0\x1c Σ<|endoftext|>-") for _ in range(draw.randrange(60)))
              for _ in range(2000)] + ["x<|endoftext|> y", " <|startoftext|>a"]
-    got = sequence_packing.WordEncoder(tokenizer).encode([x.encode() for x in texts])
+    got = sequence_packing.WordEncoder(tokenizer).encode(pa.array(["", *texts]).slice(1))
     assert [np.frombuffer(x, "<u4").tolist() for x in got] == [
         e.ids for e in library.encode_batch(texts, add_special_tokens=False)]
 
