@@ -73,33 +73,37 @@ def learn(docs: DataFrame, size: int = PROFILE) -> dict[str, np.ndarray]:
 
 
 class Profiles:
-    """Ranks of all profiles' n-grams, side by side."""
+    """The place of every n-gram in each language's profile."""
 
     def __init__(self, profiles: dict[str, np.ndarray], size: int = PROFILE):
         self.size, self.names = size, sorted(profiles)
-        known = np.unique(np.concatenate([np.zeros(0, np.int64), *profiles.values()]))
-        self.column = np.full(BUCKETS, -1)
-        self.column[known.astype(np.int64)] = np.arange(len(known))
-        self.ranks = np.full((len(self.names), len(known)), 2 * size, np.int32)
+        self.places = np.full((len(self.names), BUCKETS), 2 * size, np.int32)  # out of place by `size` for any text
         for i, name in enumerate(self.names):
-            self.ranks[i, self.column[profiles[name]]] = np.arange(len(profiles[name]))
+            self.places[i, profiles[name]] = np.arange(len(profiles[name]))
+
+    def closeness(self, found: np.ndarray) -> np.ndarray:
+        """How near a text's n-grams are to their places in each profile, from 0 to 1 (all in place)."""
+        found, n = np.unique(found, return_counts=True)
+        found = found[np.argsort(-n, kind="stable")[:self.size]]
+        away = np.minimum(np.abs(self.places[:, found] - np.arange(len(found))), self.size)
+        return 1 - away.sum(axis=1) / (self.size * max(len(found), 1))
 
     def predict(self, texts: pa.Array) -> tuple[list[str], np.ndarray]:
-        """Language and closeness (1: every n-gram in its place) of each text."""
+        """Language and closeness of each text."""
         owner, keys = grams(texts)
-        column = self.column[keys]
-        wide = self.ranks.shape[1]
-        counts = np.bincount((owner * wide + column)[column >= 0], minlength=len(texts) * wide).reshape(-1, wide)
-        order = np.argsort(-counts, axis=1, kind="stable")[:, :self.size]
-        used = np.take_along_axis(counts, order, axis=1) > 0
-        place = np.arange(order.shape[1])
-        distance = np.stack([(np.minimum(np.abs(ranks[order] - place), self.size) * used).sum(axis=1)
-                             for ranks in self.ranks] or [np.zeros(len(texts))], axis=1)
-        closeness = 1 - distance / (self.size * np.maximum(used.sum(axis=1), 1))[:, None]
-        best = closeness.argmax(axis=1)
-        lettered = [text is not None and (text.isalpha() or any(map(str.isalpha, text))) for text in texts.to_pylist()]
-        names = [self.names[i] if ok and self.names else UNKNOWN for i, ok in zip(best, lettered, strict=True)]
-        return names, np.where([name != UNKNOWN for name in names], closeness.max(axis=1), 0.0)
+        # All n-grams of each length stand in the order of the texts.
+        starts = [0, *(np.flatnonzero(owner[1:] < owner[:-1]) + 1).tolist(), len(owner)]
+        ends = [at + np.searchsorted(owner[at:to], np.arange(len(texts) + 1)) for at, to in zip(starts, starts[1:])]
+        names, scores = [], np.zeros(len(texts))
+        for i, text in enumerate(texts.to_pylist()):
+            if not self.names or text is None or not (text.isalpha() or any(map(str.isalpha, text))):
+                names.append(UNKNOWN)
+                continue
+            close = self.closeness(np.concatenate([keys[end[i]:end[i + 1]] for end in ends]))
+            best = int(close.argmax())
+            names.append(self.names[best])
+            scores[i] = close[best]
+        return names, scores
 
 
 def identify(docs: DataFrame, learn_from: Column | None = None) -> DataFrame:
@@ -107,8 +111,9 @@ def identify(docs: DataFrame, learn_from: Column | None = None) -> DataFrame:
 
     Returns a row per input row: doc_id, lang_pred (a learnt lang value) and score (0 to 1).
     `learn_from` restricts the rows to learn from. A text that is null or has no letter is
-    `und` with score 0, as is every text if no row has a lang. Ties go to the first language
-    by name. Repeated rows and null ids keep a row each; other columns are ignored.
+    `und` with score 0, as is every text if no row has a lang. N-grams that a profile lacks
+    count as furthest out of place, so a text in a language never seen scores near 0. Ties go to
+    the first language by name. Repeated rows and null ids keep a row each; other columns are ignored.
     """
     known = docs if learn_from is None else docs.where(learn_from)
     shared = docs.sparkSession.sparkContext.broadcast(Profiles(learn(known)))
