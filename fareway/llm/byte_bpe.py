@@ -18,6 +18,7 @@ from itertools import chain
 
 import pyarrow as pa
 import regex
+import tiktoken
 from pyspark.sql import DataFrame
 
 from fareway.llm.words import slices
@@ -32,6 +33,26 @@ DIGEST_SCHEMA = "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 s
 IDS_SCHEMA = "doc_id long, ids array<int>, restored boolean"
 
 
+# A character of each class that split patterns name, and one of none.
+CLASSES = {r"\p{L}": "x", r"\p{N}": "0", r"\s": "\n"}
+OTHER = "!"
+
+
+@lru_cache(maxsize=1)
+def stand_ins() -> dict[str, str]:
+    """Characters that tiktoken and regex class differently, as they know other versions of
+    Unicode, each with one that both put where tiktoken does."""
+    everything = "".join(map(chr, chain(range(0xD800), range(0xE000, 0x110000))))
+    byte_ranks = {bytes([i]): i for i in range(256)}
+    found: dict[str, str] = {}
+    for name, example in CLASSES.items():
+        library = tiktoken.Encoding("class", pat_str=name, mergeable_ranks=byte_ranks, special_tokens={})
+        here = set(library.decode(library.encode_ordinary(everything)))
+        for char in here.symmetric_difference(regex.findall(name, everything)):
+            found[char] = example if char in here else found.get(char, OTHER)
+    return found
+
+
 class MergeTable:
     """A vocabulary of byte strings whose ids are also the ranks of their merges."""
 
@@ -43,7 +64,8 @@ class MergeTable:
         self.single = [self.ranks[bytes([i])] for i in range(256)].__getitem__
         self.pairs = {(self.ranks[token[:i]], self.ranks[token[i:]]): rank for token, rank in self.ranks.items()
                       for i in range(1, len(token)) if token[:i] in self.ranks and token[i:] in self.ranks}
-        self.split = regex.compile(pattern).findall
+        self.pattern = regex.compile(pattern)
+        self.odd, self.even = frozenset(stand_ins()), str.maketrans(stand_ins())
         self.words: dict[str, tuple[int, ...]] = {}
 
     def replay(self, words: list[bytes]) -> list[tuple[int, ...]]:
@@ -97,6 +119,12 @@ class MergeTable:
             at = end
         return out
 
+    def split(self, text: str) -> list[str]:
+        """The pattern's matches, by tiktoken's classes of characters."""
+        if text.isascii() or self.odd.isdisjoint(text):
+            return self.pattern.findall(text)
+        return [text[m.start():m.end()] for m in self.pattern.finditer(text.translate(self.even))]
+
     def encode(self, texts: list[str]) -> list[list[int]]:
         """Ids of each text."""
         split = [self.split(text) for text in texts]

@@ -46,6 +46,14 @@ def test_replay_encodes_as_the_library_does(strings, library):
     assert table.encode(strings) == [library.encode_ordinary(x) for x in strings]
 
 
+def test_every_character_splits_as_in_the_library(library):
+    table = byte_bpe.MergeTable(tokenizer_file("byte_bpe_multi_50k.tiktoken"))
+    characters = [chr(i) for i in range(0x110000) if not 0xD800 <= i < 0xE000]
+    texts = ["".join(f"a{c}b{c}{c} {c}1{c}'s" for c in characters[i:i + 500]) for i in range(0, len(characters), 500)]
+    for own, want in zip(table.encode(texts), map(library.encode_ordinary, texts), strict=True):
+        assert own == want
+
+
 def test_a_better_merge_that_appears_late_goes_first():
     # Joining b and c makes "bcd" possible, which ranks before the merges still waiting.
     tokens = [bytes([i]) for i in range(256)] + [b"bcd", b"bc", b"da", b"cb"]
