@@ -367,6 +367,11 @@ def duration_forest_tuning(spark: SparkSession, tables_dir: str) -> DataFrame:
     return modelling.duration_forest_tuning(spark, T.trips(spark, tables_dir), fresh_dir(spark, "duration-forest"))
 
 
+def tariff_repair(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every trip with its expected tariff, and missing or unknown codes filled in with it."""
+    return modelling.tariff_repair(spark, T.trips(spark, tables_dir), fresh_dir(spark, "tariff-tree"))
+
+
 def score_holdout(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hold-out duration rows with the linear model's prediction."""
     return modelling.score_holdout(T.trips(spark, tables_dir))
@@ -420,6 +425,11 @@ def demand_forecast_backtest(spark: SparkSession, tables_dir: str, first_day: dt
     return areas.pickup_forecast(T.trips(spark, tables_dir), first_day)
 
 
+def next_fare_wait(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per dropoff area and hour, how long cabs wait for their next fare."""
+    return areas.next_fare_wait(T.trips(spark, tables_dir))
+
+
 def busy_pickup_areas(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The city's natural pickup areas: busy grid cells joined to their busy neighbours."""
     return areas.busy_pickup_areas(T.trips(spark, tables_dir))

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from fareway.functions.calendar import utc_hour
 from fareway.functions.predicates import in_box
 from fareway.operators.relational import bounded_broadcast
+from fareway.operators.sequence import with_previous_max
 from fareway.schema import CITY_BOX
 from fareway.session import stored
 from fareway.sqltext import CLEAN_SQL, PICKUP_UTC
@@ -85,6 +86,45 @@ def area_travel_times(trips: DataFrame) -> DataFrame:
     )
 
 
+STOPPED_AFTER_SECS = 4 * 3600
+
+
+def next_fare_wait(trips: DataFrame, **hot) -> DataFrame:
+    """Per dropoff area and UTC hour: dropoffs, how many led to a next fare, and the exact median wait for it.
+
+    The next fare is the cab's earliest pickup at or after the dropoff, on any
+    of its records; after 4 hours without one the cab has stopped work. A
+    cab's pickups and dropoffs are scanned once, latest first, carrying the
+    earliest pickup so far; equal ones are merged before, and cabs with very
+    many records are split over tasks.
+    """
+    used = in_box([("dropoff_longitude", "dropoff_latitude")]) & (F.col("dropoff_datetime") > F.col("pickup_datetime"))
+    cabs = trips.where(F.col("medallion").isNotNull() & F.col("pickup_datetime").isNotNull())
+    before = lambda time: -F.unix_micros(time)  # ascending: latest first
+    pickups = cabs.select("medallion", before("pickup_datetime").alias("at")).distinct().withColumn("pickup", F.col("at"))
+    dropoffs = (
+        cabs.where(used)
+        .groupBy(
+            "medallion", before("dropoff_datetime").alias("at"),
+            cell("dropoff_longitude").alias("lon_cell"), cell("dropoff_latitude").alias("lat_cell"),
+        )
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+    events = pickups.unionByName(dropoffs, allowMissingColumns=True).withColumn("dropoff", F.col("n").isNotNull())
+    order = ["at", "dropoff", "lon_cell", "lat_cell"]  # a pickup at the very moment of a dropoff counts
+    scanned = with_previous_max(events, "medallion", order, "pickup", "_next", **hot).where("dropoff")
+    wait = (F.col("at") - F.col("_next")) / 1_000_000
+    rows = scanned.select(
+        "lon_cell", "lat_cell", utc_hour(F.timestamp_micros(-F.col("at"))).alias("dropoff_hour"), "n",
+        F.when(wait <= STOPPED_AFTER_SECS, wait).alias("wait"),
+    )
+    return rows.groupBy("lon_cell", "lat_cell", "dropoff_hour").agg(
+        F.sum("n").alias("dropoffs"),
+        F.sum(F.when(F.col("wait").isNotNull(), F.col("n")).otherwise(0)).alias("waits"),
+        F.percentile("wait", 0.5, F.col("n")).alias("median_wait_secs"),
+    )
+
+
 HOURS = 168
 WEEKS = 3
 
@@ -228,3 +268,15 @@ a AS (SELECT r.lon, r.lat, count(*) AS area_cells, CAST(sum(n) AS BIGINT) AS are
 SELECT b.lon AS lon_cell, b.lat AS lat_cell, b.n AS trips, area_lon_cell, area_lat_cell, area_cells, area_trips
 FROM a JOIN b ON a.lon = b.lon AND a.lat = b.lat
 """
+
+NEXT_FARE_WAIT_SQL = f"""
+WITH p AS (SELECT DISTINCT medallion, pickup_datetime AS p FROM trips WHERE medallion IS NOT NULL AND pickup_datetime IS NOT NULL),
+d AS (SELECT medallion, dropoff_datetime AS d, floor(dropoff_longitude * 100.0::DOUBLE)::INT AS lon_cell,
+             floor(dropoff_latitude * 100.0::DOUBLE)::INT AS lat_cell FROM trips
+      WHERE medallion IS NOT NULL AND dropoff_datetime > pickup_datetime
+        AND {_PICKUP_IN_BOX.replace("pickup", "dropoff")}),
+w AS (SELECT d.*, epoch_us(p.p) - epoch_us(d.d) AS us FROM d ASOF LEFT JOIN p ON p.medallion = d.medallion AND p.p >= d.d)
+SELECT lon_cell, lat_cell, hour(timezone('UTC', d))::INT AS dropoff_hour, count(*) AS dropoffs,
+       count(*) FILTER (us <= 14400000000) AS waits, median(us / 1000000.0) FILTER (us <= 14400000000) AS median_wait_secs
+FROM w GROUP BY ALL
+"""

@@ -9,20 +9,26 @@ agree on which trip is held out.
 from __future__ import annotations
 
 import logging
+from functools import reduce
+from operator import and_
 
 from pyspark import StorageLevel
+from pyspark.ml.classification import DecisionTreeClassificationModel
 from pyspark.ml.regression import RandomForestRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fareway.functions.calendar import utc_day_of_week, utc_hour
+from fareway.functions.predicates import all_positive, in_box, in_range
 from fareway.ml import models
-from fareway.ml.features import DURATION_FEATURES, duration_features, rate_features, rate_label_index
+from fareway.ml.features import (
+    DURATION_FEATURES, RATE_FEATURES, duration_features, feature_array, rate_features, rate_label_index,
+)
 from fareway.ml.least_squares import coefficients_frame, least_squares
 from fareway.ml.metrics import classification_metrics, regression_metrics
 from fareway.ml.split import assign_side, side_counts
 from fareway.ml.tuning import cross_validate, with_fold
-from fareway.operators.cleaning import clean, funnel
+from fareway.operators.cleaning import clean, funnel, trip_rules
 from fareway.schema import TRIP_COLUMNS
 
 log = logging.getLogger(__name__)
@@ -154,6 +160,40 @@ def rule_classification_metrics(trips: DataFrame) -> DataFrame:
     return classification_metrics(labelled.select("label", pred.alias("prediction")))
 
 
+def tariff_repair(spark: SparkSession, trips: DataFrame, model_path: str) -> DataFrame:
+    """All trips with the tariff that a tree trained on clean trips expects, and their code repaired with it.
+
+    The tree learns from the training rows and is saved at ``model_path``, a
+    new folder; the saved tree judges every trip with a distance, passengers
+    and both end points in the city. ``side`` tells a clean trip's part in the
+    training, ``repaired_rate_code`` is the trip's own code where it is a
+    known one. Logs the share of hold-out trips whose code the tree finds.
+    """
+    sided = sided_trips(trips)
+    index = rate_label_index(sided)
+    codes = [r.rate_code for r in index.orderBy("label").collect()]
+    rows = rate_features(sided, index, keep=["side"])
+    train = models.laid_out(rows.where("side = 'train'").drop("side"), models.training_partitions(trips))
+    models.fit(models.classifiers()["tree"](), train).save(model_path)
+    tree = DecisionTreeClassificationModel.load(model_path)
+    found = models.score(tree, rows.where("side = 'test'")).agg(F.avg((F.col("prediction") == F.col("label")).cast("int"))).first()[0]
+    log.info("tariff repair: %.4f of hold-out trips have the expected tariff", found or 0.0)
+
+    positive = all_positive(["trip_distance", "passenger_count"]) & ~F.isnan("trip_distance")
+    judged = F.coalesce(positive & in_box(), F.lit(False))
+    is_clean = reduce(and_, [F.coalesce(rule, F.lit(False)) for _, rule in trip_rules()])
+    every = assign_side(trips, SPLIT_WEIGHTS, SPLIT_SEED, key=TRIP_COLUMNS).withColumn("side", F.when(is_clean, F.col("side")))
+    usable = F.transform(feature_array(RATE_FEATURES), lambda x: F.coalesce(x, F.lit(0.0)))
+    scored = models.score(tree, every.withColumn("features", usable))
+    predicted = F.when(judged, F.get(F.lit(codes).cast("array<int>"), F.col("prediction").cast("int")))
+    return scored.select(
+        *TRIP_COLUMNS,
+        "side",
+        predicted.alias("predicted_rate_code"),
+        F.when(in_range(), F.col("rate_code")).otherwise(predicted).alias("repaired_rate_code"),
+    )
+
+
 def model_job(spark: SparkSession, trips: DataFrame) -> DataFrame:
     """Cleans, splits, fits three regressors and three classifiers; long-format scores.
 

@@ -134,9 +134,21 @@ def driver_moving_distance(trips: DataFrame, excluded: DataFrame, extra: list[st
     )
 
 
+# Enough trips of a driver for a sample to show how the mean moves.
+TYPICAL_TRIPS = 20
+
+
 def driver_moving_distance_sample(trips: DataFrame, excluded: DataFrame, n: int = 1000, **hot) -> DataFrame:
-    """Up to ``n`` rows of the moving-distance result, any of them."""
-    return cap(driver_moving_distance(trips, excluded, **hot), n)
+    """Up to ``n`` rows of the moving-distance result, any of them.
+
+    As many drivers have at least as many trips, so only the trips of ``n``
+    drivers are put in order: those with a typical number of trips, not the
+    shared default licence.
+    """
+    sizes = exclude(trips.select("hack_license"), excluded, "hack_license").groupBy("hack_license").count()
+    picked = sizes.orderBy(F.abs(F.col("count") - TYPICAL_TRIPS), "hack_license").limit(n).select(F.col("hack_license").alias("_driver"))
+    some = trips.join(F.broadcast(picked), F.col("hack_license").eqNullSafe(F.col("_driver")), "left_semi")
+    return cap(driver_moving_distance(some, excluded, **hot), n)
 
 
 def cleaned_rush_hour_hotspots(trips: DataFrame, k: int = 100) -> DataFrame:

@@ -143,6 +143,14 @@ def late_lines(lines: DataFrame, hours: float = 24.0) -> DataFrame:
     )
 
 
+def checked_lines(lines: DataFrame, keep: tuple[str, ...] = ("line_id", "file_name", "line_no")) -> DataFrame:
+    """Every data line parsed and judged once: ``keep`` columns, reason (null: fits), line and the typed trip."""
+    return evaluated_once(
+        data_lines(lines),
+        [*map(F.col, keep), _reason().alias("reason"), F.col("_text").alias("line")] + typed_trip_columns(F.col("_fields")),
+    )
+
+
 def load_feed(lines: DataFrame, out_dir: str) -> dict[str, DataFrame | int]:
     """Writes well-formed lines as typed trips and the rest to a quarantine, in one pass.
 
@@ -152,13 +160,8 @@ def load_feed(lines: DataFrame, out_dir: str) -> dict[str, DataFrame | int]:
     ``<out_dir>/status=quarantined``, replacing earlier output. Returns the
     written rows and the numbers of loaded and quarantined lines.
     """
-    checked = evaluated_once(
-        data_lines(lines),
-        [F.col("line_id"), F.col("file_name"), F.col("line_no"), _reason().alias("reason"), F.col("_text").alias("line")]
-        + typed_trip_columns(F.col("_fields")),
-    )
     good = F.col("reason").isNull()
-    staged = checked.select(
+    staged = checked_lines(lines).select(
         "line_id",
         "file_name",
         "line_no",

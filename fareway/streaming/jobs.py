@@ -142,11 +142,28 @@ def start_ingest(lines: DataFrame, target: str, checkpoint: str, **kw) -> Stream
     return start(scan_feed(lines), checkpoint, path=target, **kw)
 
 
-def _normalised_zero(c: str):
+def normalised_zero(c: str):
     # -0.0 equals 0.0 as a value; store one spelling so record keys compare equal.
     return F.when(F.col(c) == 0, F.lit(0.0)).otherwise(F.col(c)).alias(c)
 
 
+def unseen_records(records: DataFrame, root: str, batch_id: int) -> DataFrame:
+    """The distinct ``records`` that no earlier micro-batch wrote below ``root``, with their pickup date ``pday``.
+
+    Only earlier records of the same pickup dates are read.
+    """
+    new = records.withColumn("pday", utc_date("pickup_datetime"))
+    if not batch_id:
+        return new
+    dates = [r["pday"] for r in new.select("pday").distinct().collect()]
+    dated = F.col("pday").isin([d for d in dates if d is not None])
+    older = _merged(records.sparkSession, root).where(F.col("batch") < batch_id)
+    older = older.where(dated | F.col("pday").isNull() if None in dates else dated)
+    known = older.select(*[F.col(c).alias(f"_{c}") for c in TRIP_COLUMNS])
+    same = reduce(and_, [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in TRIP_COLUMNS])
+    return new.join(known, same, "left_anti")
+
+
 def start_dedup_merge(lines: DataFrame, target: str, checkpoint: str, **kw) -> StreamingQuery:
     """Merges parsed records into ``target`` keyed by the whole record.
 
@@ -158,20 +175,12 @@ def start_dedup_merge(lines: DataFrame, target: str, checkpoint: str, **kw) -> S
     replay rewrites. Read the result with :func:`merged_trips`.
     """
     parsed = scan_feed(lines, keep=()).select(
-        *[_normalised_zero(c) if c in DOUBLE_COLUMNS else F.col(c) for c in TRIP_COLUMNS]
+        *[normalised_zero(c) if c in DOUBLE_COLUMNS else F.col(c) for c in TRIP_COLUMNS]
     )
     root = target.rstrip("/")
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        new = batch.dropDuplicates(TRIP_COLUMNS).withColumn("pday", utc_date("pickup_datetime"))
-        if batch_id > 0:
-            dates = [r["pday"] for r in new.select("pday").distinct().collect()]
-            dated = F.col("pday").isin([d for d in dates if d is not None])
-            older = _merged(batch.sparkSession, root).where(F.col("batch") < batch_id)
-            older = older.where(dated | F.col("pday").isNull() if None in dates else dated)
-            known = older.select(*[F.col(c).alias(f"_{c}") for c in TRIP_COLUMNS])
-            same = reduce(and_, [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in TRIP_COLUMNS])
-            new = new.join(known, same, "left_anti")
+        new = unseen_records(batch.dropDuplicates(TRIP_COLUMNS), root, batch_id)
         new.write.mode("overwrite").partitionBy("pday").parquet(f"{root}/batch={batch_id}")
 
     return start(parsed, checkpoint, sink=merge, **kw)
@@ -280,15 +289,17 @@ def start_moving_distance(
     checkpoint: str,
     hot: dict | None = None,
     compact_every: int = 100,
+    buckets: int = 8,
     **kw,
 ) -> StreamingQuery:
     """Maintains each driver's two-trip moving mean distance as files arrive.
 
     Each micro-batch appends its kept trips to ``history`` (its own
-    ``batch=<id>`` folder, partitioned by UTC pickup date ``pday``). A new
-    trip changes its own value and its successor's, so for each driver it
-    touched the batch reads only what places its new trips and their
-    successors exactly:
+    ``batch=<id>`` folder, partitioned by ``bucket``, a hash of the driver,
+    and by UTC pickup date ``pday``). A new trip changes its own value and
+    its successor's, so the batch reads only the buckets of the drivers it
+    touched, and of those only what places its new trips and their successors
+    exactly:
 
     * the driver's undated trips (they sort first) and its trips on or after
       the batch's earliest dated new pickup (partition pruning);
@@ -301,7 +312,8 @@ def start_moving_distance(
     may have changed are logged: the new trips and the trip right after
     each, so a late trip re-values its successor. The per-driver state is
     the history folder, which survives restarts; a replayed batch rewrites
-    its own folders.
+    its own folders. Choose ``buckets`` so that one holds about 100 MB of a
+    micro-batch, and never change it for a history that exists.
     """
     parsed = exclude(scan_feed(lines), excluded, "hack_license")
     order = ["pickup_datetime"] + [c for c in TRIP_COLUMNS if c not in ("hack_license", "pickup_datetime")] + ["file_name", "line_no"]
@@ -309,7 +321,7 @@ def start_moving_distance(
     out_cols = ["file_name", "line_no", "hack_license"] + [c for c in TRIP_COLUMNS if c != "hack_license"]
     row_cols = out_cols + ["batch"]
     # Micro-batches without trips leave folders without files, which have no schema of their own.
-    hist_schema = T.StructType([*parsed.schema, *MERGED_IN])
+    hist_schema = T.StructType([*parsed.schema, *MERGED_IN, T.StructField("bucket", T.IntegerType())])
     key_cols = ["_knull", "_key"]
 
     def keyed(df: DataFrame) -> DataFrame:
@@ -344,12 +356,13 @@ def start_moving_distance(
 
     def process(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        batch.withColumn("pday", utc_date("pickup_datetime")).write.mode("overwrite").partitionBy("pday").parquet(
-            f"{hist_root}/batch={batch_id}"
-        )
+        bucket = F.pmod(F.xxhash64("hack_license"), F.lit(buckets)).cast("int")
+        placed = batch.withColumns({"bucket": bucket, "pday": utc_date("pickup_datetime")})
+        placed.write.mode("overwrite").partitionBy("bucket", "pday").parquet(f"{hist_root}/batch={batch_id}")
         hist = spark.read.schema(hist_schema).parquet(hist_root).where(F.col("batch") <= batch_id)
         new = keyed(hist.where(F.col("batch") == batch_id))
-        lo, undated_rows = new.agg(F.min("pday"), F.count_if(F.col("pday").isNull())).first()
+        lo, undated_rows, own = new.agg(F.min("pday"), F.count_if(F.col("pday").isNull()), F.collect_set("bucket")).first()
+        hist = hist.where(F.col("bucket").isin(own))
         touched = new.select(*key_cols).distinct()
         small = is_small(touched)
         undated = new.where(F.col("pday").isNull()).select(*key_cols).distinct()

@@ -49,6 +49,7 @@ CASES = {
     "area_travel_times": (analyses.area_travel_times, areas.AREA_TRAVEL_TIMES_SQL, False),
     "demand_forecast_backtest": (analyses.demand_forecast_backtest, areas.PICKUP_FORECAST_SQL, False),
     "busy_pickup_areas": (analyses.busy_pickup_areas, areas.BUSY_PICKUP_AREAS_SQL, False),
+    "next_fare_wait": (analyses.next_fare_wait, areas.NEXT_FARE_WAIT_SQL, False),
     "shared_licences": (analyses.shared_licences, audits.SHARED_LICENCES_SQL, False),
     "tariff_audit": (analyses.tariff_audit, audits.TARIFF_AUDIT_SQL, False),
     "vendor_cleaning_breakdown": (analyses.vendor_cleaning_breakdown, monitoring.VENDOR_CLEANING_BREAKDOWN_SQL, False),

@@ -185,3 +185,25 @@ def test_partitions_follow_from_the_number_of_trips(spark, trips, monkeypatch):
     monkeypatch.setattr(models, "ROWS_PER_PARTITION", 100)
     assert models.training_partitions(trips) == -(-trips.count() // 100)
     assert models.training_partitions(trips.repartition(7)) == models.training_partitions(trips)
+
+
+def test_tariffs_are_repaired_where_a_trip_can_be_judged(spark, duck, sf01, tmp_path):
+    from fareway.plans.areas import _PICKUP_IN_BOX
+
+    trips = tables.trips(spark, sf01)
+    got = modelling.tariff_repair(spark, trips, str(tmp_path / "tree"))
+    rows = got.toPandas()
+    assert len(rows) == trips.count()
+    duck.execute(f"CREATE OR REPLACE VIEW trips AS SELECT * FROM read_parquet('{sf01}/trips.parquet')")
+    judged = duck.execute(f"""SELECT count(*) FROM trips WHERE trip_distance > 0 AND NOT isnan(trip_distance) AND passenger_count > 0
+                              AND {_PICKUP_IN_BOX} AND {_PICKUP_IN_BOX.replace("pickup", "dropoff")}""").fetchone()[0]
+    assert rows.predicted_rate_code.notna().sum() == judged
+    sides = {r.side: r["count"] for r in modelling.train_test_split(trips).groupBy("side").count().collect()}
+    assert rows.side.value_counts().to_dict() == sides
+    known = rows.rate_code.between(1, 6)
+    assert (rows.repaired_rate_code[known] == rows.rate_code[known]).all()
+    assert rows.repaired_rate_code[~known].equals(rows.predicted_rate_code[~known])
+    test = rows[rows.side == "test"]
+    right = test.predicted_rate_code == test.rate_code
+    assert right.mean() >= test.rate_code.value_counts(normalize=True).max() - 0.01
+    assert right[test.rate_code == 2].mean() >= 0.5
