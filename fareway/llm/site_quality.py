@@ -2,9 +2,10 @@
 
 A logistic model reads evidence from each text. Its mean verdict per site and per section of
 a site, gathered over all documents, gives each place a rate of good documents: a section's
-rate is shrunk towards its site's, and a site's towards the corpus's, by a fixed number of
-pseudo-documents, so that sparse places say little. The rate then replaces the training
-sample's base rate as the prior of the place's documents.
+rate is shrunk towards its site's, and a site's towards the corpus's, so that sparse places say
+little. How strongly, the places themselves tell: the more alike their rates, the more the
+wider rate counts. The shrunk rate then replaces the training sample's base rate as the prior
+of the place's documents.
 """
 
 from __future__ import annotations
@@ -20,8 +21,8 @@ from fareway.llm.samples import labelled
 from fareway.llm.words import Words, byte_flags, repeated, slices, totals
 from fareway.session import stored
 
-PSEUDO_DOCUMENTS = 50.0
-"""Weight of the wider level's rate, in documents."""
+PSEUDO_DOCUMENTS = (2.0, 2_000.0)
+"""Least and largest weight of the wider level's rate, in documents."""
 
 RATE_BOUNDS = (0.02, 0.98)
 """A place alone never decides a document."""
@@ -31,6 +32,9 @@ _MARKS = {"symbols": b"#*$%&<>", "bars": b"|", "exclamations": b"!", "digits": b
 _FLAGS = {name: byte_flags(characters) for name, characters in _MARKS.items()}
 
 
+N_EVIDENCE = 5 + len(_MARKS)
+
+
 def evidence(texts: pa.Array) -> np.ndarray:
     """One row of numbers per text: length, word shape, character shares and repetition."""
     words = Words(texts)
@@ -74,8 +78,9 @@ def train(docs: DataFrame, labels: DataFrame) -> tuple[np.ndarray, float]:
 
     sample = (labelled(docs, labels, "quality").select("text", "label")
               .mapInArrow(run, "row array<double>, label int").toPandas())
-    if sample["label"].nunique() < 2:
-        raise ValueError("the classifier needs labelled documents of both kinds")
+    if sample["label"].nunique() < 2:  # nothing to tell apart: every text gets the labels' own rate
+        base = 0.98 if sample.empty else float(np.clip(sample["label"].mean(), *RATE_BOUNDS))
+        return np.array([np.log(base / (1 - base)), *np.zeros(N_EVIDENCE - 1)]), base
     rows, good = np.stack(sample["row"].to_numpy()), sample["label"].to_numpy(float)
     return fit(rows, good), float(good.mean())
 
@@ -84,6 +89,20 @@ def log_odds(p: Column) -> Column:
     return F.log(p / (1 - p))
 
 
+def prior_weight(places: DataFrame, good: str, n: str, wider: Column) -> float:
+    """Documents that the wider level's rate counts for, from how far places differ from it.
+
+    Places that differ no more than chance makes them share one rate, and get the largest weight.
+    This is the moment estimate for beta-distributed rates.
+    """
+    rate = F.least(F.greatest(wider, F.lit(RATE_BOUNDS[0])), F.lit(RATE_BOUNDS[1]))
+    surplus = (F.col(good) - F.col(n) * rate) ** 2 / (F.col(n) * rate * (1 - rate))
+    total, more, count = places.agg(F.sum(surplus), F.sum(F.col(n) - 1), F.count("*")).first()
+    alike = (total - count) / more if more else 0.0  # correlation of documents within a place
+    least, largest = PSEUDO_DOCUMENTS
+    return min(max(1 / alike - 1, least), largest) if alike > 0 else largest
+
+
 def classify(docs: DataFrame, labels: DataFrame, site: str = "source", section: str = "lang",
              least: float = 0.5) -> DataFrame:
     """Judge every document's quality from its text, its site and its section of the site.
@@ -92,7 +111,8 @@ def classify(docs: DataFrame, labels: DataFrame, site: str = "source", section:
     section_rate, score and kept (score at least `least`). `site` and `section` name columns
     of `docs`; nulls form a place of their own. A null text is an empty one. Repeated rows and
     null ids keep a row each and count as often as they stand; other columns are ignored.
-    Labels must hold both kinds unless `docs` is empty.
+    Labels of one kind alone tell nothing about texts: every text then gets their rate, and is
+    kept if they are good or if there are none.
     """
     if docs.isEmpty():
         return docs.sparkSession.createDataFrame([], "doc_id long, text_score double, site_rate double, "
@@ -116,10 +136,11 @@ def classify(docs: DataFrame, labels: DataFrame, site: str = "source", section:
     sections = scored.groupBy("site", "section").agg(F.sum("text_score").alias("good"), F.count("*").alias("n"))
     sites = sections.groupBy("site").agg(F.sum("good").alias("site_good"), F.sum("n").alias("site_n"))
     corpus = sites.agg((F.sum("site_good") / F.sum("site_n")).alias("rate")).first()["rate"]
-    shrunk = lambda good, n, wider: (F.col(good) + PSEUDO_DOCUMENTS * wider) / (F.col(n) + PSEUDO_DOCUMENTS)
-    rates = (sections.join(sites, "site")
-             .withColumn("site_rate", shrunk("site_good", "site_n", F.lit(corpus)))
-             .withColumn("section_rate", shrunk("good", "n", F.col("site_rate")))
+    shrunk = lambda good, n, wider, weight: (F.col(good) + weight * wider) / (F.col(n) + weight)
+    by_site = prior_weight(sites, "site_good", "site_n", F.lit(corpus))
+    known = sections.join(sites, "site").withColumn("site_rate", shrunk("site_good", "site_n", F.lit(corpus), by_site))
+    by_section = prior_weight(known, "good", "n", F.col("site_rate"))
+    rates = (known.withColumn("section_rate", shrunk("good", "n", F.col("site_rate"), by_section))
              .select("site", "section", "site_rate", "section_rate"))
     bounded = lambda p: F.least(F.greatest(p, F.lit(RATE_BOUNDS[0])), F.lit(RATE_BOUNDS[1]))
     sure = F.least(F.greatest("text_score", F.lit(1e-9)), F.lit(1 - 1e-9))

@@ -1,6 +1,8 @@
 import itertools
 import random
 import re
+import zlib
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -52,13 +54,38 @@ def test_all_trusted_documents_count(spark):
     assert len(got) == 60 and all(r.kept for r in got)
 
 
-def test_a_factorization_machine_learns_what_single_terms_do_not_tell():
-    # Label 1 only if both or neither of two terms are there: no additive weights can tell.
-    draw = np.random.default_rng(0)
-    rows = draw.integers(0, 2, (600, 6)).astype(np.float32)
-    wanted = (rows[:, 0] == rows[:, 1]).astype(np.float32)
-    machine = toxicity.FactorizationMachine.fit(rows, wanted, steps=600)
-    assert ((machine.score(rows) > 0.5) == wanted).mean() > 0.95
+def slots_of(texts):
+    ends, slots = toxicity.terms(pa.array(texts))
+    return [slots[at:to] for at, to in zip(ends, ends[1:])]
+
+
+def test_outer_punctuation_is_no_part_of_a_term():
+    plain = slots_of(["idiot"])[0].tolist()
+    for text in ("*****idiot*****", '"(Idiot)...!!!"', "-- idiot ?????????", "idiot idiot IDIOT"):
+        assert slots_of([text])[0].tolist() == plain
+    assert [len(x) for x in slots_of([None, "", "*** !", "a", "..a.."])] == [0, 0, 0, 1, 1]
+
+
+def test_the_machine_learns_a_pair_whose_members_tell_nothing_alone():
+    # Made-up texts with label 1 only if both or neither of two words are there: no sum of weights can tell.
+    draw = random.Random(0)
+    texts, wanted = [], []
+    for _ in range(4000):
+        group, insult = draw.random() < 0.5, draw.random() < 0.5
+        wanted.append(float(group == insult))
+        texts.append(" ".join(["group"] * group + ["rude"] * insult + [f"w{draw.randrange(40)}" for _ in range(4)]))
+    machine = toxicity.FactorizationMachine.fit(slots_of(texts[:3000]), np.array(wanted[:3000]), epochs=25)
+    found = machine.score(*toxicity.terms(pa.array(texts[3000:]))) >= 0.5
+    assert (found == np.array(wanted[3000:])).mean() > 0.9
+
+
+def test_scores_follow_the_formula_of_a_factorization_machine():
+    machine = toxicity.FactorizationMachine.fit(slots_of(["a b", "c d e", "a c", ""] * 5), np.array([1.0, 0, 1, 0] * 5))
+    row = slots_of(["a c e zz"])[0]
+    x, v = machine.strength[row], machine.vectors[row]
+    margin = machine.bias + x @ machine.weights[row] + sum(
+        x[i] * x[j] * (v[i] @ v[j]) for i in range(len(row)) for j in range(i))
+    assert abs(machine.score(*toxicity.terms(pa.array(["a c e zz"])))[0] - 1 / (1 + np.exp(-margin))) < 1e-6
 
 
 def test_toxicity_on_held_out_documents(documents, odd_rows, labels):
@@ -88,6 +115,29 @@ def test_languages(documents, odd_rows):
     assert language_id.identify(documents([])).count() == 0
 
 
+def plain_closeness(text, profile, size=language_id.PROFILE):
+    """Out-of-place distance of a text to one profile, n-gram by n-gram."""
+    _, found = language_id.grams(pa.array([text]))
+    counts = Counter(found.tolist())
+    ranked = sorted(counts, key=lambda gram: (-counts[gram], gram))[:size]
+    places = {gram: place for place, gram in enumerate(profile.tolist())}
+    away = [min(abs(places[gram] - i), size) if gram in places else size for i, gram in enumerate(ranked)]
+    return 1 - sum(away) / (size * len(ranked))
+
+
+def test_closeness_is_the_out_of_place_distance(documents):
+    draw = random.Random(12)
+    known = documents([(i, sentence(draw, 30)) for i in range(20)], lang="aa").unionAll(
+        documents([(i, "sie lief über den See und sang") for i in range(20, 30)], lang="bb"))
+    profiles = language_id.learn(known)
+    texts = ["w1 w2 w33", "über den See", "ж", "a", sentence(draw, 500), "1 2"]
+    names, scores = language_id.Profiles(profiles).predict(pa.array(texts))
+    for text, name, score in zip(texts[:-1], names, scores):
+        want = {lang: plain_closeness(text, profile) for lang, profile in profiles.items()}
+        assert name == max(sorted(want), key=want.get) and abs(score - want[name]) < 1e-12
+    assert scores[2] == 0 and names[-1] == "und"  # nothing of the third text is in a profile
+
+
 def test_every_mask_set_finds_two_replaced_words():
     for a in range(12):
         for b in range(12):
@@ -203,3 +253,59 @@ def test_sparse_places_say_little_and_noise_goes(documents, odd_rows, labels):
 def test_evidence_of_a_null_text_is_that_of_an_empty_one():
     rows = site_quality.evidence(pa.array([None, "", "a b"]))
     assert (rows[0] == rows[1]).all() and (rows[0] != rows[2]).any()
+
+
+def plain_prior_weight(places):
+    """Weight of the wider rate from (good, n, wider rate) of each place."""
+    total = more = 0
+    for good, n, wider in places:
+        rate = min(max(wider, 0.02), 0.98)
+        total += (good - n * rate) ** 2 / (n * rate * (1 - rate))
+        more += n - 1
+    alike = (total - len(places)) / more
+    return min(max(1 / alike - 1, 2), 2000) if alike > 0 else 2000
+
+
+def test_quality_scores_equal_the_plain_formula(documents, labels):
+    draw = random.Random(21)
+    rows, docs = [], None
+    for site, share in (("a", 0.9), ("b", 0.2), ("c", 0.5), ("rare", 0.5)):
+        for lang in ("en", "de"):
+            own = [(len(rows) + i, " ".join(w + "#%" * (draw.random() > share) for w in sentence(draw, 30).split()))
+                   for i in range(3 if site == "rare" else 40)]
+            rows += [(i, site, lang) for i, _ in own]
+            part = documents(own, lang=lang, source=site)
+            docs = part if docs is None else docs.unionAll(part)
+    known = labels([(i, int(draw.random() < 0.7), 0) for i, _, _ in rows])
+    got = {r.doc_id: r for r in site_quality.classify(docs, known).collect()}
+
+    good = lambda ids: sum(got[i].text_score for i in ids)
+    ids = lambda *place: [i for i, *at in rows if at[:len(place)] == list(place)]
+    corpus = good(ids()) / len(rows)
+    sites = sorted({s for _, s, _ in rows})
+    weight = plain_prior_weight([(good(ids(s)), len(ids(s)), corpus) for s in sites])
+    site_rate = {s: (good(ids(s)) + weight * corpus) / (len(ids(s)) + weight) for s in sites}
+    sections = [(s, lang) for s in sites for lang in ("en", "de")]
+    inner = plain_prior_weight([(good(ids(*x)), len(ids(*x)), site_rate[x[0]]) for x in sections])
+    base = np.mean([r.quality for r in known.collect()])
+    odds = lambda p: np.log(p / (1 - p))
+    for i, site, lang in rows:
+        rate = (good(ids(site, lang)) + inner * site_rate[site]) / (len(ids(site, lang)) + inner)
+        margin = odds(min(max(got[i].text_score, 1e-9), 1 - 1e-9)) - odds(base) + odds(min(max(rate, 0.02), 0.98))
+        assert abs(got[i].score - 1 / (1 + np.exp(-margin))) < 1e-9
+        assert got[i].kept == (got[i].score >= 0.5)
+
+
+def test_labels_that_tell_nothing_apart(documents, odd_rows, labels):
+    docs = documents(odd_rows)
+    for known, kept in (([], True), ([(1, 1, 0), (4, 1, 0)], True), ([(1, 0, 0), (4, 0, 0)], False), ([(1, None, 0)], True)):
+        got = site_quality.classify(docs, labels(known)).collect()
+        assert len(got) == len(odd_rows) and {r.kept for r in got} == {kept}
+
+
+def test_shards_carry_size_and_checksum_of_each_text(documents, odd_rows):
+    got = hilbert_shards.shard(documents(odd_rows), shards=3).collect()
+    want = [(i, len((t or "").encode()) + 1, zlib.crc32((t or "").encode())) for i, t in odd_rows]
+    assert sorted(((r.doc_id, r["size"], r.text_crc32) for r in got), key=str) == sorted(want, key=str)
+    slots = [sorted(r.slot for r in got if r.shard == shard) for shard in range(3)]
+    assert [s == list(range(len(s))) for s in slots] == [True] * 3 and {len(s) for s in slots} <= {4, 5}
