@@ -94,9 +94,12 @@ class FactorizationMachine:
         """
         slots = 1 << SLOT_BITS
         share = float(np.clip(labels.mean() if len(labels) else 0.0, 1e-3, 1 - 1e-3))
-        found = np.concatenate([np.zeros(0, np.int32), *rows])
-        n = np.bincount(found, minlength=slots)
-        ones = np.bincount(found, np.repeat(labels, [len(row) for row in rows]), slots)
+        n, ones = np.zeros((2, slots))
+        for at in range(0, len(rows), batch):
+            found = np.concatenate(rows[at:at + batch])
+            own = np.repeat(labels[at:at + batch], [len(row) for row in rows[at:at + batch]])
+            n += np.bincount(found, minlength=slots)
+            ones += np.bincount(found, own, slots)
         errors = np.abs(ones - share * n) / np.sqrt(share * (1 - share) * n + 1)
         strength = (1 - FLOOR) * np.minimum(errors / SURE, 1) ** 2 + FLOOR * n / (n + 30)
         model = cls(float(np.log(share / (1 - share))), strength.astype(np.float32))
