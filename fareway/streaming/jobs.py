@@ -20,12 +20,11 @@ Outputs come in two kinds:
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Sequence
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -41,8 +40,6 @@ from fareway.ml.least_squares import predicted
 from fareway.schema import DOUBLE_COLUMNS, TRIP_COLUMNS, TRIP_SCHEMA
 from fareway.sources.feed import scan_feed
 
-log = logging.getLogger(__name__)
-
 PICKUP_POINT = ["pickup_longitude", "pickup_latitude"]
 
 # Folder columns of tables that micro-batches write by pickup date.
@@ -294,19 +291,14 @@ def start_moving_distance(
 ) -> StreamingQuery:
     """Maintains each driver's two-trip moving mean distance as files arrive.
 
-    Each micro-batch appends its kept trips to ``history`` (its own
-    ``batch=<id>`` folder, partitioned by ``bucket``, a hash of the driver,
-    and by UTC pickup date ``pday``). A new trip changes its own value and
-    its successor's, so the batch reads only the buckets of the drivers it
-    touched, and of those only what places its new trips and their successors
-    exactly:
-
-    * the driver's undated trips (they sort first) and its trips on or after
-      the batch's earliest dated new pickup (partition pruning);
-    * its last trip before that date, found from the key column of the
-      older partitions and then read from that one date;
-    * for drivers with a new undated trip, their first dated trip, found the
-      same way.
+    Each micro-batch appends its kept trips to ``history``: a folder
+    ``batch=<id>`` with one for each ``bucket``, a hash of the driver, whose
+    files are sorted by UTC pickup date ``pday``. A new trip changes its own
+    value and its successor's. Both it and the trip before it fall on the same
+    date or on the driver's nearest date with trips, so the batch reads, in
+    the buckets of its drivers, the dates on which each of them drove, and
+    then only the trips of the dates next to new trips. Undated trips sort
+    first, as if they had a date of their own.
 
     The moving mean is recomputed over those rows, and the rows whose value
     may have changed are logged: the new trips and the trip right after
@@ -319,84 +311,52 @@ def start_moving_distance(
     order = ["pickup_datetime"] + [c for c in TRIP_COLUMNS if c not in ("hack_license", "pickup_datetime")] + ["file_name", "line_no"]
     hist_root = history.rstrip("/")
     out_cols = ["file_name", "line_no", "hack_license"] + [c for c in TRIP_COLUMNS if c != "hack_license"]
-    row_cols = out_cols + ["batch"]
     # Micro-batches without trips leave folders without files, which have no schema of their own.
     hist_schema = T.StructType([*parsed.schema, *MERGED_IN, T.StructField("bucket", T.IntegerType())])
-    key_cols = ["_knull", "_key"]
-
-    def keyed(df: DataFrame) -> DataFrame:
-        return df.withColumn("_knull", F.col("hack_license").isNull()).withColumn(
-            "_key", F.coalesce(F.col("hack_license"), F.lit(""))
-        )
-
-    def boundary_rows(hist: DataFrame, drivers: DataFrame, drivers_small: bool, days_filter, pick, pick_row) -> DataFrame | None:
-        """Per driver, the first or last row of its first or last date within ``days_filter``.
-
-        ``drivers`` is already size-checked; the per-driver dates are at most
-        as many rows, so they are broadcast without a second check.
-        """
-        day = (
-            keyed(hist.where(days_filter).select("hack_license", "pday"))
-            .join(F.broadcast(drivers) if drivers_small else drivers, key_cols, "left_semi")
-            .groupBy(*key_cols)
-            .agg(pick("pday").alias("pday"))
-        )
-        days = [r["pday"] for r in day.select("pday").distinct().collect()]
-        if not days:
-            return None
-        rows = keyed(hist.where(F.col("pday").isin(days))).join(
-            F.broadcast(day) if drivers_small else day, key_cols + ["pday"], "left_semi"
-        )
-        order_key = F.struct(*[F.col(c) for c in order])
-        return (
-            rows.groupBy(*key_cols)
-            .agg(pick_row(F.struct(*row_cols), order_key).alias("_row"))
-            .select(*[F.col(f"_row.{c}").alias(c) for c in row_cols])
-        )
 
     def process(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         bucket = F.pmod(F.xxhash64("hack_license"), F.lit(buckets)).cast("int")
         placed = batch.withColumns({"bucket": bucket, "pday": utc_date("pickup_datetime")})
-        placed.write.mode("overwrite").partitionBy("bucket", "pday").parquet(f"{hist_root}/batch={batch_id}")
+        placed = placed.hint("rebalance", "bucket").sortWithinPartitions("bucket", "pday")
+        placed.write.mode("overwrite").partitionBy("bucket").parquet(f"{hist_root}/batch={batch_id}")
         hist = spark.read.schema(hist_schema).parquet(hist_root).where(F.col("batch") <= batch_id)
-        new = keyed(hist.where(F.col("batch") == batch_id))
-        lo, undated_rows, own = new.agg(F.min("pday"), F.count_if(F.col("pday").isNull()), F.collect_set("bucket")).first()
+        own = [r.bucket for r in hist.where(F.col("batch") == batch_id).select("bucket").distinct().collect()]
         hist = hist.where(F.col("bucket").isin(own))
-        touched = new.select(*key_cols).distinct()
-        small = is_small(touched)
-        undated = new.where(F.col("pday").isNull()).select(*key_cols).distinct()
-        in_range = F.col("pday").isNull() if lo is None else (F.col("pday").isNull() | (F.col("pday") >= F.lit(lo)))
-        rows = (
-            keyed(hist.where(in_range))
-            .join(F.broadcast(touched) if small else touched, key_cols, "left_semi")
-            .select(*row_cols)
-        )
-        extra = []
-        if lo is not None:
-            extra.append(boundary_rows(hist, touched, small, F.col("pday") < F.lit(lo), F.max, F.max_by))
-        if undated_rows:
-            before = F.col("pday").isNotNull() if lo is None else F.col("pday") < F.lit(lo)
-            extra.append(boundary_rows(hist, undated, small, before, F.min, F.min_by))
-        extra = [e for e in extra if e is not None]
-        if extra:
-            added = extra[0]
-            for e in extra[1:]:
-                added = added.unionByName(e)
-            rows = rows.unionByName(added.dropDuplicates(["file_name", "line_no", "batch"]))
-        rows = rows.withColumn("_v", F.struct(F.col("trip_distance").alias("d"), (F.col("batch") == batch_id).alias("n")))
-        with_prev = with_previous_value(rows, "hack_license", order, "_v", "_prev", **(hot or {}))
-        changed = with_prev.where(F.col("_v.n") | F.coalesce(F.col("_prev.n"), F.lit(False)))
-        log.debug("batch %d: dated new trips from %s", batch_id, lo)
-        changed.select(
-            *out_cols, mean_of_pair(F.col("trip_distance"), F.col("_prev.d")).alias("sliding_avg_distance")
-        ).write.mode("overwrite").parquet(f"{changelog.rstrip('/')}/batch={batch_id}")
+
+        near = _dates_near_new_trips(hist, batch_id).persist()  # read for its dates, then joined
+        rows = None
+        try:
+            days = [r.pday for r in near.select("pday").distinct().collect()]
+            of_days = F.col("pday").isin([d for d in days if d is not None]) | (F.col("pday").isNull() if None in days else F.lit(False))
+            beside = F.col("hack_license").eqNullSafe(F.col("_driver")) & F.col("pday").eqNullSafe(F.col("_pday"))
+            dates = near.select(F.col("hack_license").alias("_driver"), F.col("pday").alias("_pday"))
+            dates = F.broadcast(dates) if is_small(dates) else dates.hint("shuffle_hash")
+            value = F.struct(F.col("trip_distance").alias("d"), (F.col("batch") == batch_id).alias("n"))
+            rows = hist.where(of_days).join(dates, beside, "left_semi").select(*out_cols, value.alias("_v")).persist()
+            with_prev = with_previous_value(rows, "hack_license", order, "_v", "_prev", **(hot or {}))
+            changed = with_prev.where(F.col("_v.n") | F.coalesce(F.col("_prev.n"), F.lit(False)))
+            changed.select(
+                *out_cols, mean_of_pair(F.col("trip_distance"), F.col("_prev.d")).alias("sliding_avg_distance")
+            ).hint("rebalance").write.mode("overwrite").parquet(f"{changelog.rstrip('/')}/batch={batch_id}")
+        finally:
+            near.unpersist()
+            if rows is not None:
+                rows.unpersist()
         if compact_every and batch_id > 0 and batch_id % compact_every == 0:
             compact_changelog(spark, changelog, ["file_name", "line_no"], batch_id)
 
     return start(parsed, checkpoint, sink=process, **kw)
 
 
+def _dates_near_new_trips(history: DataFrame, batch_id: int) -> DataFrame:
+    """``hack_license, pday``: the dates with new trips of a driver, and the driver's nearest dates before and after."""
+    dates = history.groupBy("hack_license", "pday").agg(F.max(F.col("batch") == batch_id).alias("_new"))
+    by_date = Window.partitionBy("hack_license").orderBy(F.col("pday").asc_nulls_first())
+    beside = F.max("_new").over(by_date.rowsBetween(-1, 1))
+    return dates.withColumn("_near", beside).where("_near").select("hack_license", "pday")
+
+
 def moving_distance(spark: SparkSession, changelog: str) -> DataFrame:
     """The current moving-distance result, one row per parsed line."""
     latest = latest_rows(spark, changelog, ["file_name", "line_no"])
