@@ -40,15 +40,14 @@ def start_daily_load(lines: DataFrame, target: str, checkpoint: str, compact_eve
     def load(checked: DataFrame, batch_id: int) -> None:
         spark = checked.sparkSession
         bad = checked.where(F.col("reason").isNotNull()).select("file_name", "line_no", "reason", "line")
-        bad.write.mode("overwrite").parquet(f"{root}/quarantine/batch={batch_id}")
+        bad.hint("rebalance").write.mode("overwrite").parquet(f"{root}/quarantine/batch={batch_id}")
 
         values = [normalised_zero(c) if c in DOUBLE_COLUMNS else F.col(c) for c in TRIP_COLUMNS]
         records = checked.where(F.col("reason").isNull()).select("received_at", *values)
         # A record sent twice in one micro-batch came with the earlier file.
         records = records.groupBy(*TRIP_COLUMNS).agg(F.min("received_at").alias("received_at"))
-        unseen_records(records, f"{root}/trips", batch_id).write.mode("overwrite").partitionBy("pday").parquet(
-            f"{root}/trips/batch={batch_id}"
-        )
+        new = unseen_records(records, f"{root}/trips", batch_id).hint("rebalance", "pday")  # few files for each date
+        new.write.mode("overwrite").partitionBy("pday").parquet(f"{root}/trips/batch={batch_id}")
 
         loaded = spark.read.schema(TRIPS).parquet(f"{root}/trips").where(F.col("batch") <= batch_id)
         changed = [r.pday for r in loaded.where((F.col("batch") == batch_id) & F.col("pday").isNotNull()).select("pday").distinct().collect()]

@@ -178,7 +178,7 @@ def start_dedup_merge(lines: DataFrame, target: str, checkpoint: str, **kw) -> S
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         new = unseen_records(batch.dropDuplicates(TRIP_COLUMNS), root, batch_id)
-        new.write.mode("overwrite").partitionBy("pday").parquet(f"{root}/batch={batch_id}")
+        new.hint("rebalance", "pday").write.mode("overwrite").partitionBy("pday").parquet(f"{root}/batch={batch_id}")
 
     return start(parsed, checkpoint, sink=merge, **kw)
 
