@@ -70,14 +70,23 @@ def typed_trip_columns(arr: Column) -> list[Column]:
     ]
 
 
+# Java compiles only short methods, and the parsers of more columns than this make a long one.
+COLUMNS_AT_ONCE = 3
+
+
 def evaluated_once(df: DataFrame, cols: list[Column]) -> DataFrame:
-    """``cols`` computed once per row, behind a generator.
+    """``cols`` computed once per row, behind generators of a few columns each.
 
     Filters on the results cannot be pushed below a generator, so Catalyst
     does not rewrite a later filter on a parsed value into the whole parse
     chain (repeated once per use); each line is parsed exactly once.
     """
-    return df.select(F.inline(F.array(F.struct(*cols))))
+    names = df.select(*cols).columns
+    computed = [f"_computed_{i}" for i in range(len(cols))]
+    for at in range(0, len(cols), COLUMNS_AT_ONCE):
+        some = [c.alias(name) for c, name in zip(cols[at : at + COLUMNS_AT_ONCE], computed[at:])]
+        df = df.select("*", F.inline(F.array(F.struct(*some))))
+    return df.select(*[F.col(c).alias(name) for c, name in zip(computed, names)])
 
 
 def scan_feed(lines: DataFrame, keep: tuple[str, ...] = ("file_name", "line_no")) -> DataFrame:

@@ -10,7 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from fareway import analyses
-from fareway.sources import feed
+from fareway.sources import feed, tables
 
 from helpers import assert_same_rows
 
@@ -183,3 +183,11 @@ def test_a_feed_of_one_kind_of_lines_loads(spark, text, loaded, bad):
     load = feed.load_feed(lines, tempfile.mkdtemp(prefix="feed-load-"))
     assert (load["loaded"], load["quarantined"]) == (loaded, bad)
     assert feed.loaded_trips(load).count() == loaded and feed.quarantined_lines(load).count() == bad
+
+
+def test_parsing_compiles_to_methods_that_java_speeds_up(spark, sf001):
+    """Methods of more than 8,000 bytes stay interpreted, which is several times slower."""
+    plan = feed.scan_feed(tables.trip_feed_lines(spark, sf001))._jdf.queryExecution()
+    code = spark._jvm.org.apache.spark.sql.api.python.PythonSQLUtils.explainString(plan, "codegen")
+    sizes = [int(x) for x in re.findall(r"maxMethodCodeSize:(\d+)", code)]
+    assert sizes and max(sizes) < 8000
