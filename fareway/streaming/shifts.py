@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -72,21 +72,22 @@ def start_driver_shifts(
     root = target.rstrip("/")
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        received = batch.agg(F.max("received_at")).first()[0]
-        trips = clean(scan_feed(batch, keep=("received_at",))).persist()  # counted, then merged
+        received = Observation()
+        lines = batch.observe(received, F.max("received_at").alias("latest"))  # files without clean trips count too
+        trips = clean(scan_feed(lines, keep=("received_at",))).persist()  # counted, then merged
         try:
             merge(trips, received, batch_id)
         finally:
             trips.unpersist()
 
-    def merge(trips: DataFrame, received: dt.datetime | None, batch_id: int) -> None:
+    def merge(trips: DataFrame, received: Observation, batch_id: int) -> None:
         spark = trips.sparkSession
         lag = F.col("received_at") - F.col("pickup_datetime")
         counts = (lag >= F.lit(dt.timedelta(0))) & (lag <= F.lit(lateness))
         before = spark.read.schema(PROGRESS).parquet(f"{root}/progress") if batch_id else None
         known = before.where(F.col("batch") < batch_id).agg(F.max("latest_received")).first()[0] if batch_id else None
-        latest = max(filter(None, [known, received]), default=None)
         left_out = trips.where(~counts).count()
+        latest = max(filter(None, [known, received.get["latest"]]), default=None)
 
         parts = trips.where(counts).select(
             "hack_license",
