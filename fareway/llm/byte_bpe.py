@@ -12,10 +12,12 @@ from __future__ import annotations
 import base64
 import hashlib
 import heapq
+from bisect import bisect_left
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import chain
 
+import numpy as np
 import pyarrow as pa
 import regex
 import tiktoken
@@ -26,6 +28,12 @@ from fareway.llm.words import slices
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 NOTHING = -1
+NEVER = np.int32(2**31 - 1)
+"""The rank of a pair that is not merged."""
+
+WIDTHS = 8, 16, 32, 64
+"""Words of at most so many bytes are merged side by side, as rows of a table; longer ones by an index of pairs."""
+
 KEPT_WORDS = 900_000
 """Encoded words that a worker keeps; beyond it, it starts afresh."""
 
@@ -64,12 +72,65 @@ class MergeTable:
         self.single = [self.ranks[bytes([i])] for i in range(256)].__getitem__
         self.pairs = {(self.ranks[token[:i]], self.ranks[token[i:]]): rank for token, rank in self.ranks.items()
                       for i in range(1, len(token)) if token[:i] in self.ranks and token[i:] in self.ranks}
+        self.bound = max(self.tokens) + 1
+        ordered = sorted((left * self.bound + right, rank) for (left, right), rank in self.pairs.items())
+        self.keys, self.merged = (np.array(x, np.int64) for x in zip(*ordered)) if ordered else (np.zeros(1, np.int64) - 1,) * 2
+        self.bytes = np.array([self.single(i) for i in range(256)], np.int64)
         self.pattern = regex.compile(pattern)
         self.odd, self.even = frozenset(stand_ins()), str.maketrans(stand_ins())
         self.words: dict[str, tuple[int, ...]] = {}
 
     def replay(self, words: list[bytes]) -> list[tuple[int, ...]]:
-        """Ids of each word: every merge in rank order, over all words at once."""
+        """Ids of each word: its best merge first, the leftmost of equal ones."""
+        out: list[tuple[int, ...]] = [()] * len(words)
+        groups: dict[int, list[int]] = {}
+        for i, word in enumerate(words):
+            if word in self.ranks:
+                out[i] = self.ranks[word],
+            else:
+                groups.setdefault(bisect_left(WIDTHS, len(word)), []).append(i)
+        for group, places in groups.items():
+            own = [words[i] for i in places]
+            found = self.replay_rows(own, WIDTHS[group]) if group < len(WIDTHS) else self.replay_long(own)
+            for i, ids in zip(places, found, strict=True):
+                out[i] = ids
+        return out
+
+    def ranks_of(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """The rank of each pair's merge."""
+        keys = left * self.bound + right
+        at = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
+        return np.where((self.keys[at] == keys) & (left >= 0) & (right >= 0), self.merged[at], NEVER).astype(np.int32)
+
+    def replay_rows(self, words: list[bytes], width: int) -> list[tuple[int, ...]]:
+        """Ids of words of at most `width` bytes; each round does one merge in every word that has any left."""
+        size = np.array([len(word) for word in words])
+        data = np.frombuffer(b"".join(word.ljust(width, b"\0") for word in words), np.uint8).reshape(-1, width)
+        column = np.arange(width)
+        ids = np.where(column < size[:, None], self.bytes[data], NOTHING)
+        ids = np.pad(ids, ((0, 0), (1, 1)), constant_values=NOTHING)  # so that every part has two neighbours
+        ranks = self.ranks_of(ids[:, :-1], ids[:, 1:])
+        done, rows = np.empty_like(ids), np.arange(len(words))
+        while len(rows):
+            at = ranks.argmin(axis=1)
+            best = ranks[np.arange(len(rows)), at]
+            more = best < NEVER
+            if not more.all():
+                done[rows[~more]] = ids[~more]
+                rows, ids, ranks, at, best = rows[more], ids[more], ranks[more], at[more], best[more]
+            line = np.arange(len(rows))
+            # The joined part takes the place of the left one; what follows the right one moves up.
+            later = np.arange(width + 1) > at[:, None]
+            ids[:, :-1] = np.where(later, ids[:, 1:], ids[:, :-1])
+            ranks[:, :-1] = np.where(later[:, :-1], ranks[:, 1:], ranks[:, :-1])
+            ids[line, at] = best
+            ranks[line, at - 1] = self.ranks_of(ids[line, at - 1], ids[line, at])
+            ranks[line, at] = self.ranks_of(ids[line, at], ids[line, at + 1])
+        ends = (done != NOTHING).sum(axis=1) + 1
+        return [tuple(row[1:end]) for row, end in zip(done.tolist(), ends.tolist())]
+
+    def replay_long(self, words: list[bytes]) -> list[tuple[int, ...]]:
+        """Ids of words of any length: every merge in rank order, over all words at once."""
         ranks, pairs, single = self.ranks, self.pairs, self.single
         parts: list[int] = []  # NOTHING stands between words and for joined parts
         ends = []

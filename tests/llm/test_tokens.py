@@ -76,3 +76,13 @@ def test_encode_odd_rows_and_restore_them(documents, odd_rows, library):
     assert digests[7].n_tokens == len(ids)
     assert digests[7].ids_sha256 == hashlib.sha256(",".join(map(str, ids)).encode()).hexdigest()
     assert digests[1].decoded_sha256 == hashlib.sha256(b"").hexdigest()
+
+
+def test_short_words_are_merged_as_long_ones(strings):
+    """Words that are merged side by side get the ids that the index of pairs gives them."""
+    table = byte_bpe.MergeTable(tokenizer_file("byte_bpe_multi_50k.tiktoken"))
+    words = [x.encode() for x in strings if x and x.encode() not in table.ranks]
+    short = [x for x in words if len(x) <= byte_bpe.WIDTHS[-1]]
+    assert 0 < len(short) < len(words)
+    assert table.replay_rows(short, byte_bpe.WIDTHS[-1]) == table.replay_long(short)
+    assert table.replay(words) == table.replay_long(words)
