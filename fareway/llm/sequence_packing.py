@@ -36,6 +36,12 @@ KEPT_BYTES = 200_000_000
 ENTRY_BYTES = 250
 """Memory of a kept word besides its characters and ids."""
 
+MARK = "\x01"
+"""Stands between words that are encoded together."""
+
+TOGETHER = 200
+"""So many words are encoded together."""
+
 NUMBER_BITS = 44
 """Enough bits to number all pieces of one length."""
 
@@ -50,15 +56,27 @@ class WordEncoder:
         self.tokenizer = Tokenizer.from_buffer(tokenizer)
         self.words: dict[str, bytes] = {}
         self.kept = 0
+        mark = self.tokenizer.encode(MARK, add_special_tokens=False).ids
+        self.mark = mark[0] if len(mark) == 1 else -1  # without a mark, every word is encoded alone
         self.learn(["\n to  be\t", "to", "be"])
         if self.words["\n to  be\t"] != self.words["to"] + self.words["be"]:
             raise ValueError("the tokenizer keeps white space")
 
     def learn(self, words: list[str]) -> None:
         """Encode words and keep their ids."""
-        for word, found in zip(words, self.tokenizer.encode_batch_fast(words, add_special_tokens=False), strict=True):
-            ids = self.words[word] = np.array(found.ids, "<u4").tobytes()
-            self.kept += 4 * len(word) + len(ids) + ENTRY_BYTES
+        runs = [words[i:i + TOGETHER] for i in range(0, len(words), TOGETHER)]
+        texts = [f" {MARK} ".join(run) for run in runs]
+        for run, found in zip(runs, self.tokenizer.encode_batch_fast(texts, add_special_tokens=False), strict=True):
+            ids = np.array(found.ids, "<u4")
+            ends = np.flatnonzero(ids == self.mark)
+            if len(ends) == len(run) - 1:
+                joined, ends = ids.tobytes(), (4 * ends).tolist()
+                own = [joined[at:to] for at, to in zip([0, *(end + 4 for end in ends)], [*ends, len(joined)])]
+            else:  # a word holds the mark itself, or encodes to its id
+                alone = self.tokenizer.encode_batch_fast(run, add_special_tokens=False)
+                own = [np.array(x.ids, "<u4").tobytes() for x in alone]
+            self.words.update(zip(run, own, strict=True))
+            self.kept += sum(4 * len(word) + len(x) + ENTRY_BYTES for word, x in zip(run, own))
 
     def encode(self, texts: pa.Array) -> list[bytes]:
         """Ids of each text, as little-endian unsigned 32-bit numbers."""

@@ -103,3 +103,21 @@ def test_checksums_of_pieces(documents, tokenizer):
     ids = Tokenizer.from_buffer(tokenizer).encode(text, add_special_tokens=False).ids + [1]
     got = sequence_packing.cut(documents([(1, text)]), tokenizer).selectExpr("crc32(ids) c").collect()
     assert [r.c for r in got] == [zlib.crc32(np.array(ids[i:i + 4096], "<u4").tobytes()) for i in range(0, len(ids), 4096)]
+
+
+def test_new_words_are_encoded_together(tokenizer, monkeypatch):
+    """Far fewer calls than words, and the same ids; words that hold the mark between them included."""
+    encoder = sequence_packing.WordEncoder(tokenizer)
+    words = [f"w{i}x, y{i}" for i in range(1000)]
+    texts = [" ".join(words), "a\x01b \x01 \x01\x01 c", "\x01", ""]
+    library, calls = encoder.tokenizer, []
+
+    class Counted:
+        def encode_batch_fast(self, given, **options):
+            calls.extend(given)
+            return library.encode_batch_fast(given, **options)
+
+    monkeypatch.setattr(encoder, "tokenizer", Counted())
+    want = [np.array(library.encode(x, add_special_tokens=False).ids, "<u4").tobytes() for x in texts]
+    assert encoder.encode(pa.array(texts)) == want
+    assert len(calls) < 300
