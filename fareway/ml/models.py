@@ -59,12 +59,14 @@ TRAINING_PARTITIONS = 32
 ROWS_PER_PARTITION = 1_000_000
 
 
-def training_partitions(trips: DataFrame) -> int:
+def training_partitions(trips: DataFrame, index: DataFrame | None = None) -> int:
     """Partitions for training sets made from ``trips``; follows from their number alone.
 
-    Counting a Parquet table reads its footers, not its rows.
+    Counting a Parquet table reads its footers, not its rows. A label ``index``
+    of the trips, if given, tells their number without a count.
     """
-    return max(TRAINING_PARTITIONS, -(-trips.count() // ROWS_PER_PARTITION))
+    number = trips.count() if index is None else sum(r.trips for r in index.collect())
+    return max(TRAINING_PARTITIONS, -(-number // ROWS_PER_PARTITION))
 
 
 def laid_out(df: DataFrame, partitions: int) -> DataFrame:

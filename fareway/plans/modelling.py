@@ -63,9 +63,14 @@ def rate_rows(sided: DataFrame) -> DataFrame:
 def single_model(spark: SparkSession, trips: DataFrame, task: str, name: str) -> DataFrame:
     """One row: split sizes and the hold-out metrics of one model."""
     sided = sided_trips(trips)
-    rows = duration_rows(sided) if task == "regression" else rate_rows(sided)
+    if task == "regression":
+        rows, partitions = duration_rows(sided), models.training_partitions(trips)
+    else:  # the label index is small and has counted the clean trips already
+        index = rate_label_index(sided)
+        index = spark.createDataFrame(index.collect(), index.schema)
+        rows, partitions = rate_features(sided, index, keep=["side"]), models.training_partitions(sided, index)
     estimators = models.regressors() if task == "regression" else models.classifiers()
-    result = models.compare(spark, task, {name: estimators[name]}, rows, models.training_partitions(trips))
+    result = models.compare(spark, task, {name: estimators[name]}, rows, partitions)
     error = result.first()["error"]
     if error:
         raise RuntimeError(error)
