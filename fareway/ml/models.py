@@ -2,14 +2,15 @@
 
 Estimators are MLlib's distributed implementations with the parameters
 spelled out and a fixed seed. ``compare`` fits each estimator on the same
-training rows, scores the same hold-out rows, and isolates failures: a
-model that raises gets its message in ``error`` and the others still
-report. Metrics are computed before the cached inputs are released.
+training rows, two at a time, scores the same hold-out rows, and isolates
+failures: a model that raises gets its message in ``error`` and the others
+still report. Metrics are computed before the cached inputs are released.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import StorageLevel
 from pyspark.ml.classification import DecisionTreeClassifier, LogisticRegression, RandomForestClassifier
@@ -58,6 +59,10 @@ def classifiers(seed: int = SEED) -> dict[str, Callable[[], object]]:
 TRAINING_PARTITIONS = 32
 ROWS_PER_PARTITION = 1_000_000
 
+# A fit waits for its slowest task after every pass over the rows; tasks of another fit fill the
+# gap. Every fit keeps its own copy of the training rows, so more at once would need more memory.
+FITS_AT_ONCE = 2
+
 
 def training_partitions(trips: DataFrame, index: DataFrame | None = None) -> int:
     """Partitions for training sets made from ``trips``; follows from their number alone.
@@ -125,17 +130,20 @@ def compare(
     """
     names = REGRESSION_METRICS if task == "regression" else CLASSIFICATION_METRICS
     sided = laid_out(sided, partitions).persist(StorageLevel.MEMORY_AND_DISK)
-    rows = []
     try:
         sizes = side_counts(sided)
         train, test = (sided.where(F.col("side") == side).drop("side") for side in ("train", "test"))
-        for model_name, make in estimators.items():
+
+        def scores(model_name: str) -> tuple:
             try:
-                metrics = evaluate(task, make(), train, test)
+                metrics = evaluate(task, estimators[model_name](), train, test)
                 values, error = [None if metrics[m] is None else float(metrics[m]) for m in names], None
             except Exception as exc:
                 values, error = [None] * len(names), f"{type(exc).__name__}: {exc}"
-            rows.append((model_name, *values, error, sizes["train"], sizes["test"]))
+            return (model_name, *values, error, sizes["train"], sizes["test"])
+
+        with ThreadPoolExecutor(max_workers=FITS_AT_ONCE) as pool:
+            rows = list(pool.map(scores, estimators))
     finally:
         sided.unpersist()
     schema = "model string, " + ", ".join(f"{m} double" for m in names) + ", error string, train_rows long, test_rows long"

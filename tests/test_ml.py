@@ -1,6 +1,7 @@
 """Features, split, metrics and models on the sf0.01 tables."""
 
 import math
+import threading
 
 import numpy as np
 import pytest
@@ -109,6 +110,21 @@ def test_failing_model_is_isolated(spark, trips):
     assert out["linear"].error is None and out["linear"].r2 >= 0.25
 
 
+def test_models_are_fitted_side_by_side(spark, trips):
+    """Each fit waits for the other one to start, so one after the other would never do."""
+    rows = modelling.duration_rows(modelling.sided_trips(trips))
+    both_started = threading.Barrier(2, timeout=60)
+
+    class Waiting:
+        def fit(self, df):
+            both_started.wait()
+            return models.regressors()["linear"]().fit(df)
+
+    first, second = models.compare(spark, "regression", {"first": Waiting, "second": Waiting}, rows).collect()
+    assert (first.model, second.model) == ("first", "second")
+    assert first.error is None and second.error is None and first.rmse == second.rmse
+
+
 def test_score_holdout_rows(spark, sf01, trips):
     scored = analyses.score_holdout(spark, sf01)
     sided = modelling.train_test_split(trips)
