@@ -1,8 +1,8 @@
 """Choosing a model's size by cross-validation.
 
 Every training row belongs to one fold, by its hash, so all candidates are
-compared on the same held-out rows on any layout. Fits of different
-candidates run side by side, as small ones leave a cluster idle.
+compared on the same held-out rows on any layout. Their models are scored
+side by side, as small jobs leave a cluster idle.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fareway.ml.metrics import regression_metrics
-from fareway.ml.models import fit, score
+from fareway.ml.models import score
 from fareway.ml.split import split_bucket
 
 FOLD_SEED = 7
@@ -27,20 +27,18 @@ def with_fold(rows: DataFrame, folds: int, seed: int = FOLD_SEED) -> DataFrame:
 
 
 def cross_validate(
-    candidates: Sequence[Callable[[], object]], rows: DataFrame, folds: int = 3, parallel: int = 4
+    fitted: Callable[[int], Sequence[object]], rows: DataFrame, folds: int = 3, parallel: int = 4
 ) -> list[float]:
     """Per candidate, the mean over the folds of its rmse on the rows held out.
 
+    ``fitted`` gives the candidates' models, fitted without the rows of a fold.
     ``rows`` has ``features``, ``label`` and ``fold``; keep it cached.
     """
 
-    def held_out_rmse(task: tuple[Callable[[], object], int]) -> float:
-        make, fold = task
-        held_out = F.col("fold") == fold
-        model = fit(make(), rows.where(~held_out).drop("fold"))
-        return regression_metrics(score(model, rows.where(held_out))).first()["rmse"]
+    def held_out_rmse(task: tuple[object, int]) -> float:
+        model, fold = task
+        return regression_metrics(score(model, rows.where(F.col("fold") == fold))).first()["rmse"]
 
-    tasks = [(make, fold) for make in candidates for fold in range(folds)]
     with ThreadPoolExecutor(max_workers=parallel) as pool:
-        errors = list(pool.map(held_out_rmse, tasks))
-    return [fmean(errors[i : i + folds]) for i in range(0, len(errors), folds)]
+        errors = [list(pool.map(held_out_rmse, [(model, fold) for model in fitted(fold)])) for fold in range(folds)]
+    return [fmean(of_candidate) for of_candidate in zip(*errors)]

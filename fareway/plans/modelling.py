@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from fareway.functions.calendar import utc_day_of_week, utc_hour
 from fareway.functions.predicates import all_positive, in_box, in_range
 from fareway.ml import models
+from fareway.ml.binned_forest import bootstrap_totals, grow
 from fareway.ml.features import (
     DURATION_FEATURES, RATE_FEATURES, duration_features, feature_array, rate_features, rate_label_index,
 )
@@ -114,18 +115,22 @@ def duration_forest_tuning(
     cv_rmse, chosen, and the hold-out rmse, r2 and mean absolute error of the
     chosen one.
     """
+    partitions = models.training_partitions(trips)
     rows = with_fold(duration_rows(sided_trips(trips)), folds)
-    rows = models.laid_out(rows, models.training_partitions(trips)).persist(StorageLevel.MEMORY_AND_DISK)
+    rows = models.laid_out(rows, partitions).persist(StorageLevel.MEMORY_AND_DISK)
+    train, test = (rows.where(F.col("side") == side).drop("side") for side in ("train", "test"))
+    forests = [models.forest_regressor(trees, depth) for trees, depth in sizes]
+    totals = bootstrap_totals(train, max(trees for trees, _ in sizes), folds, partitions, models.SEED)
+    totals = totals.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        train, test = (rows.where(F.col("side") == side).drop("side") for side in ("train", "test"))
-        candidates = [lambda trees=trees, depth=depth: models.forest_regressor(trees, depth) for trees, depth in sizes]
-        errors = cross_validate(candidates, train, folds)
+        errors = cross_validate(lambda fold: grow(forests, totals.where(F.col("left_out") == fold)), train, folds)
         best = errors.index(min(errors))
-        models.fit(candidates[best](), train.drop("fold")).save(model_path)
+        grow([forests[best]], totals.where("left_out = -1"))[0].save(model_path)
         scored = models.score(RandomForestRegressionModel.load(model_path), test.drop("fold"))
         quality = regression_metrics(scored).crossJoin(scored.agg(F.avg(F.abs(F.col("prediction") - F.col("label"))).alias("mae")))
         held_out = quality.first()
     finally:
+        totals.unpersist()
         rows.unpersist()
     scores = (held_out["rmse"], held_out["r2"], held_out["mae"])
     table = [(*size, errors[i], i == best, *(scores if i == best else (None,) * 3)) for i, size in enumerate(sizes)]
